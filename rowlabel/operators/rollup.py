@@ -43,7 +43,7 @@ def order_rollup(orders: DataFrame, as_of: str | dt.date, key: str = "customer_i
         orders.where(F.col(key).isNotNull() & cut)
         .groupBy(key, "order_id")
         .agg(F.max_by("amount", "ingested_at").alias("amount"),
-             F.max(order_date).alias("order_date"))
+             F.max_by(order_date, "ingested_at").alias("order_date"))
     )
     return per_order.groupBy(key).agg(
         F.sum("amount").alias("total_order_value"),

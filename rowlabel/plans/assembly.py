@@ -20,7 +20,7 @@ from ..operators.select import select_alias as _select_alias, select_positional
 from ..operators.versions import latest_versions
 from ..specs import Operator
 from ..tables import load
-from .labelling import RUN_DATE, entity_rollup
+from .labelling import ENTITY_ROLLUP_SQL, RUN_DATE, entity_rollup
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -186,3 +186,80 @@ def join_per_step(spark: SparkSession, data_dir: str, day: str = RUN_DATE) -> Da
 def active_customers(df: DataFrame) -> DataFrame:
     """Customers whose status, trimmed and lower-cased, is 'active'."""
     return df.where(normalised("status") == "active")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+SELECT_ALIAS_SQL = "SELECT customer_id AS id, customer_name AS name, segment AS seg FROM customer_master"
+SELECT_POSITIONAL_SQL = "SELECT customer_id AS id, email AS mail, age AS years FROM customer_master"
+FILTER_EQUALITY_SQL = """
+SELECT * FROM status_snapshots WHERE ds_partition_dt = DATE '2024-11-11' AND ds_record_status = 1
+"""
+FILTER_RUN_DATE_SQL = "SELECT * FROM purchase_orders WHERE ds_partition_dt = DATE '2024-11-11'"
+PREDICATE_SQL_SQL = """
+SELECT customer_id, customer_name FROM customer_master
+WHERE lower(trim(status)) = 'active' AND (age >= 65 OR segment = 'A')
+"""
+PREDICATE_RANGE_SQL = f"""
+SELECT customer_id, total_order_value FROM ({ENTITY_ROLLUP_SQL})
+WHERE total_order_value > 3000 AND total_order_value < 8000
+"""
+PREDICATE_COUNT_SQL = f"SELECT customer_id, order_count FROM ({ENTITY_ROLLUP_SQL}) WHERE order_count > 5"
+PREDICATE_REGEX_SQL = """
+SELECT order_id, ingested_at FROM purchase_orders WHERE regexp_matches(note, 'refund|return(ed)?')
+"""
+JOIN_EQUI_SQL = """
+SELECT o.order_id, o.customer_id, c.customer_name
+FROM purchase_orders o JOIN customer_master c ON o.customer_id = c.customer_id
+"""
+JOIN_COMPOSITE_SQL = """
+SELECT a.id, a.ds_partition_dt, a.ds_record_status, b.name
+FROM status_snapshots a JOIN name_snapshots b ON a.id = b.id AND a.ds_partition_dt = b.ds_partition_dt
+"""
+JOIN_THETA_SQL = """
+SELECT a.band_id AS low_band, b.band_id AS high_band
+FROM amount_bands a JOIN amount_bands b ON a.upper_bound <= b.lower_bound
+"""
+JOIN_RANGE_SQL = """
+WITH cur AS (SELECT * FROM purchase_orders
+             QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1)
+SELECT o.order_id, o.amount, b.band_name
+FROM cur o JOIN amount_bands b
+  ON (b.lower_bound IS NULL OR b.lower_bound <= o.amount) AND (b.upper_bound IS NULL OR o.amount < b.upper_bound)
+WHERE o.amount IS NOT NULL
+"""
+JOIN_MULTIWAY_SQL = """
+SELECT o.order_id, c.customer_name, f.customer_segment, f.high_casa_customer
+FROM purchase_orders o JOIN customer_master c ON o.customer_id = c.customer_id
+JOIN account_features f ON c.customer_id = f.customer_id
+"""
+JOIN_OUTER_SQL = """
+SELECT c.customer_id AS c_id, f.customer_id AS f_id
+FROM (SELECT * FROM customer_master WHERE segment = 'C') c
+FULL JOIN (SELECT * FROM account_features WHERE customer_segment = 'C') f ON c.customer_id = f.customer_id
+"""
+JOIN_SEMI_ANTI_SQL = """
+SELECT customer_id, customer_name FROM customer_master c
+WHERE NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.customer_id = c.customer_id)
+"""
+JOIN_CROSS_SQL = "SELECT a.band_id AS a_band, b.band_id AS b_band FROM amount_bands a CROSS JOIN amount_bands b"
+JOIN_SQL_SQL = """
+SELECT o.order_id, o.customer_id, c.email
+FROM purchase_orders o JOIN customer_master c
+  ON o.customer_id IS NOT DISTINCT FROM c.customer_id AND c.email LIKE '%@%'
+"""
+JOIN_LEFT_ENRICH_SQL = """
+SELECT c.customer_id, c.status, o.order_id
+FROM customer_master c LEFT JOIN purchase_orders o
+  ON c.customer_id = o.customer_id AND lower(trim(c.status)) = 'active'
+"""
+JOIN_USING_SQL = """
+SELECT customer_id, c.customer_name, f.high_casa_customer
+FROM customer_master c LEFT JOIN account_features f USING (customer_id)
+"""
+JOIN_PER_STEP_SQL = """
+SELECT c.customer_id, f.high_casa_customer, s.ds_record_status
+FROM customer_master c LEFT JOIN account_features f ON c.customer_id = f.customer_id
+JOIN status_snapshots s ON c.customer_id = s.id AND s.ds_partition_dt = DATE '2024-11-11'
+"""

@@ -179,3 +179,41 @@ def snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.quality import value_conflicts
     return value_conflicts(load(spark, data_dir, "status_snapshots"), ["id", "ds_partition_dt"],
                            "ds_record_status")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+DAILY_SNAPSHOT_ETL_SQL = """
+SELECT a.id, b.name AS b
+FROM (SELECT * FROM status_snapshots WHERE ds_partition_dt = DATE '2024-11-11' AND ds_record_status = 1) a
+LEFT JOIN (SELECT * FROM name_snapshots WHERE ds_partition_dt = DATE '2024-11-11') b ON a.id = b.id
+"""
+SNAPSHOT_ETL_BACKFILL_SQL = """
+SELECT a.ds_partition_dt AS run_date, a.id, b.name AS b
+FROM (SELECT * FROM status_snapshots
+      WHERE ds_partition_dt BETWEEN DATE '2024-11-01' AND DATE '2024-11-14' AND ds_record_status = 1) a
+LEFT JOIN (SELECT * FROM name_snapshots WHERE ds_partition_dt BETWEEN DATE '2024-11-01' AND DATE '2024-11-14') b
+  ON a.id = b.id AND a.ds_partition_dt = b.ds_partition_dt
+"""
+CUSTOMER_AGE_GROUP_ETL_SQL = """
+SELECT customer_id, customer_name AS name, email,
+       CASE WHEN age IS NULL THEN NULL WHEN age < 18 THEN 'Minor' WHEN age < 65 THEN 'Adult' ELSE 'Senior' END
+         AS age_group,
+       total_purchases
+FROM customer_master
+"""
+DECLARATIVE_JOIN_SELECT_SQL = """
+SELECT c.customer_id, c.customer_name, f.customer_segment AS segment, f.high_casa_customer AS label
+FROM customer_master c JOIN account_features f ON c.customer_id = f.customer_id
+"""
+SNAPSHOT_CONFLICTS_SQL = """
+SELECT id, ds_partition_dt,
+       CASE WHEN bool_or(ds_record_status IS NULL)
+            THEN list_prepend(CAST(NULL AS INTEGER),
+                              list_sort(list(DISTINCT ds_record_status) FILTER (WHERE ds_record_status IS NOT NULL)))
+            ELSE list_sort(list(DISTINCT ds_record_status) FILTER (WHERE ds_record_status IS NOT NULL))
+       END AS statuses
+FROM status_snapshots GROUP BY id, ds_partition_dt
+HAVING count(DISTINCT ds_record_status) + max(CASE WHEN ds_record_status IS NULL THEN 1 ELSE 0 END) >= 2
+"""

@@ -212,3 +212,157 @@ def select_output_columns_job(spark: SparkSession, data_dir: str, scenario: str
     config = config_from_table(load(spark, data_dir, "engine_config"))
     columns = config["scenarios"][scenario]["output"]["columns"]
     return select_output_columns(table_labelling(spark, data_dir, scenario).frame, columns)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views named like the tables) that
+# states exactly what the jobs above return; the tests compare both.
+
+def _rollup_sql(as_of: str = RUN_DATE, active_only: bool = False, all_columns: bool = False) -> str:
+    cols = ("c.*" if all_columns else "c.customer_id, c.customer_name, c.segment, c.status, c.email")
+    active = " AND lower(trim(c.status)) = 'active'" if active_only else ""
+    return f"""
+WITH per_order AS (
+  SELECT customer_id, order_id, amount, CAST(order_ts AS DATE) AS order_date
+  FROM purchase_orders
+  WHERE customer_id IS NOT NULL AND CAST(order_ts AS DATE) <= DATE '{as_of}'
+  QUALIFY row_number() OVER (PARTITION BY customer_id, order_id ORDER BY ingested_at DESC) = 1
+), per_customer AS (
+  SELECT customer_id, SUM(amount) AS total, COUNT(*) AS n, MAX(order_date) AS last_date
+  FROM per_order GROUP BY customer_id
+)
+SELECT {cols},
+       CAST(COALESCE(p.total, 0) AS DECIMAL(28,2)) AS total_order_value,
+       CAST(COALESCE(p.n, 0) AS BIGINT) AS order_count,
+       p.last_date AS last_order_date,
+       CAST(date_diff('day', p.last_date, DATE '{as_of}') AS INTEGER) AS days_since_last_order
+FROM customer_master c LEFT JOIN per_customer p ON c.customer_id = p.customer_id{active}
+"""
+
+
+#: one row per customer with its order measures as of the run date
+ENTITY_ROLLUP_SQL = _rollup_sql()
+#: the customer_orders dataset: rollup of active customers, all customer columns
+CUSTOMER_ORDERS_SQL = _rollup_sql(active_only=True, all_columns=True)
+
+_HV = "((total_order_value > 8000 AND order_count > 40) OR total_order_value > 20000)"
+
+CLASSIFY_DEFAULT_SQL = "SELECT customer_id, 'Unclassified' AS classification FROM customer_master"
+
+CLASSIFY_RULE_SQL = f"""
+WITH r AS ({ENTITY_ROLLUP_SQL})
+SELECT customer_id, CASE WHEN {_HV} THEN 'High Value Customer' ELSE 'Unclassified' END AS classification FROM r
+"""
+
+CLASSIFY_PRIORITY_SQL = f"""
+WITH r AS ({ENTITY_ROLLUP_SQL})
+SELECT customer_id, CASE WHEN status IS NULL THEN 'Unknown Status'
+                         WHEN order_count = 0 THEN 'Never Ordered'
+                         WHEN days_since_last_order > 365 THEN 'Inactive'
+                         WHEN total_order_value > 8000 THEN 'High Value'
+                         ELSE 'Unclassified' END AS classification FROM r
+"""
+
+CLASSIFY_FIRST_MATCH_SQL = f"""
+WITH r AS ({ENTITY_ROLLUP_SQL})
+SELECT customer_id, CASE WHEN total_order_value > 8000 THEN 'High Value'
+                         WHEN days_since_last_order > 365 THEN 'Inactive'
+                         WHEN order_count = 0 THEN 'Never Ordered'
+                         WHEN status IS NULL THEN 'Unknown Status'
+                         ELSE 'Unclassified' END AS classification FROM r
+"""
+
+CLASSIFY_REFINE_SQL = f"""
+WITH r AS ({ENTITY_ROLLUP_SQL}),
+l AS (SELECT *, CASE WHEN {_HV} THEN 'High Value Customer' ELSE 'Unclassified' END AS l1 FROM r)
+SELECT customer_id, CASE WHEN l1 = 'High Value Customer' AND days_since_last_order > 365
+                         THEN 'Lapsed High Value' ELSE l1 END AS classification FROM l
+"""
+
+_INACTIVE_CASE = """CASE WHEN days_since_last_order > 365 AND order_count < 10 THEN 'Inactive Customer'
+                         WHEN order_count = 0 THEN 'Never Ordered' ELSE 'Unclassified' END"""
+
+CLASSIFY_SKIP_INVALID_SQL = f"""
+WITH r AS ({ENTITY_ROLLUP_SQL})
+SELECT customer_id, {_INACTIVE_CASE} AS classification FROM r
+"""
+
+CLASSIFY_RULE_OUTPUTS_SQL = f"""
+WITH r AS ({ENTITY_ROLLUP_SQL})
+SELECT 'HVC-01' AS rule_id, customer_id, total_order_value FROM r WHERE {_HV}
+"""
+
+CLASSIFY_BANDS_SQL = """
+SELECT customer_id, CASE WHEN age IS NULL THEN NULL WHEN age < 18 THEN 'Minor' WHEN age < 65 THEN 'Adult'
+                         ELSE 'Senior' END AS age_group
+FROM customer_master
+"""
+
+_IS_VIP = "(total_order_value > 20000 OR segment = 'A' AND order_count > 80)"
+
+NAMED_CONDITIONS_SQL = f"""
+WITH r AS ({ENTITY_ROLLUP_SQL})
+SELECT customer_id, {_IS_VIP} AS is_vip, days_since_last_order <= 90 AS is_recent FROM r
+"""
+
+
+def _high_value_case(src: str) -> str:
+    first = (f"CASE WHEN total_order_value BETWEEN 3000 AND 8000 AND order_count >= 20 THEN 'Growing Customer' "
+             f"WHEN {_HV} THEN 'High Value Customer' "
+             f"WHEN {_IS_VIP} AND order_count > 0 THEN 'High Value Customer' ELSE 'Unclassified' END")
+    return f"""
+SELECT *, CASE WHEN l1 = 'High Value Customer' AND days_since_last_order > 365 THEN 'Lapsed High Value'
+               ELSE l1 END AS classification
+FROM (SELECT *, {first} AS l1 FROM {src})
+"""
+
+
+def _churn_case() -> str:
+    return """CASE WHEN lower(trim(status)) = 'closed' THEN 'Closed'
+                   WHEN order_count >= 1 THEN 'Unclassified'
+                   WHEN (CASE WHEN order_count = 0 THEN NULL ELSE total_order_value / order_count END) > 400
+                        THEN 'Large Basket'
+                   WHEN NOT regexp_matches(email, '^[^@ ]+@[^@ ]+$') OR email IS NULL THEN 'Contact Data Issue'
+                   WHEN total_order_value < 0.5 * avg(total_order_value) OVER (PARTITION BY segment)
+                        THEN 'Below Segment Average'
+                   ELSE 'Unclassified' END"""
+
+
+CLASSIFY_FROM_RULE_TABLES_SQL = f"""
+WITH d AS ({CUSTOMER_ORDERS_SQL})
+SELECT customer_id, {_churn_case()} AS classification FROM d
+"""
+
+SELECT_OUTPUT_COLUMNS_SQL = f"""
+WITH d AS ({CUSTOMER_ORDERS_SQL})
+SELECT customer_id, segment, status, {_churn_case()} AS classification FROM d
+"""
+
+UNION_SCENARIOS_SQL = f"""
+WITH r AS ({ENTITY_ROLLUP_SQL})
+SELECT customer_id, 'high_value_customers' AS scenario, classification FROM ({_high_value_case('r')})
+UNION ALL
+SELECT customer_id, 'inactive_customers', {_INACTIVE_CASE} FROM r
+UNION ALL
+SELECT customer_id, 'churn_watch', {_churn_case()} FROM r
+"""
+
+EXPR_SCALAR_FUNCTIONS_SQL = """
+SELECT order_id, ingested_at,
+       CASE WHEN lower(trim(order_status)) = 'canceled' THEN 'Legacy Status'
+            WHEN length(note) > 1000 THEN 'Long Note'
+            WHEN dayofweek(order_ts) IN (0, 6) AND lower(trim(channel)) = 'web' THEN 'Weekend Web'
+            ELSE 'Unclassified' END AS classification
+FROM purchase_orders
+"""
+
+EXPR_WINDOW_SUBQUERY_SQL = f"""
+WITH r AS ({ENTITY_ROLLUP_SQL})
+SELECT customer_id,
+       CASE WHEN customer_id IN (SELECT id FROM status_snapshots WHERE ds_record_status = 0
+                                 AND ds_partition_dt = DATE '{RUN_DATE}') THEN 'Deleted Record'
+            WHEN total_order_value < 0.5 * avg(total_order_value) OVER (PARTITION BY segment)
+                 THEN 'Below Segment Average'
+            ELSE 'Unclassified' END AS classification
+FROM r
+"""

@@ -182,3 +182,66 @@ def ml_forest_tuning(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
     best = sorted(rows, key=lambda r: (-r[2], r[0], r[1]))[0]
     out = [(t, d, m, (t, d) == best[:2]) for t, d, m in rows]
     return spark.createDataFrame(out, "num_trees int, max_depth int, mean_accuracy double, chosen boolean")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the steps with an exact result.
+
+_TRAINING_SET = """
+SELECT DISTINCT * FROM account_features
+WHERE transaction_frequency IS NOT NULL AND average_balance IS NOT NULL AND interaction_score IS NOT NULL
+  AND account_age_months IS NOT NULL AND product_holdings IS NOT NULL
+"""
+_IS_TEST = "(CAST('0x' || substr(md5('42:' || CAST(customer_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 30)"
+
+ML_SPLIT_SQL = f"SELECT customer_id, {_IS_TEST} AS is_test FROM ({_TRAINING_SET})"
+ML_ONE_HOT_SQL = """
+SELECT customer_id, CAST(COALESCE(customer_segment = 'B', false) AS INTEGER) AS customer_segment_B,
+       CAST(COALESCE(customer_segment = 'C', false) AS INTEGER) AS customer_segment_C
+FROM account_features
+"""
+ML_ASSEMBLE_SQL = f"""
+SELECT customer_id,
+       [CAST(account_age_months AS DOUBLE), CAST(transaction_frequency AS DOUBLE), CAST(average_balance AS DOUBLE),
+        CAST(product_holdings AS DOUBLE), CAST(interaction_score AS DOUBLE),
+        CAST(COALESCE(customer_segment = 'B', false) AS DOUBLE),
+        CAST(COALESCE(customer_segment = 'C', false) AS DOUBLE)] AS features,
+       CAST(high_casa_customer AS DOUBLE) AS label
+FROM ({_TRAINING_SET})
+"""
+ML_CLASS_WEIGHTS_SQL = f"""
+WITH t AS (SELECT * FROM ({_TRAINING_SET}) WHERE NOT {_IS_TEST}),
+c AS (SELECT high_casa_customer AS label, CAST(count(*) AS BIGINT) AS rows FROM t GROUP BY 1)
+SELECT label, rows, CAST((SELECT sum(rows) FROM c) AS DOUBLE) / (2 * rows) AS weight FROM c
+"""
+_PAIRS = """
+(SELECT high_casa_customer AS label, CAST(product_holdings >= 2 AS BIGINT) AS prediction
+ FROM (SELECT DISTINCT * FROM account_features))
+"""
+ML_ACCURACY_SQL = f"""
+SELECT avg(CAST(label = prediction AS DOUBLE)) AS accuracy, CAST(count(*) AS BIGINT) AS rows FROM {_PAIRS}
+"""
+ML_CONFUSION_SQL = f"""
+WITH g AS (SELECT l.v AS label, p.v AS prediction FROM (VALUES (0), (1)) l(v), (VALUES (0), (1)) p(v))
+SELECT CAST(g.label AS BIGINT) AS label, CAST(g.prediction AS BIGINT) AS prediction,
+       CAST(count(x.label) AS BIGINT) AS count
+FROM g LEFT JOIN {_PAIRS} x ON x.label = g.label AND x.prediction = g.prediction
+GROUP BY g.label, g.prediction
+"""
+ML_CLASS_REPORT_SQL = f"""
+WITH x AS {_PAIRS},
+per AS (
+  SELECT c AS cls,
+         CAST(count(*) FILTER (WHERE label = c AND prediction = c) AS DOUBLE) AS tp,
+         CAST(count(*) FILTER (WHERE prediction = c) AS DOUBLE) AS pred,
+         CAST(count(*) FILTER (WHERE label = c) AS DOUBLE) AS act
+  FROM x, (VALUES (0), (1)) k(c) GROUP BY c),
+m AS (SELECT cls, CASE WHEN pred = 0 THEN 0 ELSE tp / pred END AS p,
+             CASE WHEN act = 0 THEN 0 ELSE tp / act END AS r, act FROM per),
+f AS (SELECT CAST(cls AS VARCHAR) AS row_name, p AS precision, r AS recall,
+             CASE WHEN p + r = 0 THEN 0 ELSE 2 * p * r / (p + r) END AS f1, CAST(act AS BIGINT) AS support FROM m)
+SELECT * FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f
+"""

@@ -139,3 +139,42 @@ def customer_master_validation(spark: SparkSession, data_dir: str, output_root:
     write_frame(checked.where(F.col("is_valid")).select(*data_cols), f"{root}/clean")
     write_frame(checked.where(~F.col("is_valid")), f"{root}/quarantine")
     return checked.select("customer_id", "bad_email", "bad_age", "bad_status", "is_valid")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+_LATEST = "QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1"
+
+ORDER_FEED_INGEST_SQL = "SELECT * FROM purchase_orders WHERE customer_id IS NOT NULL AND amount IS NOT NULL"
+ORDER_LATEST_VERSIONS_SQL = f"SELECT * FROM purchase_orders {_LATEST}"
+ORDER_UPSERT_MERGE_SQL = f"SELECT * FROM purchase_orders WHERE ds_partition_dt <= DATE '2024-11-11' {_LATEST}"
+ORDER_ORPHAN_CHECK_SQL = f"""
+WITH cur AS (SELECT * FROM purchase_orders {_LATEST})
+SELECT order_id, customer_id, 'missing_customer_id' AS reason FROM cur WHERE customer_id IS NULL
+UNION ALL
+SELECT order_id, customer_id, 'unknown_customer' FROM cur
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customer_master)
+"""
+ORDER_BAND_DISTRIBUTION_SQL = f"""
+WITH cur AS (SELECT * FROM purchase_orders {_LATEST}),
+hit AS (SELECT b.band_id, o.amount FROM cur o JOIN amount_bands b
+          ON (b.lower_bound IS NULL OR b.lower_bound <= o.amount)
+         AND (b.upper_bound IS NULL OR o.amount < b.upper_bound)
+        WHERE o.amount IS NOT NULL)
+SELECT b.band_id, b.band_name, CAST(count(h.amount) AS BIGINT) AS orders,
+       CAST(COALESCE(sum(h.amount), 0) AS DECIMAL(28,2)) AS total_amount
+FROM amount_bands b LEFT JOIN hit h ON b.band_id = h.band_id
+GROUP BY b.band_id, b.band_name
+"""
+CUSTOMER_MASTER_VALIDATION_SQL = """
+WITH f AS (
+  SELECT customer_id,
+         email IS NOT NULL AND NOT (length(trim(email)) - length(replace(trim(email), '@', '')) = 1
+                                    AND NOT starts_with(trim(email), '@') AND NOT ends_with(trim(email), '@'))
+           AS bad_email,
+         age IS NOT NULL AND NOT (age BETWEEN 0 AND 120) AS bad_age,
+         status IS NULL OR lower(trim(status)) NOT IN ('active', 'inactive', 'closed', 'suspended') AS bad_status
+  FROM customer_master)
+SELECT *, NOT (bad_email OR bad_age OR bad_status) AS is_valid FROM f
+"""

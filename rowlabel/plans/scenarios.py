@@ -236,3 +236,158 @@ def label_change_between_runs(spark: SparkSession, data_dir: str, before: str =
 def run_report(runs: Sequence[ScenarioRun]) -> list[tuple[str, bool, int | None]]:
     """Plain tuples of a run, for logs."""
     return [(r.scenario, r.succeeded, r.rows_written) for r in runs]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+def _customer_orders_sql(as_of: str = "2024-11-11") -> str:
+    from .labelling import _rollup_sql
+    return _rollup_sql(as_of, active_only=True, all_columns=True)
+
+
+def _high_value_sql(as_of: str = "2024-11-11") -> str:
+    from .labelling import _high_value_case
+    return f"WITH d AS ({_customer_orders_sql(as_of)}) {_high_value_case('d')}"
+
+
+HIGH_VALUE_CUSTOMERS_JOB_SQL = f"""
+SELECT customer_id, customer_name, total_order_value, classification FROM ({_high_value_sql()})
+"""
+
+INACTIVE_CUSTOMERS_JOB_SQL = f"""
+WITH d AS ({_customer_orders_sql()})
+SELECT customer_id, customer_name, last_order_date,
+       CASE WHEN days_since_last_order > 365 AND order_count < 10 THEN 'Inactive Customer'
+            WHEN order_count = 0 THEN 'Never Ordered' ELSE 'Unclassified' END AS classification
+FROM d
+"""
+
+ORDER_RISK_JOB_SQL = """
+SELECT order_id, customer_id, amount,
+       CASE WHEN ingested_at > order_ts + INTERVAL 1 DAY THEN 'Late Arrival'
+            WHEN amount >= 50000 THEN 'Review Large Order'
+            WHEN amount < 0 THEN 'Refund'
+            WHEN customer_id IS NULL THEN 'Orphan Order'
+            ELSE 'Unclassified' END AS classification
+FROM purchase_orders
+"""
+
+ALL_SCENARIOS_JOB_SQL = """
+WITH s AS (SELECT key AS scenario, json_extract_string(value, '$.dataset') AS dataset
+           FROM engine_config WHERE category = 'scenarios'),
+d AS (SELECT key AS dataset FROM engine_config WHERE category = 'datasets')
+SELECT s.scenario, d.dataset IS NOT NULL AS succeeded,
+       CAST(CASE WHEN d.dataset IS NULL THEN NULL
+                 WHEN s.dataset = 'orders_only' THEN (SELECT count(*) FROM purchase_orders)
+                 ELSE (SELECT count(*) FROM customer_master) END AS BIGINT) AS rows_written
+FROM s LEFT JOIN d ON s.dataset = d.dataset
+"""
+
+CONFIG_SCENARIOS_DECODE_SQL = """
+WITH s AS (SELECT key, value FROM engine_config WHERE category = 'scenarios'),
+d AS (SELECT DISTINCT key AS dataset FROM engine_config WHERE category = 'datasets')
+SELECT s.key AS scenario,
+       json_extract_string(s.value, '$.dataset') AS dataset,
+       json_extract_string(s.value, '$.output.mode') AS output_mode,
+       json_extract_string(s.value, '$.output.format') AS output_format,
+       CAST(json_extract(s.value, '$.output.columns') AS VARCHAR[]) AS output_columns,
+       d.dataset IS NOT NULL AS dataset_known
+FROM s LEFT JOIN d ON json_extract_string(s.value, '$.dataset') = d.dataset
+"""
+
+CONFIG_TABLE_SAVE_SQL = "SELECT category, key, value FROM engine_config"
+
+
+def _labels_sql() -> str:
+    from .labelling import _INACTIVE_CASE, _churn_case, _high_value_case
+    return f"""
+WITH d AS ({_customer_orders_sql()})
+SELECT customer_id, 'high_value_customers' AS scenario, classification FROM ({_high_value_case('d')})
+UNION ALL SELECT customer_id, 'inactive_customers', {_INACTIVE_CASE} FROM d
+UNION ALL SELECT customer_id, 'churn_watch', {_churn_case()} FROM d
+"""
+
+
+RULE_LABEL_SUMMARY_SQL = f"""
+SELECT scenario, classification, CAST(count(*) AS BIGINT) AS rows FROM ({_labels_sql()})
+GROUP BY scenario, classification
+"""
+
+
+def _hit_counts_sql() -> str:
+    from .labelling import _HV, _IS_VIP
+    return f"""
+WITH d AS ({_customer_orders_sql()}),
+hv AS (
+  SELECT *, CASE WHEN m02 THEN 'Growing Customer' WHEN m01 THEN 'High Value Customer'
+                 WHEN m03 THEN 'High Value Customer' ELSE 'Unclassified' END AS l1
+  FROM (SELECT COALESCE({_HV}, false) AS m01,
+               COALESCE(total_order_value BETWEEN 3000 AND 8000 AND order_count >= 20, false) AS m02,
+               COALESCE({_IS_VIP} AND order_count > 0, false) AS m03,
+               days_since_last_order
+        FROM d)
+), hv2 AS (
+  SELECT *, COALESCE(l1 = 'High Value Customer' AND days_since_last_order > 365, false) AS m04 FROM hv
+), hvw AS (
+  SELECT *, CASE WHEN m04 THEN 'HVC-04' WHEN m02 THEN 'HVC-02' WHEN m01 THEN 'HVC-01'
+                 WHEN m03 THEN 'HVC-03' END AS w FROM hv2
+), ina AS (
+  SELECT COALESCE(days_since_last_order > 365 AND order_count < 10, false) AS m01,
+         COALESCE(order_count = 0, false) AS m02 FROM d
+), inaw AS (SELECT *, CASE WHEN m01 THEN 'INA-01' WHEN m02 THEN 'INA-02' END AS w FROM ina),
+chw AS (
+  SELECT COALESCE(lower(trim(status)) = 'closed', false) AS m01,
+         COALESCE(total_order_value < 0.5 * avg(total_order_value) OVER (PARTITION BY segment), false) AS m02,
+         COALESCE(NOT regexp_matches(email, '^[^@ ]+@[^@ ]+$') OR email IS NULL, false) AS m03,
+         COALESCE(order_count >= 1, false) AS m04,
+         COALESCE((CASE WHEN order_count = 0 THEN NULL ELSE total_order_value / order_count END) > 400,
+                  false) AS m05
+  FROM d
+), chww AS (SELECT *, CASE WHEN m01 THEN 'CHW-01' WHEN m04 THEN 'CHW-04' WHEN m05 THEN 'CHW-05'
+                           WHEN m03 THEN 'CHW-03' WHEN m02 THEN 'CHW-02' END AS w FROM chw)
+"""
+
+
+def _hits(scenario: str, src: str, ids: list[str]) -> str:
+    parts = []
+    for rid in ids:
+        m = "m" + rid.split("-")[1]
+        parts.append(f"SELECT '{scenario}' AS scenario, '{rid}' AS rule_id, "
+                     f"CAST(count(*) FILTER (WHERE {m}) AS BIGINT) AS matched, "
+                     f"CAST(count(*) FILTER (WHERE w = '{rid}') AS BIGINT) AS won FROM {src}")
+    return "\nUNION ALL ".join(parts)
+
+
+RULE_HIT_COUNTS_SQL = (_hit_counts_sql()
+                       + _hits("high_value_customers", "hvw", ["HVC-01", "HVC-02", "HVC-03", "HVC-04"])
+                       + "\nUNION ALL " + _hits("inactive_customers", "inaw", ["INA-01", "INA-02"])
+                       + "\nUNION ALL " + _hits("churn_watch", "chww",
+                                                ["CHW-01", "CHW-02", "CHW-03", "CHW-04", "CHW-05"]))
+
+
+def _pairs(scenario: str, src: str, ids: list[str]) -> str:
+    parts = []
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            ma, mb = "m" + a.split("-")[1], "m" + b.split("-")[1]
+            parts.append(f"SELECT '{scenario}' AS scenario, '{a}' AS rule_a, '{b}' AS rule_b, "
+                         f"CAST(count(*) FILTER (WHERE {ma} AND {mb}) AS BIGINT) AS both_true FROM {src}")
+    return "\nUNION ALL ".join(parts)
+
+
+RULE_OVERLAP_REPORT_SQL = ("SELECT * FROM (" + _hit_counts_sql()
+                           + _pairs("high_value_customers", "hvw", ["HVC-01", "HVC-02", "HVC-03"])
+                           + "\nUNION ALL " + _pairs("inactive_customers", "inaw", ["INA-01", "INA-02"])
+                           + "\nUNION ALL " + _pairs("churn_watch", "chww",
+                                                     ["CHW-01", "CHW-02", "CHW-03", "CHW-04", "CHW-05"])
+                           + ") WHERE both_true > 0")
+
+LABEL_CHANGE_BETWEEN_RUNS_SQL = f"""
+WITH a AS (SELECT customer_id, classification FROM ({_high_value_sql('2024-11-04')})),
+b AS (SELECT customer_id, classification FROM ({_high_value_sql('2024-11-11')}))
+SELECT COALESCE(a.customer_id, b.customer_id) AS customer_id, a.classification AS label_before,
+       b.classification AS label_after
+FROM a FULL JOIN b ON a.customer_id = b.customer_id
+WHERE a.classification IS DISTINCT FROM b.classification
+"""

@@ -86,4 +86,4 @@ def rules_from_table(rule_defs: DataFrame, scenario: str) -> list[Rule]:
 def conditions_from_table(condition_defs: DataFrame, scenario: str) -> list[NamedCondition]:
     """The named-condition rows of one scenario."""
     rows = condition_defs.where(F.col("scenario") == scenario).collect()
-    return [NamedCondition.from_dict(r.asDict()) for r in sorted(rows, key=lambda r: r["condition_id"])]
+    return [NamedCondition.from_dict(r.asDict()) for r in rows]
