@@ -60,7 +60,9 @@ def fit(name: str, train: DataFrame, settings: TreeSettings = TreeSettings()):
     """Fit one model; returns ``(model, seconds)``."""
     start = time.perf_counter()
     model = estimator(name, settings, "weight" if "weight" in train.columns else None).fit(train)
-    return model, time.perf_counter() - start
+    # the copy drops the training summary, which holds the session and would be
+    # shipped (and fail to serialise) with every scoring task
+    return model.copy(), time.perf_counter() - start
 
 
 def predictions(model, df: DataFrame, keep: Sequence[str] = ("customer_id", "label")) -> DataFrame:

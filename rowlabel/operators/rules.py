@@ -25,6 +25,8 @@ itself holds a window or subquery.
 from __future__ import annotations
 
 import logging
+import math
+from decimal import Decimal
 from dataclasses import dataclass, field
 from typing import Iterable, Mapping, Sequence
 
@@ -33,8 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from ..specs import DEFAULT_LABEL, LABEL_COLUMN, NamedCondition, Rule
-from .filters import operators_predicate
+from ..specs import DEFAULT_LABEL, LABEL_COLUMN, NamedCondition, Operator, Rule
 
 log = logging.getLogger("rowlabel.rules")
 
@@ -67,15 +68,53 @@ class Labelled:
         return [r for r, _ in self.skipped]
 
 
-def rule_condition(rule: Rule) -> Column:
-    """The boolean Column of a rule: its SQL text, else its ANDed operators."""
+def sql_literal(value) -> str:
+    """A Spark SQL literal for a Python value (strings quoted and escaped)."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, float) and not math.isfinite(value):
+        return f"CAST('{value}' AS DOUBLE)"
+    if isinstance(value, (int, float, Decimal)):
+        return str(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def _ident(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def operator_sql(op: Operator) -> str:
+    """SQL text of one structured operator: strict bounds unless inclusive."""
+    parts = []
+    if op.min is not None:
+        parts.append(f"{_ident(op.column)} {'>=' if op.inclusive else '>'} {sql_literal(op.min)}")
+    if op.max is not None:
+        parts.append(f"{_ident(op.column)} {'<=' if op.inclusive else '<'} {sql_literal(op.max)}")
+    return " AND ".join(parts) if parts else "TRUE"
+
+
+def rule_sql(rule: Rule) -> str:
+    """A rule's condition as SQL text: its own text, else its ANDed operators."""
     if rule.condition is not None and str(rule.condition).strip():
-        return F.expr(rule.condition)
+        return str(rule.condition)
     if rule.operators:
-        return operators_predicate(rule.operators)
+        return " AND ".join(f"({operator_sql(op)})" for op in rule.operators)
     raise ValueError("rule has no condition")
 
 
+def _wrap(sql: str) -> str:
+    # own lines, so a trailing line comment in the rule text ends with it
+    return f"(\n{sql}\n)"
+
+
+def rule_condition(rule: Rule) -> Column:
+    """The boolean Column of a rule."""
+    return F.expr(rule_sql(rule))
+
+
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -85,11 +124,36 @@ def _short(exc: BaseException) -> str:
     return text[0][:300] if text else type(exc).__name__
 
 
-def _analyses(probe: DataFrame, cond: Column) -> None:
-    # select('*', when(...)) rejects aggregates (which a bare select would
-    # accept, collapsing rows) and non-boolean conditions, and sees only the
-    # probe's columns
-    probe.select("*", F.when(cond, F.lit(True)).alias("__probe"))
+def _probe_sql(sql: str, i: int) -> str:
+    return f"CASE WHEN {_wrap(sql)} THEN TRUE END AS `__probe_{i}`"
+
+
+def _all_analyse(probe: DataFrame, items: Sequence[tuple[int, str]]) -> bool:
+    # selectExpr('*', CASE WHEN ...) rejects aggregates (which a bare select
+    # would accept, collapsing rows) and non-boolean conditions, and sees only
+    # the probe's columns; all conditions are analysed in one projection
+    try:
+        probe.selectExpr("*", *[_probe_sql(sql, i) for i, sql in items])
+        return True
+    except PySparkException:
+        return False
+
+
+def _passing(probe: DataFrame, items: list[tuple[int, str]]) -> set[int]:
+    """Indexes of the conditions that analyse on ``probe``.
+
+    Whole groups are analysed in one projection and split in halves only when
+    they fail, so n valid rules cost one analysis and k invalid ones about
+    k log n analyses.
+    """
+    if not items:
+        return set()
+    if _all_analyse(probe, items):
+        return {i for i, _ in items}
+    if len(items) == 1:
+        return set()
+    mid = len(items) // 2
+    return _passing(probe, items[:mid]) | _passing(probe, items[mid:])
 
 
 def check_rules(df: DataFrame, rules: Iterable[Rule], label_col: str = LABEL_COLUMN,
@@ -97,33 +161,43 @@ def check_rules(df: DataFrame, rules: Iterable[Rule], label_col: str = LABEL_COL
     """Analyse each rule against the columns of ``df`` (plus boolean
     ``extra_columns`` such as named conditions) without reading any data.
 
-    A rule that resolves only once the label column exists is valid and
-    marked ``reads_label``.
+    Each condition is parsed on its own first, so text that parses only
+    inside a larger expression is rejected. A rule that resolves only once the
+    label column exists is valid and marked ``reads_label``.
     """
     spark = df.sparkSession
+    rules = list(rules)
     base_fields = [f for f in df.schema.fields if f.name != label_col]
     base_fields += [StructField(c, BooleanType(), True) for c in extra_columns
                     if c not in {f.name for f in base_fields}]
     plain = _empty(spark, StructType(base_fields))
     with_label = _empty(spark, StructType(base_fields + [StructField(label_col, StringType(), True)]))
-    out = []
-    for rule in rules:
+    texts: dict[int, str] = {}
+    errors: dict[int, str] = {}
+    for i, rule in enumerate(rules):
         try:
-            cond = rule_condition(rule)
+            sql = rule_sql(rule)
+            F.expr(sql)
+            texts[i] = sql
         except (ValueError, PySparkException) as exc:
-            out.append(RuleCheck(rule, False, False, _short(exc)))
-            continue
-        try:
-            _analyses(plain, cond)
+            errors[i] = _short(exc)
+    plain_ok = _passing(plain, sorted(texts.items()))
+    label_ok = _passing(with_label, [(i, t) for i, t in sorted(texts.items()) if i not in plain_ok])
+    out = []
+    for i, rule in enumerate(rules):
+        if i in plain_ok:
             out.append(RuleCheck(rule, True, False))
-            continue
-        except PySparkException as exc:
-            first_error = exc
-        try:
-            _analyses(with_label, cond)
+        elif i in label_ok:
             out.append(RuleCheck(rule, True, True))
-        except PySparkException:
-            out.append(RuleCheck(rule, False, False, _short(first_error)))
+        elif i in errors:
+            out.append(RuleCheck(rule, False, False, errors[i]))
+        else:
+            try:
+                plain.selectExpr("*", _probe_sql(texts[i], i))
+                reason = "does not analyse"
+            except PySparkException as exc:
+                reason = _short(exc)
+            out.append(RuleCheck(rule, False, False, reason))
     return out
 
 
@@ -168,7 +242,8 @@ def check_conditions(df: DataFrame, conditions: Iterable[NamedCondition],
             out.append((c, False, "empty condition"))
             continue
         try:
-            _analyses(probe, F.expr(c.expr))
+            F.expr(c.expr)
+            probe.selectExpr("*", _probe_sql(c.expr, 0))
             out.append((c, True, None))
         except PySparkException as exc:
             out.append((c, False, _short(exc)))
@@ -200,8 +275,8 @@ def add_named_conditions(df: DataFrame, conditions: Iterable[NamedCondition], st
     return (df.withColumns(cols) if cols else df), added, skipped
 
 
-def _label_value(rule: Rule, default: str) -> Column:
-    return F.lit(rule.classification if rule.classification is not None else default).cast("string")
+def _label_sql(rule: Rule, default: str) -> str:
+    return sql_literal(str(rule.classification if rule.classification is not None else default))
 
 
 def _segments(order: Sequence[Rule], reads_label: set[str]) -> list[list[Rule]]:
@@ -242,27 +317,47 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], conditions: Sequence[Named
     idx = {id(r): i for i, r in enumerate(order)}
     for seg in _segments(order, reads):
         if trace:
-            frame = frame.withColumns({match_column(idx[id(r)]): F.coalesce(rule_condition(r), F.lit(False))
+            frame = frame.withColumns({match_column(idx[id(r)]): F.expr(f"coalesce({_wrap(rule_sql(r))}, FALSE)")
                                        for r in seg})
-            conds = [(F.col(match_column(idx[id(r)])), r) for r in seg]
+            conds = [(f"`{match_column(idx[id(r)])}`", r) for r in seg]
         else:
-            conds = [(rule_condition(r), r) for r in seg]
-        case = None
-        for cond, r in reversed(conds):
-            case = F.when(cond, _label_value(r, default)) if case is None else case.when(cond, _label_value(r, default))
-        if case is not None:
-            frame = frame.withColumn(label_col, case.otherwise(F.col(label_col)))
+            conds = [(_wrap(rule_sql(r)), r) for r in seg]
+        if conds:
+            frame = frame.withColumn(label_col, _fold(conds, default, label_col))
     if trace:
-        winner = None
-        for r in reversed(order):
-            m = F.col(match_column(idx[id(r)]))
-            winner = F.when(m, F.lit(r.rule_id)) if winner is None else winner.when(m, F.lit(r.rule_id))
-        frame = frame.withColumn(WINNER_COLUMN, winner if winner is not None else F.lit(None).cast("string"))
+        branches = "".join(f"\nWHEN `{match_column(idx[id(r)])}` THEN {sql_literal(r.rule_id)}"
+                           for r in reversed(order))
+        winner = F.expr(f"CASE{branches}\nEND") if order else F.lit(None).cast("string")
+        frame = frame.withColumn(WINNER_COLUMN, winner)
     if added and not keep_conditions:
         frame = frame.drop(*added)
     return Labelled(frame, order, skipped, skipped_conds, reads)
 
 
+#: branches per CASE; longer folds are split so each piece compiles to its own
+#: method instead of one oversized generated method
+CASE_CHUNK = 16
+
+
+def _fold(conds: Sequence[tuple[str, Rule]], default: str, label_col: str) -> Column:
+    """The label after applying ``conds`` (SQL text) in order; the last true wins.
+
+    Each chunk of rules becomes one ``CASE`` (latest rule first) parsed from
+    one SQL string, so building it costs a few calls however many rules there
+    are. Chunks are joined by ``coalesce``, later chunks first: the first chunk
+    with a true branch decides, exactly as one long ``CASE`` would.
+    """
+    pieces = []
+    for start in range(0, len(conds), CASE_CHUNK):
+        chunk = conds[start:start + CASE_CHUNK]
+        branches = "".join(f"\nWHEN {cond} THEN {_label_sql(r, default)}" for cond, r in reversed(chunk))
+        pieces.append(f"CASE{branches}\nEND")
+    current = f"`{label_col}`"
+    if len(pieces) == 1:
+        return F.expr(pieces[0][:-len("END")] + f"ELSE {current} END")
+    return F.coalesce(*[F.expr(p) for p in reversed(pieces)], F.col(label_col))
+
+
 def match_column(i: int) -> str:
     """Name of the trace column of the ``i``-th applied rule."""
     return f"{MATCH_PREFIX}{i}"
