@@ -112,6 +112,31 @@ def join_on_sql(left: DataFrame, right: DataFrame, conditions: Sequence[str], ho
     return join_step(left, right, [F.expr(c) for c in conditions], how)
 
 
+def left_join_split(left: DataFrame, right: DataFrame, left_alias: str, right_alias: str,
+                    conditions: Sequence[str], right_keys: Sequence[str],
+                    columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """A left outer join on SQL conditions, computed as matched pairs plus
+    unmatched left rows, projected to ``columns`` (qualified source, name).
+
+    ``right_keys`` must list every right-side column the conditions read.
+    Adaptive execution can split a hot key only on the preserved side of an
+    outer join; when the skew sits in the right side (one customer with a
+    third of all orders), a plain left join leaves that key in one task. Here
+    the matched pairs come from an inner join, where either side may be split,
+    and the unmatched left rows from an anti join against the right side
+    reduced to distinct key values (combined map-side). The result equals the
+    left join, duplicates included.
+    """
+    lft, rgt = left.alias(left_alias), right.alias(right_alias)
+    matched = join_on_sql(lft, rgt, conditions, "inner").select(*[F.col(s).alias(d) for s, d in columns])
+    keys = right.select(*right_keys).distinct().alias(right_alias)
+    unmatched = join_on_sql(lft, keys, conditions, "left_anti")
+    types = {f.name: f.dataType for f in matched.schema.fields}
+    filled = unmatched.select(*[
+        (F.col(s) if s.split(".")[0] == left_alias else F.lit(None).cast(types[d])).alias(d) for s, d in columns])
+    return matched.unionByName(filled)
+
+
 def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on shared column names, keeping one copy of each key column."""
     return left.join(right, list(keys), normalise_how(how))

@@ -52,7 +52,40 @@ def order_rollup(orders: DataFrame, as_of: str | dt.date, key: str = "customer_i
     )
 
 
-def attach_rollup(entities: DataFrame, rollup: DataFrame, as_of: str | dt.date,
+def order_rollup_by_date(orders: DataFrame, dates: Sequence[str | dt.date], key: str = "customer_id") -> DataFrame:
+    """Per-customer order totals for several as-of dates in one pass.
+
+    Columns ``<measure>__<k>`` hold the :func:`order_rollup` measures as of
+    ``dates[k]``; the feed is read, reduced per order and aggregated once,
+    with one conditional aggregate per date.
+    """
+    last = max(str(d) for d in dates)
+    order_date = F.to_date("order_ts")
+    cut = F.col("order_ts") < F.date_add(_date(last), 1).cast("timestamp_ntz")
+    per_order = (orders.where(F.col(key).isNotNull() & cut).groupBy(key, "order_id")
+                 .agg(F.max_by("amount", "ingested_at").alias("amount"),
+                      F.max_by(order_date, "ingested_at").alias("order_date")))
+    aggs = []
+    for k, d in enumerate(dates):
+        inside = F.col("order_date") <= _date(d)
+        aggs += [F.sum(F.when(inside, F.col("amount"))).alias(f"total_order_value__{k}"),
+                 F.count_if(inside).alias(f"order_count__{k}"),
+                 F.max(F.when(inside, F.col("order_date"))).alias(f"last_order_date__{k}")]
+    return per_order.groupBy(key).agg(*aggs)
+
+
+def _measures(child_alias: str, total_type, as_of: str | dt.date, suffix: str = "") -> list:
+    def c(name: str):
+        return F.col(f"{child_alias}.{name}{suffix}")
+    return [
+        F.coalesce(c("total_order_value"), F.lit(0).cast(total_type)).alias(f"total_order_value{suffix}"),
+        F.coalesce(c("order_count"), F.lit(0).cast("bigint")).alias(f"order_count{suffix}"),
+        c("last_order_date").alias(f"last_order_date{suffix}"),
+        F.datediff(_date(as_of), c("last_order_date")).alias(f"days_since_last_order{suffix}"),
+    ]
+
+
+def attach_rollup(entities: DataFrame, rollup: DataFrame, as_of: str | dt.date | Sequence[str],
                   conditions: Sequence[str] | None = None, how: str = "left",
                   entity_alias: str = "customer_master", child_alias: str = "purchase_orders",
                   key: str = "customer_id") -> DataFrame:
@@ -62,17 +95,19 @@ def attach_rollup(entities: DataFrame, rollup: DataFrame, as_of: str | dt.date,
     (say, only active customers) stays in ``ON``, so it removes the match and
     keeps the entity with zero totals. Entities without orders get total 0,
     count 0 and NULL dates; ``days_since_last_order`` counts days to ``as_of``.
+    With a list of dates (and a rollup from :func:`order_rollup_by_date`) the
+    measures of date ``k`` carry the suffix ``__<k>``.
     """
     conds = list(conditions) if conditions else [f"{entity_alias}.{key} = {child_alias}.{key}"]
     joined = join_on_sql(entities.alias(entity_alias), rollup.alias(child_alias), conds, how)
-    total_type = rollup.schema["total_order_value"].dataType
-    return joined.select(
-        *[F.col(f"{entity_alias}.{c}") for c in entities.columns],
-        F.coalesce(F.col(f"{child_alias}.total_order_value"), F.lit(0).cast(total_type)).alias("total_order_value"),
-        F.coalesce(F.col(f"{child_alias}.order_count"), F.lit(0).cast("bigint")).alias("order_count"),
-        F.col(f"{child_alias}.last_order_date").alias("last_order_date"),
-        F.datediff(_date(as_of), F.col(f"{child_alias}.last_order_date")).alias("days_since_last_order"),
-    )
+    cols = [F.col(f"{entity_alias}.{c}") for c in entities.columns]
+    if isinstance(as_of, (list, tuple)):
+        total_type = rollup.schema["total_order_value__0"].dataType
+        for k, d in enumerate(as_of):
+            cols += _measures(child_alias, total_type, d, f"__{k}")
+    else:
+        cols += _measures(child_alias, rollup.schema["total_order_value"].dataType, as_of)
+    return joined.select(*cols)
 
 
 def entity_rollup(customers: DataFrame, orders: DataFrame, as_of: str | dt.date = "2024-11-11",

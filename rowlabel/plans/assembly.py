@@ -15,7 +15,8 @@ from ..functions.columns import normalised
 from ..operators.filters import (filter_equality as _filter_equality, filter_run_date as _filter_run_date,
                                  predicate_operators, predicate_regex as _predicate_regex,
                                  predicate_sql as _predicate_sql)
-from ..operators.joins import band_lookup, join_chain, join_on_sql, join_step, join_using as _join_using
+from ..operators.joins import (band_lookup, join_chain, join_step, join_using as _join_using,
+                               left_join_split)
 from ..operators.select import select_alias as _select_alias, select_positional as _select_positional
 from ..operators.versions import latest_versions
 from ..specs import Operator
@@ -157,11 +158,15 @@ def join_sql(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFram
 
 def join_left_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with its order rows when active; a one-sided ON condition
-    only removes matches, so inactive customers stay once with NULL order."""
-    c = _t(spark, data_dir, "customer_master").alias("c")
-    o = _t(spark, data_dir, "purchase_orders").alias("o")
-    j = join_on_sql(c, o, ["c.customer_id = o.customer_id", "lower(trim(c.status)) = 'active'"], "left")
-    return j.select("c.customer_id", "c.status", "o.order_id")
+    only removes matches, so inactive customers stay once with NULL order.
+
+    Orders are skewed by customer, so the join is split into matched pairs
+    (inner, skew-splittable) and unmatched customers (anti join against
+    distinct order keys); see :func:`left_join_split`."""
+    return left_join_split(
+        _t(spark, data_dir, "customer_master"), _t(spark, data_dir, "purchase_orders"), "c", "o",
+        ["c.customer_id = o.customer_id", "lower(trim(c.status)) = 'active'"], ["customer_id"],
+        [("c.customer_id", "customer_id"), ("c.status", "status"), ("o.order_id", "order_id")])
 
 
 def join_using(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,13 @@ A spec names its tables and join steps. Two shapes are supported:
 from __future__ import annotations
 
 import datetime as dt
-from typing import Callable, Mapping
+from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_on_sql
-from ..operators.rollup import attach_rollup, order_rollup
+from ..operators.rollup import ORDER_MEASURES, attach_rollup, order_rollup, order_rollup_by_date
 from ..sources.readers import bind_sources
 from ..specs import DatasetSpec
 from ..tables import table_path
@@ -67,6 +67,25 @@ def build_dataset(spec: DatasetSpec, sources: Mapping[str, DataFrame],
     return frame.select(*cols)
 
 
+def build_dataset_by_date(spec: DatasetSpec, sources: Mapping[str, DataFrame],
+                          dates: Sequence[str]) -> tuple[DataFrame, list[dict[str, str]]]:
+    """A rollup dataset for several as-of dates as one frame.
+
+    Returns the frame (entity columns plus measures suffixed ``__<k>``) and,
+    per date, the mapping from measure name to its suffixed column, so a
+    caller can label the same rows once per date without a second scan or a
+    join between dates. Only rollup datasets are supported.
+    """
+    if spec.base_table not in ROLLUPS or spec.base_table != "customer_rollup":
+        raise ValueError(f"dataset {spec.name!r} is not a customer rollup")
+    entity_name, step = spec.tables[0], spec.joins[0]
+    measures = order_rollup_by_date(sources[step.table], dates)
+    frame = attach_rollup(sources[entity_name], measures, list(dates), step.conditions, step.how,
+                          entity_alias=entity_name, child_alias=step.table)
+    views = [{m: f"{m}__{k}" for m in ORDER_MEASURES} for k in range(len(dates))]
+    return frame, views
+
+
 def load_dataset(spark: SparkSession, data_dir: str, spec: DatasetSpec,
                  as_of: str | dt.date = "2024-11-11") -> DataFrame:
     """Bind a spec's tables from ``data_dir`` and assemble the dataset."""

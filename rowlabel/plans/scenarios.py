@@ -13,7 +13,7 @@ from ..session import fresh_path
 from ..sources.config_table import conditions_from_table, config_from_table, save_config, scenarios_frame
 from ..specs import LABEL_COLUMN
 from ..tables import load
-from .datasets import load_dataset
+from .datasets import build_dataset_by_date, dataset_sources, load_dataset
 from .engine import (Engine, ScenarioRun, load_engine, read_output, run_all_scenarios, run_scenario,
                      runs_frame)
 from .labelling import CUSTOMER_SCENARIOS, customer_orders, label_each_scenario, table_labelling
@@ -161,27 +161,36 @@ def table_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_orders(spark, data_dir)
 
 
+def trace_each_scenario(dataset: DataFrame, engine: Engine, names: Sequence[str]):
+    """Label one dataset with several scenarios in a single pass, keeping each
+    scenario's trace: per applied rule a match column ``__s<k>_m<i>`` and the
+    winning rule id ``__s<k>_w``. Returns the frame and, per scenario, its
+    name, index and :class:`~rowlabel.operators.rules.Labelled` result."""
+    frame, info = dataset, []
+    for k, n in enumerate(names):
+        sc = engine.scenario(n)
+        traced = apply_rules(frame, sc.rules, sc.conditions, default=engine.default_label,
+                             tie_break="rule_id", trace=True)
+        renames = {match_column(i): f"__s{k}_m{i}" for i in range(len(traced.applied))}
+        renames[WINNER_COLUMN] = f"__s{k}_w"
+        frame = traced.frame.withColumnsRenamed(renames).drop(LABEL_COLUMN)
+        info.append((n, k, traced))
+    return frame, info
+
+
 def rule_hit_counts(spark: SparkSession, data_dir: str, names: Sequence[str] = CUSTOMER_SCENARIOS) -> DataFrame:
     """Per valid rule: rows its condition matched (as it saw the label) and rows
-    whose final label it set. One aggregation per scenario, no row shuffle."""
-    dataset = table_dataset(spark, data_dir)
-    parts = []
-    for n in names:
-        traced = table_labelling(spark, data_dir, n, dataset, trace=True)
-        if not traced.applied:
-            continue
-        aggs = []
+    whose final label it set. All scenarios are traced in one pass and counted
+    in one aggregation; rows are never shuffled."""
+    frame, info = trace_each_scenario(table_dataset(spark, data_dir), load_engine(spark, data_dir), names)
+    aggs, stack = [], []
+    for n, k, traced in info:
         for i, r in enumerate(traced.applied):
-            aggs.append(F.count_if(F.col(match_column(i))).alias(f"m{i}"))
-            aggs.append(F.count_if(F.col(WINNER_COLUMN) == F.lit(r.rule_id)).alias(f"w{i}"))
-        counts = traced.frame.agg(*aggs)
-        stack = ", ".join(f"'{r.rule_id}', m{i}, w{i}" for i, r in enumerate(traced.applied))
-        parts.append(counts.select(F.lit(n).alias("scenario"),
-                                   F.expr(f"stack({len(traced.applied)}, {stack}) AS (rule_id, matched, won)")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            aggs += [F.count_if(F.col(f"__s{k}_m{i}")).alias(f"m_{k}_{i}"),
+                     F.count_if(F.col(f"__s{k}_w") == F.lit(r.rule_id)).alias(f"w_{k}_{i}")]
+            stack.append(f"'{n}', '{r.rule_id}', m_{k}_{i}, w_{k}_{i}")
+    return frame.agg(*aggs).select(
+        F.expr(f"stack({len(stack)}, {', '.join(stack)}) AS (scenario, rule_id, matched, won)"))
 
 
 def rule_overlap_report(spark: SparkSession, data_dir: str, names: Sequence[str] = CUSTOMER_SCENARIOS) -> DataFrame:
@@ -191,26 +200,20 @@ def rule_overlap_report(spark: SparkSession, data_dir: str, names: Sequence[str]
     pair counts are conditional counts in one aggregation over the dataset:
     rows are never paired with each other.
     """
-    dataset = table_dataset(spark, data_dir)
-    engine = load_engine(spark, data_dir)
-    parts = []
-    for n in names:
-        sc = engine.scenario(n)
-        traced = apply_rules(dataset, sc.rules, sc.conditions, tie_break="rule_id", trace=True)
-        alone = [(i, r) for i, r in enumerate(traced.applied) if r.rule_id not in traced.reads_label]
-        alone.sort(key=lambda x: x[1].rule_id)
-        pairs = [(a, b) for k, a in enumerate(alone) for b in alone[k + 1:]]
-        if not pairs:
-            continue
-        counts = traced.frame.agg(*[
-            F.count_if(F.col(match_column(a[0])) & F.col(match_column(b[0]))).alias(f"p{k}")
-            for k, (a, b) in enumerate(pairs)])
-        stack = ", ".join(f"'{a[1].rule_id}', '{b[1].rule_id}', p{k}" for k, (a, b) in enumerate(pairs))
-        parts.append(counts.select(F.lit(n).alias("scenario"),
-                                   F.expr(f"stack({len(pairs)}, {stack}) AS (rule_a, rule_b, both_true)")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    frame, info = trace_each_scenario(table_dataset(spark, data_dir), load_engine(spark, data_dir), names)
+    aggs, stack = [], []
+    for n, k, traced in info:
+        alone = sorted(((i, r) for i, r in enumerate(traced.applied) if r.rule_id not in traced.reads_label),
+                       key=lambda x: x[1].rule_id)
+        for p, (a, ra) in enumerate(alone):
+            for b, rb in alone[p + 1:]:
+                name = f"p_{k}_{a}_{b}"
+                aggs.append(F.count_if(F.col(f"__s{k}_m{a}") & F.col(f"__s{k}_m{b}")).alias(name))
+                stack.append(f"'{n}', '{ra.rule_id}', '{rb.rule_id}', {name}")
+    if not stack:
+        return spark.createDataFrame([], "scenario string, rule_a string, rule_b string, both_true bigint")
+    out = frame.agg(*aggs).select(
+        F.expr(f"stack({len(stack)}, {', '.join(stack)}) AS (scenario, rule_a, rule_b, both_true)"))
     return out.where(F.col("both_true") > 0)
 
 
@@ -218,19 +221,20 @@ def label_change_between_runs(spark: SparkSession, data_dir: str, before: str =
                               after: str = "2024-11-11", scenario: str = "high_value_customers") -> DataFrame:
     """Customers whose label differs between two run dates.
 
-    Both runs' datasets come from the same tables with the as-of date (and the
-    order cut) moved; rows are compared on customer id.
+    The dataset is built once with measures for both as-of dates (one scan
+    and one rollup of the orders); the rows are labelled twice, once with
+    each date's measures, and compared in place, with no join between runs.
     """
     engine = load_engine(spark, data_dir)
     sc = engine.scenario(scenario)
     spec = engine.dataset_spec(sc.dataset)
-    labels = []
-    for tag, day in (("label_before", before), ("label_after", after)):
-        ds = load_dataset(spark, data_dir, spec, day)
-        out = apply_rules(ds, sc.rules, sc.conditions, default=engine.default_label, tie_break="rule_id")
-        labels.append(out.frame.select("customer_id", F.col(LABEL_COLUMN).alias(tag)))
-    joined = labels[0].join(labels[1], "customer_id", "full")
-    return joined.where(~F.col("label_before").eqNullSafe(F.col("label_after")))
+    frame, views = build_dataset_by_date(spec, dataset_sources(spark, data_dir, spec), [before, after])
+    for tag, view in (("label_before", views[0]), ("label_after", views[1])):
+        current = frame.withColumns({m: F.col(c) for m, c in view.items()})
+        out = apply_rules(current, sc.rules, sc.conditions, default=engine.default_label, tie_break="rule_id")
+        frame = out.frame.withColumnRenamed(LABEL_COLUMN, tag).drop(*view.keys())
+    return frame.where(~F.col("label_before").eqNullSafe(F.col("label_after"))).select(
+        "customer_id", "label_before", "label_after")
 
 
 def run_report(runs: Sequence[ScenarioRun]) -> list[tuple[str, bool, int | None]]:
