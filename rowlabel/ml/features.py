@@ -53,10 +53,17 @@ class OneHot:
         return out.drop(self.column) if drop else out
 
 
-def fit_one_hot(train: DataFrame, column: str = CATEGORICAL) -> OneHot:
-    """Collect the sorted distinct values of a categorical column (a short list)."""
-    values = [r[0] for r in train.where(F.col(column).isNotNull()).select(column).distinct()
-              .orderBy(column).collect()]
+def fit_one_hot(train: DataFrame, column: str = CATEGORICAL, max_categories: int = 1_000) -> OneHot:
+    """Collect the sorted distinct values of a categorical column.
+
+    One flag per value only makes sense for a short list, so more than
+    ``max_categories`` distinct values is an error (checked without reading
+    more than that many values into the Spark driver).
+    """
+    distinct = train.where(F.col(column).isNotNull()).select(column).distinct()
+    values = [r[0] for r in distinct.orderBy(column).limit(max_categories + 1).collect()]
+    if len(values) > max_categories:
+        raise ValueError(f"{column} has more than {max_categories} distinct values; not a one-hot column")
     return OneHot(column, tuple(values))
 
 

@@ -63,14 +63,26 @@ def _and(preds: Sequence[Column]) -> Column | None:
     return reduce(lambda a, b: a & b, preds) if preds else None
 
 
-def join_step(left: DataFrame, right: DataFrame, on: Sequence[Column], how: str) -> DataFrame:
-    """One join; an empty condition list is allowed only for a cross join."""
+#: the largest right side a join without conditions may pair every row with
+MAX_CROSS_ROWS = 100_000
+
+
+def join_step(left: DataFrame, right: DataFrame, on: Sequence[Column], how: str,
+              max_cross_rows: int = MAX_CROSS_ROWS) -> DataFrame:
+    """One join; an empty condition list is allowed only for a cross join.
+
+    A cross join multiplies row counts, so its right side is counted first
+    and must hold at most ``max_cross_rows`` rows (it is then broadcast);
+    anything larger is refused rather than left to explode.
+    """
     how = normalise_how(how)
     cond = _and(list(on))
     if cond is None:
         if how != "cross":
             raise ValueError(f"a {how} join needs at least one condition")
-        return left.crossJoin(right)
+        if not fits(right, max_cross_rows):
+            raise ValueError(f"cross join right side exceeds {max_cross_rows} rows")
+        return left.crossJoin(F.broadcast(right))
     return left.join(right, cond, how)
 
 

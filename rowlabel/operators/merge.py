@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from ..sources.writers import write_frame
 from .versions import latest_versions
 
 PART = "first_seen_date"
@@ -84,8 +85,7 @@ def merge_batch(spark: SparkSession, incoming: DataFrame, target: str, key: str
     else:
         merged = inc
     staged = materialize(merged, spark, "merge-staged")
-    (staged.write.mode("overwrite").partitionBy(PART).option("partitionOverwriteMode", "dynamic")
-     .parquet(target))
+    write_frame(staged, target, "parquet", "overwrite", partition_by=[PART])
 
 
 def merge_days(spark: SparkSession, feed: DataFrame, target: str, last_day: str,

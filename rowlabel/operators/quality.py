@@ -39,16 +39,16 @@ def orphan_rows(current: DataFrame, parents: DataFrame, key: str = "customer_id"
     """Rows whose ``key`` is NULL (``missing_<key>``) or matches no parent
     (``unknown_customer``), with a ``reason`` column.
 
-    The parent side is reduced to distinct keys; the anti join lets adaptive
-    execution split a hot key's partition on the child side.
+    One pass over ``current``: it is left-joined to the parents' distinct keys
+    (reduced map-side) and tagged. The preserved side of that join is the
+    child side, so adaptive execution may split a hot key's partition.
     """
     parent_key = parent_key or key
-    missing = current.where(F.col(key).isNull()).withColumn("reason", F.lit(f"missing_{key}"))
-    keys = parents.select(F.col(parent_key).alias("__parent_key")).distinct()
-    unknown = (current.where(F.col(key).isNotNull())
-               .join(keys, F.col(key) == F.col("__parent_key"), "left_anti")
-               .withColumn("reason", F.lit("unknown_customer")))
-    return missing.unionByName(unknown)
+    keys = parents.select(F.col(parent_key).alias("__parent_key")).distinct().withColumn("__known", F.lit(True))
+    tagged = current.join(keys, F.col(key) == F.col("__parent_key"), "left")
+    reason = (F.when(F.col(key).isNull(), F.lit(f"missing_{key}"))
+              .when(F.col("__known").isNull(), F.lit("unknown_customer")))
+    return tagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("__parent_key", "__known")
 
 
 def value_conflicts(df: DataFrame, keys: Sequence[str], value: str, out: str = "statuses") -> DataFrame:

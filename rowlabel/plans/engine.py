@@ -29,7 +29,7 @@ from ..operators.rules import Labelled, apply_rules
 from ..operators.select import select_output_columns
 from ..session import fresh_path, materialize
 from ..sources.config_table import config_from_table, conditions_from_table, rules_from_table
-from ..sources.writers import write_frame
+from ..sources.writers import count_output, write_frame
 from ..specs import DEFAULT_LABEL, DatasetSpec, ScenarioSpec
 from ..tables import load
 from .datasets import load_dataset
@@ -117,7 +117,9 @@ def run_scenario(spark: SparkSession, engine: Engine, name: str, data_dir: str,
     if len(set(out.columns)) != len(out.columns):
         raise ValueError(f"scenario {name!r} output has duplicate column names: {out.columns}")
     path = sc.output.path or f"{output_root.rstrip('/')}/{name}"
-    rows = write_frame(out, path, sc.output.format, sc.output.mode, count_rows=True)
+    before = count_output(spark, path, sc.output.format) if sc.output.mode == "append" else 0
+    write_frame(out, path, sc.output.format, sc.output.mode)
+    rows = count_output(spark, path, sc.output.format) - before
     return ScenarioRun(name, True, rows, path, labelled.skipped)
 
 

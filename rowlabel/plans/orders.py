@@ -130,6 +130,30 @@ def approx_distinct_customers_per_day(spark: SparkSession, data_dir: str, rsd: f
         F.approx_count_distinct("customer_id", rsd).alias("customers_approx"))
 
 
+def _changed(col: str) -> F.Column:
+    """True when the values of ``col`` in a group differ (NULL counts as a value)."""
+    c = F.col(col)
+    differs = F.coalesce(F.min(c) != F.max(c), F.lit(False))
+    mixed = F.max(c.isNull().cast("int")) + F.max(c.isNotNull().cast("int")) == 2
+    return differs | mixed
+
+
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: how many versions were delivered, the first and last arrival,
+    and whether the amount or the status changed between versions.
+
+    One aggregation by order id (combined map-side); re-deliveries of a
+    version count once.
+    """
+    feed = load(spark, data_dir, "purchase_orders")
+    return feed.groupBy("order_id").agg(
+        F.count_distinct("ingested_at").alias("versions"),
+        F.min("ingested_at").alias("first_arrival"),
+        F.max("ingested_at").alias("last_arrival"),
+        _changed("amount").alias("amount_changed"),
+        _changed("order_status").alias("status_changed"))
+
+
 def customer_master_validation(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Check every customer row; write valid rows to the clean table and the
     others to quarantine. Returns the per-row flags."""
@@ -167,6 +191,15 @@ SELECT b.band_id, b.band_name, CAST(count(h.amount) AS BIGINT) AS orders,
 FROM amount_bands b LEFT JOIN hit h ON b.band_id = h.band_id
 GROUP BY b.band_id, b.band_name
 """
+ORDER_VERSION_HISTORY_SQL = """
+SELECT order_id, CAST(count(DISTINCT ingested_at) AS BIGINT) AS versions, min(ingested_at) AS first_arrival,
+       max(ingested_at) AS last_arrival,
+       COALESCE(min(amount) <> max(amount), false) OR (bool_or(amount IS NULL) AND bool_or(amount IS NOT NULL))
+         AS amount_changed,
+       COALESCE(min(order_status) <> max(order_status), false)
+         OR (bool_or(order_status IS NULL) AND bool_or(order_status IS NOT NULL)) AS status_changed
+FROM purchase_orders GROUP BY order_id
+"""
 CUSTOMER_MASTER_VALIDATION_SQL = """
 WITH f AS (
   SELECT customer_id,

@@ -156,6 +156,20 @@ def rule_label_summary(spark: SparkSession, data_dir: str,
     return stacked.groupBy("scenario", "classification").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def rule_unclassified_share(spark: SparkSession, data_dir: str,
+                            names: Sequence[str] = CUSTOMER_SCENARIOS) -> DataFrame:
+    """Per customer scenario: rows labelled, rows no valid rule labels (still
+    the default label) and their share, to spot rule sets that stopped
+    covering the data. All scenarios are labelled in one pass."""
+    engine = load_engine(spark, data_dir)
+    scen = {n: (engine.scenario(n).rules, engine.scenario(n).conditions) for n in names}
+    stacked = label_each_scenario(table_dataset(spark, data_dir), scen)
+    unclassified = F.count_if(F.col("classification") == F.lit(engine.default_label))
+    return stacked.groupBy("scenario").agg(
+        F.count(F.lit(1)).alias("rows"), unclassified.alias("unclassified"),
+        (unclassified / F.count(F.lit(1))).cast("double").alias("unclassified_share"))
+
+
 def table_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer_orders dataset the customer scenarios label."""
     return customer_orders(spark, data_dir)
@@ -319,6 +333,14 @@ GROUP BY scenario, classification
 """
 
 
+RULE_UNCLASSIFIED_SHARE_SQL = f"""
+SELECT scenario, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE classification = 'Unclassified') AS BIGINT) AS unclassified,
+       count(*) FILTER (WHERE classification = 'Unclassified') / count(*) AS unclassified_share
+FROM ({_labels_sql()}) GROUP BY scenario
+"""
+
+
 def _hit_counts_sql() -> str:
     from .labelling import _HV, _IS_VIP
     return f"""

@@ -34,6 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )

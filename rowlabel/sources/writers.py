@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 MODES = ("overwrite", "append", "errorifexists", "error", "ignore")
 FILE_FORMATS = ("parquet", "csv", "json", "orc", "text")
@@ -27,29 +27,36 @@ def _format(fmt: str | None) -> str:
 
 
 def write_frame(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                partition_by: Sequence[str] | None = None, count_rows: bool = False) -> int | None:
+                partition_by: Sequence[str] | None = None) -> None:
     """Write ``df`` to ``path`` in a file format with a save mode.
 
     CSV gets a header line so it reads back with the same columns. With
     ``partition_by`` and mode overwrite, only the partitions present in ``df``
-    are replaced (dynamic partition overwrite). With ``count_rows=True`` the
-    number of rows written is observed during the write itself (no second
-    pass) and returned.
+    are replaced (dynamic partition overwrite); rows are rebalanced on the
+    partition columns first, so each partition gets few, well-sized files
+    (adaptive execution splits a partition too big for one task).
     """
     fmt, mode = _format(fmt), _mode(mode)
-    obs = None
-    if count_rows:
-        obs = Observation()
-        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         w = w.option("header", True).option("escape", '"')
     if partition_by:
         w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     w.save(path)
-    if obs is None:
-        return None
-    return int(obs.get.get("rows", 0)) if obs.get else 0
+
+
+def count_output(spark, path: str, fmt: str = "parquet") -> int:
+    """Rows stored at ``path`` (0 when nothing is there yet). For Parquet and
+    ORC the count comes from file footers."""
+    reader = spark.read.format(_format(fmt))
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    try:
+        return reader.load(path).count()
+    except PySparkException:
+        return 0
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -12,7 +12,7 @@ from rowlabel.plans.io import csv_round_trip
 from rowlabel.session import fresh_path, shared_root
 from rowlabel.sources.config_table import config_from_table, config_rows, save_config
 from rowlabel.sources.readers import Source, bind_sources
-from rowlabel.sources.writers import write_frame
+from rowlabel.sources.writers import count_output, write_frame
 from rowlabel.tables import load, table_path
 
 
@@ -43,10 +43,12 @@ def test_csv_round_trip_keeps_text(spark):
     assert dict(back.dtypes)["age"] == "bigint"
 
 
-def test_write_modes_and_observed_row_count(spark):
+def test_write_modes_and_output_count(spark):
     df = spark.range(5)
     path = fresh_path(spark, "modes")
-    assert write_frame(df, path, count_rows=True) == 5
+    assert count_output(spark, path) == 0
+    write_frame(df, path)
+    assert count_output(spark, path) == 5
     write_frame(df, path, mode="append")
     assert spark.read.parquet(path).count() == 10
     write_frame(df, path, mode="ignore")
