@@ -195,7 +195,8 @@ def trace_each_scenario(dataset: DataFrame, engine: Engine, names: Sequence[str]
 def rule_hit_counts(spark: SparkSession, data_dir: str, names: Sequence[str] = CUSTOMER_SCENARIOS) -> DataFrame:
     """Per valid rule: rows its condition matched (as it saw the label) and rows
     whose final label it set. All scenarios are traced in one pass and counted
-    in one aggregation; rows are never shuffled."""
+    in one global aggregation (partial counts per task), so rows are never
+    grouped or paired."""
     frame, info = trace_each_scenario(table_dataset(spark, data_dir), load_engine(spark, data_dir), names)
     aggs, stack = [], []
     for n, k, traced in info:
