@@ -54,12 +54,11 @@ def merged_days(spark: SparkSession, target: str) -> set[str]:
     return {r["day"].isoformat() for r in rows}
 
 
-def _table_exists(spark: SparkSession, target: str) -> bool:
+def _stored(spark: SparkSession, target: str) -> DataFrame | None:
     try:
-        spark.read.parquet(target).schema
-        return True
+        return spark.read.parquet(target)
     except Exception:  # no table yet
-        return False
+        return None
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
@@ -71,8 +70,8 @@ def merge_batch(spark: SparkSession, incoming: DataFrame, target: str, key: str
                 version: str = "ingested_at", date_of: str = "order_ts") -> None:
     """Merge one batch of rows into ``target`` (steps 1 to 3 above)."""
     inc = latest_versions(incoming, key, version).withColumn(PART, F.to_date(date_of))
-    if _table_exists(spark, target):
-        stored = spark.read.parquet(target)
+    stored = _stored(spark, target)
+    if stored is not None:
         idx = stored.select(F.col(key).alias("__k"), F.col(PART).alias("__stored_part"))
         hits = idx.join(inc.select(F.col(key).alias("__k")).distinct(), "__k", "left_semi")
         inc = (inc.join(hits, inc[key] == hits["__k"], "left")
@@ -82,10 +81,11 @@ def merge_batch(spark: SparkSession, incoming: DataFrame, target: str, key: str
         parts = [r[PART] for r in inc.select(PART).distinct().collect()]
         existing = stored.where(F.col(PART).isin(*parts)) if parts else stored.where(F.lit(False))
         merged = latest_versions(existing.unionByName(inc), key, version)
+        # the result replaces partitions it was read from, so it is staged first
+        merged = materialize(merged, spark, "merge-staged")
     else:
         merged = inc
-    staged = materialize(merged, spark, "merge-staged")
-    write_frame(staged, target, "parquet", "overwrite", partition_by=[PART])
+    write_frame(merged, target, "parquet", "overwrite", partition_by=[PART])
 
 
 def merge_days(spark: SparkSession, feed: DataFrame, target: str, last_day: str,

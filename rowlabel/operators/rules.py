@@ -25,6 +25,7 @@ itself holds a window or subquery.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 import math
 from decimal import Decimal
 from dataclasses import dataclass, field
@@ -128,12 +129,25 @@ def _probe_sql(sql: str, i: int) -> str:
     return f"CASE WHEN {_wrap(sql)} THEN TRUE END AS `__probe_{i}`"
 
 
+@contextmanager
+def _quiet_probes():
+    # failed probe analyses are expected outcomes, not errors worth logging
+    logger = logging.getLogger("SQLQueryContextLogger")
+    level = logger.level
+    logger.setLevel(logging.CRITICAL)
+    try:
+        yield
+    finally:
+        logger.setLevel(level)
+
+
 def _all_analyse(probe: DataFrame, items: Sequence[tuple[int, str]]) -> bool:
     # selectExpr('*', CASE WHEN ...) rejects aggregates (which a bare select
     # would accept, collapsing rows) and non-boolean conditions, and sees only
     # the probe's columns; all conditions are analysed in one projection
     try:
-        probe.selectExpr("*", *[_probe_sql(sql, i) for i, sql in items])
+        with _quiet_probes():
+            probe.selectExpr("*", *[_probe_sql(sql, i) for i, sql in items])
         return True
     except PySparkException:
         return False
@@ -177,7 +191,8 @@ def check_rules(df: DataFrame, rules: Iterable[Rule], label_col: str = LABEL_COL
     for i, rule in enumerate(rules):
         try:
             sql = rule_sql(rule)
-            F.expr(sql)
+            with _quiet_probes():
+                F.expr(sql)
             texts[i] = sql
         except (ValueError, PySparkException) as exc:
             errors[i] = _short(exc)
@@ -193,7 +208,8 @@ def check_rules(df: DataFrame, rules: Iterable[Rule], label_col: str = LABEL_COL
             out.append(RuleCheck(rule, False, False, errors[i]))
         else:
             try:
-                plain.selectExpr("*", _probe_sql(texts[i], i))
+                with _quiet_probes():
+                    plain.selectExpr("*", _probe_sql(texts[i], i))
                 reason = "does not analyse"
             except PySparkException as exc:
                 reason = _short(exc)
@@ -242,8 +258,9 @@ def check_conditions(df: DataFrame, conditions: Iterable[NamedCondition],
             out.append((c, False, "empty condition"))
             continue
         try:
-            F.expr(c.expr)
-            probe.selectExpr("*", _probe_sql(c.expr, 0))
+            with _quiet_probes():
+                F.expr(c.expr)
+                probe.selectExpr("*", _probe_sql(c.expr, 0))
             out.append((c, True, None))
         except PySparkException as exc:
             out.append((c, False, _short(exc)))

@@ -28,9 +28,9 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from ..operators.rules import Labelled, apply_rules
 from ..operators.select import select_output_columns
 from ..session import fresh_path, materialize
-from ..sources.config_table import config_from_table, conditions_from_table, rules_from_table
+from ..sources.config_table import config_from_table
 from ..sources.writers import count_output, write_frame
-from ..specs import DEFAULT_LABEL, DatasetSpec, ScenarioSpec
+from ..specs import DEFAULT_LABEL, DatasetSpec, NamedCondition, Rule, ScenarioSpec
 from ..tables import load
 from .datasets import load_dataset
 
@@ -48,6 +48,20 @@ class Engine:
     config: dict[str, dict[str, Any]]
     rule_defs: DataFrame
     condition_defs: DataFrame
+    _rule_rows: list | None = field(default=None, repr=False)
+    _condition_rows: list | None = field(default=None, repr=False)
+
+    def rule_rows(self) -> list:
+        """All rule definition rows, read once (a small definition table)."""
+        if self._rule_rows is None:
+            self._rule_rows = [r.asDict() for r in self.rule_defs.collect()]
+        return self._rule_rows
+
+    def condition_rows(self) -> list:
+        """All named-condition rows, read once (a small definition table)."""
+        if self._condition_rows is None:
+            self._condition_rows = [r.asDict() for r in self.condition_defs.collect()]
+        return self._condition_rows
 
     @property
     def run_date(self) -> str:
@@ -71,9 +85,11 @@ class Engine:
         if name not in scenarios:
             raise ValueError(f"unknown scenario {name!r}; known: {sorted(scenarios)}")
         base = ScenarioSpec.from_dict(name, scenarios[name])
+        rules = sorted((r for r in self.rule_rows() if r["scenario"] == name), key=lambda r: r["rule_id"])
+        conds = [c for c in self.condition_rows() if c["scenario"] == name]
         return ScenarioSpec(name, base.dataset, base.output,
-                            tuple(rules_from_table(self.rule_defs, name)),
-                            tuple(conditions_from_table(self.condition_defs, name)))
+                            tuple(Rule.from_dict(r, i) for i, r in enumerate(rules)),
+                            tuple(NamedCondition.from_dict(c) for c in conds))
 
 
 def load_engine(spark: SparkSession, data_dir: str) -> Engine:

@@ -121,8 +121,7 @@ def named_conditions(spark: SparkSession, data_dir: str, scenario: str = "high_v
     return df.select("customer_id", *added)
 
 
-def customer_orders(spark: SparkSession, data_dir: str, as_of: str | None = None,
-                    register_views: bool = False) -> DataFrame:
+def customer_orders(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The configured ``customer_orders`` dataset (rollup of active customers)."""
     config = config_from_table(load(spark, data_dir, "engine_config"))
     spec = DatasetSpec.from_dict("customer_orders", config["datasets"]["customer_orders"])

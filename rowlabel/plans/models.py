@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import hash_bucket
-from ..ml.features import (KEY, LABEL, NUMERIC_FEATURES, Prepared, class_weights, fit_one_hot, prepare,
+from ..ml.features import (KEY, LABEL, Prepared, class_weights, fit_one_hot, prepare,
                            score_frame, training_set, with_class_weights, with_split)
 from ..ml.metrics import accuracy, class_report, confusion, summary_metrics
 from ..ml.models import MODEL_NAMES, TreeSettings, estimator, fit, importances, predictions, tree_nodes

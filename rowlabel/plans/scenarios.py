@@ -10,13 +10,13 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ..operators.rules import (WINNER_COLUMN, apply_rules, check_conditions, check_rules, match_column)
 from ..session import fresh_path
-from ..sources.config_table import conditions_from_table, config_from_table, save_config, scenarios_frame
-from ..specs import LABEL_COLUMN
+from ..sources.config_table import config_from_table, save_config, scenarios_frame
+from ..specs import LABEL_COLUMN, NamedCondition
 from ..tables import load
 from .datasets import build_dataset_by_date, dataset_sources, load_dataset
 from .engine import (Engine, ScenarioRun, load_engine, read_output, run_all_scenarios, run_scenario,
                      runs_frame)
-from .labelling import CUSTOMER_SCENARIOS, customer_orders, label_each_scenario, table_labelling
+from .labelling import CUSTOMER_SCENARIOS, customer_orders, label_each_scenario
 
 
 def scenario_job(spark: SparkSession, data_dir: str, scenario: str, output_root: str | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ def rule_definition_check(spark: SparkSession, data_dir: str) -> DataFrame:
     datasets = _scenario_datasets(spark, data_dir, engine)
     rows = []
     by_scenario: dict[str, list] = {}
-    for r in engine.rule_defs.collect():
+    for r in engine.rule_rows():
         by_scenario.setdefault(r["scenario"], []).append(r)
     for scenario, defs in by_scenario.items():
         sc = engine.scenario(scenario) if scenario in datasets else None
@@ -132,10 +132,10 @@ def condition_definition_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored named condition checked against its scenario's dataset."""
     engine = load_engine(spark, data_dir)
     datasets = _scenario_datasets(spark, data_dir, engine)
-    scenarios = [r["scenario"] for r in engine.condition_defs.select("scenario").distinct().collect()]
+    scenarios = sorted({r["scenario"] for r in engine.condition_rows()})
     rows = []
     for scenario in scenarios:
-        conds = conditions_from_table(engine.condition_defs, scenario)
+        conds = [NamedCondition.from_dict(c) for c in engine.condition_rows() if c["scenario"] == scenario]
         ds = datasets.get(scenario)
         if ds is None:
             rows += [(scenario, c.condition_id, False) for c in conds]

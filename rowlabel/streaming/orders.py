@@ -79,23 +79,30 @@ _DELTA_SCHEMA = "customer_id long, cents long, orders int, order_day int"
 _STATE_SCHEMA = "version long, customer_id long, cents long, order_day int"
 
 
-def _version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order id: emit a retraction of the stored version and the new one
-    when a newer version arrives; older or repeated versions change nothing."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["version"].idxmax()]
-    if state.exists:
-        old_version, old_customer, old_cents, old_day = state.get
-        if old_version >= newest["version"]:
-            return
-        retract = {"customer_id": [old_customer], "cents": [None if pd.isna(old_cents) else -int(old_cents)],
-                   "orders": [-1], "order_day": [None]}
-        yield pd.DataFrame(retract)
-    cents = None if pd.isna(newest["cents"]) else int(newest["cents"])
-    day = int(newest["order_day"])
-    state.update((int(newest["version"]), int(newest["customer_id"]), cents, day))
-    yield pd.DataFrame({"customer_id": [int(newest["customer_id"])], "cents": [cents], "orders": [1],
-                        "order_day": [day]})
+def version_changes():
+    """The per-order state function of the rollup, defined inside this call so
+    Spark ships it to Python workers by value (they need not import this
+    package)."""
+
+    def changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Per order id: emit a retraction of the stored version and the new one
+        when a newer version arrives; older or repeated versions change nothing."""
+        rows = pd.concat(list(batches), ignore_index=True)
+        newest = rows.loc[rows["version"].idxmax()]
+        if state.exists:
+            old_version, old_customer, old_cents, old_day = state.get
+            if old_version >= newest["version"]:
+                return
+            retract = {"customer_id": [old_customer], "cents": [None if pd.isna(old_cents) else -int(old_cents)],
+                       "orders": [-1], "order_day": [None]}
+            yield pd.DataFrame(retract)
+        cents = None if pd.isna(newest["cents"]) else int(newest["cents"])
+        day = int(newest["order_day"])
+        state.update((int(newest["version"]), int(newest["customer_id"]), cents, day))
+        yield pd.DataFrame({"customer_id": [int(newest["customer_id"])], "cents": [cents], "orders": [1],
+                            "order_day": [day]})
+
+    return changes
 
 
 def rollup_changes(stream: DataFrame, customers: DataFrame, as_of: str) -> DataFrame:
@@ -110,7 +117,7 @@ def rollup_changes(stream: DataFrame, customers: DataFrame, as_of: str) -> DataF
                     (F.col("amount") * 100).cast("long").alias("cents"),
                     F.datediff(F.to_date("order_ts"), F.lit("1970-01-01").cast("date")).alias("order_day")))
     changes = rows.groupBy("order_id").applyInPandasWithState(
-        _version_changes, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        version_changes(), _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return changes.groupBy("customer_id").agg(
         F.sum("cents").alias("cents"), F.sum("orders").alias("order_count"), F.max("order_day").alias("order_day"))
 

@@ -1,9 +1,10 @@
 """Joins, projections and filters on small frames built here."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowlabel.operators.filters import filter_equality, predicate_regex, predicate_sql
-from rowlabel.operators.joins import band_lookup, join_chain, join_on_sql, normalise_how
+from rowlabel.operators.joins import band_lookup, join_chain, join_on_sql, left_join_split, normalise_how
 from rowlabel.operators.select import select_alias, select_output_columns, select_positional
 from rowlabel.specs import EtlJobSpec
 
@@ -103,3 +104,20 @@ def test_etl_spec_shapes():
     assert spec.join_conditions == ((("a.id", "==", "b.id"),),)
     assert spec.join_types == ("left",)
     assert spec.filters == ({"d": "x"}, {})
+
+
+def test_left_join_split_equals_plain_left_join(spark):
+    # a hot key (7) holding most right rows, a left key with no match, a NULL key and duplicates
+    left = spark.createDataFrame([(7, "active"), (8, "active"), (9, "closed"), (None, "active"), (7, "active")],
+                                 "id long, status string")
+    right = spark.createDataFrame([(7, i) for i in range(50)] + [(9, 100), (None, 101)], "cid long, oid long")
+    conds = ["c.id = o.cid", "c.status = 'active'"]
+    cols = [("c.id", "id"), ("c.status", "status"), ("o.oid", "oid")]
+    split = left_join_split(left, right, "c", "o", conds, ["cid"], cols)
+    plain = join_on_sql(left.alias("c"), right.alias("o"), conds, "left").select(*[F.col(s).alias(d) for s, d in cols])
+
+    def key(row):
+        return tuple((v is None, v if v is not None else 0 if i != 1 else "") for i, v in enumerate(row))
+
+    assert sorted(map(tuple, split.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
+    assert split.count() == 2 * 50 + 3

@@ -131,3 +131,16 @@ def test_orphans_and_conflicts(spark):
     snaps = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (2, None), (3, 0), (3, 2), (3, 2)], "id long, s int")
     got = sorted((r["id"], tuple(r["statuses"])) for r in value_conflicts(snaps, ["id"], "s").collect())
     assert got == [(2, (None, 1)), (3, (0, 2))]
+
+
+def test_rollup_for_several_dates_equals_separate_rollups(spark, sf001):
+    from rowlabel.operators.rollup import attach_rollup, order_rollup, order_rollup_by_date
+    customers = load(spark, sf001, "customer_master").select("customer_id")
+    orders = load(spark, sf001, "purchase_orders")
+    dates = ["2023-06-30", "2024-11-11"]
+    both = attach_rollup(customers, order_rollup_by_date(orders, dates), dates)
+    for k, d in enumerate(dates):
+        one = attach_rollup(customers, order_rollup(orders, d), d)
+        cols = ["total_order_value", "order_count", "last_order_date", "days_since_last_order"]
+        got = both.select("customer_id", *[F.col(f"{c}__{k}").alias(c) for c in cols])
+        assert got.exceptAll(one).isEmpty() and one.exceptAll(got).isEmpty()
