@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -130,6 +130,31 @@ def approx_distinct_customers_per_day(spark: SparkSession, data_dir: str, rsd: f
         F.approx_count_distinct("customer_id", rsd).alias("customers_approx"))
 
 
+def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer with orders on at least two days: the number of order days,
+    the longest gap in days between consecutive order days, and the day that
+    gap started (the earliest such day on ties). Orders count at their latest
+    version; orders without a customer are ignored.
+
+    Rows are first reduced to distinct (customer, day) pairs, combined
+    map-side, so even a customer holding a third of all orders reaches the
+    per-customer window with at most one row per calendar day.
+    """
+    current = latest_versions(load(spark, data_dir, "purchase_orders").select(
+        "order_id", "customer_id", "order_ts", "ingested_at"))
+    days = (current.where(F.col("customer_id").isNotNull())
+            .select("customer_id", F.to_date("order_ts").alias("day")).distinct())
+    w = Window.partitionBy("customer_id").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(w))).withColumn(
+        "gap_start", F.lag("day").over(w))
+    return gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.max("gap").alias("longest_gap_days"),
+        F.min_by("gap_start", F.when(F.col("gap").isNotNull(), F.struct(-F.col("gap"), F.col("gap_start"))))
+        .alias("longest_gap_start"),
+    ).where(F.col("order_days") >= 2)
+
+
 def _changed(col: str) -> F.Column:
     """True when the values of ``col`` in a group differ (NULL counts as a value)."""
     c = F.col(col)
@@ -191,6 +216,16 @@ SELECT b.band_id, b.band_name, CAST(count(h.amount) AS BIGINT) AS orders,
 FROM amount_bands b LEFT JOIN hit h ON b.band_id = h.band_id
 GROUP BY b.band_id, b.band_name
 """
+CUSTOMER_ORDER_GAPS_SQL = f"""
+WITH cur AS (SELECT * FROM purchase_orders {_LATEST}),
+d AS (SELECT DISTINCT customer_id, CAST(order_ts AS DATE) AS day FROM cur WHERE customer_id IS NOT NULL),
+g AS (SELECT customer_id, day, lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap_start FROM d)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS order_days,
+       CAST(max(date_diff('day', gap_start, day)) AS INTEGER) AS longest_gap_days,
+       arg_min(gap_start, (-date_diff('day', gap_start, day), gap_start)) FILTER (WHERE gap_start IS NOT NULL)
+         AS longest_gap_start
+FROM g GROUP BY customer_id HAVING count(*) >= 2
+"""
 ORDER_VERSION_HISTORY_SQL = """
 SELECT order_id, CAST(count(DISTINCT ingested_at) AS BIGINT) AS versions, min(ingested_at) AS first_arrival,
        max(ingested_at) AS last_arrival,

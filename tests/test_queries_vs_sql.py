@@ -65,6 +65,7 @@ CASES = {
     "order_band_distribution": (orders.order_band_distribution, orders.ORDER_BAND_DISTRIBUTION_SQL),
     "customer_master_validation": (orders.customer_master_validation, orders.CUSTOMER_MASTER_VALIDATION_SQL),
     "order_version_history": (orders.order_version_history, orders.ORDER_VERSION_HISTORY_SQL),
+    "customer_order_gaps": (orders.customer_order_gaps, orders.CUSTOMER_ORDER_GAPS_SQL),
     "rule_unclassified_share": (scenarios.rule_unclassified_share, scenarios.RULE_UNCLASSIFIED_SHARE_SQL),
     "scan_parquet": (io.scan_parquet_job, io.CUSTOMER_MASTER_SQL),
     "scan_named_sources": (io.scan_named_sources, io.SCAN_NAMED_SOURCES_SQL),
