@@ -22,7 +22,7 @@ from __future__ import annotations
 from typing import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -138,10 +138,15 @@ def start_rollup(stream: DataFrame, customers: DataFrame, changes_path: str, che
 
 
 def current_totals(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The latest totals per customer from the change log, for customers with orders."""
+    """The latest totals per customer from the change log, for customers with orders.
+
+    A hash aggregation keeps, per customer, the values of its latest batch
+    (``max_by`` on fixed-width columns, combined map-side), so a customer
+    updated in every batch costs one partial row per task, not a sort.
+    """
     log = spark.read.parquet(changes_path)
-    w = Window.partitionBy("customer_id").orderBy(F.col("batch_id").desc())
-    latest = log.withColumn("__r", F.row_number().over(w)).where("__r = 1")
+    latest = log.groupBy("customer_id").agg(
+        *[F.max_by(c, "batch_id").alias(c) for c in ("cents", "order_count", "order_day")])
     return latest.where(F.col("order_count") > 0).select(
         "customer_id",
         (F.coalesce(F.col("cents"), F.lit(0)).cast("decimal(28,0)") / 100).cast("decimal(28,2)").alias(
