@@ -123,11 +123,20 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str,
         "channel", "p", F.col("v").cast("decimal(18,2)").alias("amount_quantile"))
 
 
-def approx_distinct_customers_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct ordering customers per arrival day (HyperLogLog++,
-    combined map-side); days whose customers are all NULL give 0."""
-    return load(spark, data_dir, "purchase_orders").groupBy("ds_partition_dt").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers_approx"))
+def approx_distinct_customers_per_day(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct ordering customers per arrival day; days whose
+    customers are all NULL give 0.
+
+    Each task builds a mergeable HLL sketch per day (``hll_sketch_agg``,
+    2^``lg_config_k`` buckets) and only sketches are shuffled, so a day with
+    most of the orders is no hot partition. Small sets stay in the sketch's
+    exact list mode; large ones have a relative standard error of about
+    1.04 / sqrt(2^lg_config_k) (0.8% at the default).
+    """
+    sketches = load(spark, data_dir, "purchase_orders").groupBy("ds_partition_dt").agg(
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("__sketch"))
+    return sketches.select("ds_partition_dt",
+                           F.hll_sketch_estimate("__sketch").cast("bigint").alias("customers_approx"))
 
 
 def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
