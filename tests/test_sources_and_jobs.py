@@ -144,3 +144,25 @@ def test_rollup_for_several_dates_equals_separate_rollups(spark, sf001):
         cols = ["total_order_value", "order_count", "last_order_date", "days_since_last_order"]
         got = both.select("customer_id", *[F.col(f"{c}__{k}").alias(c) for c in cols])
         assert got.exceptAll(one).isEmpty() and one.exceptAll(got).isEmpty()
+
+
+def test_backfill_rerun_replaces_only_its_partitions(spark, sf001):
+    from rowlabel.plans.etl import snapshot_etl_backfill
+    path = fresh_path(spark, "backfill-test")
+    full = snapshot_etl_backfill(spark, sf001, "2024-11-01", "2024-11-14", output_path=path).count()
+    again = snapshot_etl_backfill(spark, sf001, "2024-11-11", "2024-11-11", output_path=path)
+    assert again.count() == full
+    days = {r[0].isoformat() for r in again.select("run_date").distinct().collect()}
+    assert "2024-11-01" in days and "2024-11-14" in days
+
+
+def test_ingest_quarantines_rows_with_reasons(spark, odd):
+    from rowlabel.plans.orders import ingest_orders
+    root = fresh_path(spark, "ingest-test")
+    good = ingest_orders(spark, table_path(odd, "purchase_orders"), f"{root}/curated", f"{root}/quarantine")
+    bad = spark.read.parquet(f"{root}/quarantine")
+    total = load(spark, odd, "purchase_orders").count()
+    assert good.count() + bad.count() == total
+    reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
+    assert reasons <= {"missing_customer_id", "missing_amount"} and reasons
+    assert bad.where("customer_id IS NOT NULL AND amount IS NOT NULL").count() == 0
