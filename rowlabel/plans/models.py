@@ -3,6 +3,8 @@ compare and inspect tree classifiers for the high-CASA label."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -117,12 +119,24 @@ def ml_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_report(_rule_pairs(spark, data_dir), [0, 1])
 
 
+def fit_all(train: DataFrame, settings: TreeSettings = TreeSettings(), parallelism: int = 3) -> dict:
+    """Fit every model on the same training rows, as concurrent Spark jobs.
+
+    The fits are independent, so they run side by side (like MLlib's own
+    cross-validation ``parallelism``); returns ``{name: (model, seconds)}``.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(fit, name, train, settings) for name in MODEL_NAMES}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def compare_models(spark: SparkSession, p: Prepared, settings: TreeSettings = TreeSettings()):
     """Fit every model on one split; returns ``(models, metric rows)``."""
     train, test = _train(p), _test(p)
+    fitted = fit_all(train, settings)
     models, rows = {}, []
     for name in MODEL_NAMES:
-        model, secs = fit(name, train, settings)
+        model, secs = fitted[name]
         models[name] = model
         pairs = predictions(model, test).select("label", "prediction")
         m = summary_metrics(spark, pairs, [0.0, 1.0])
@@ -145,8 +159,7 @@ def casa_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances of each compared model, ranked within the model."""
     p = prepared(spark, data_dir)
-    train = _train(p)
-    models = {n: fit(n, train)[0] for n in MODEL_NAMES}
+    models = {n: m for n, (m, _) in fit_all(_train(p)).items()}
     return importances(spark, models, p.features)
 
 
