@@ -14,7 +14,7 @@ from ..operators.joins import join_chain
 from ..operators.select import select_alias, select_positional
 from ..session import fresh_path
 from ..sources.config_table import config_from_table
-from ..sources.readers import scan_parquet
+from ..sources.readers import scan_file, scan_parquet
 from ..sources.writers import write_frame
 from ..specs import EtlJobSpec
 from ..tables import load, table_path
@@ -137,11 +137,46 @@ def run_file_job(spark: SparkSession, input_path: str, output_path: str,
     return spark.read.format(fmt).load(output_path)
 
 
+class FileJob:
+    """A read-transform-write job between two locations.
+
+    Subclasses override :meth:`transform`; :meth:`run` reads the input
+    (Parquet, or CSV by suffix), applies it, writes the output in ``fmt`` and
+    returns the written data read back.
+    """
+
+    def __init__(self, spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.input_path = input_path
+        self.output_path = output_path
+        self.fmt = fmt
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df
+
+    def run(self) -> DataFrame:
+        out = scan_file(self.spark, self.input_path).transform(self.transform)
+        write_frame(out, self.output_path, self.fmt, "overwrite")
+        return self.spark.read.format(self.fmt).load(self.output_path)
+
+
+class CustomerAgeGroupJob(FileJob):
+    """Customers with age replaced by an age group (see :func:`age_group_transform`)."""
+
+    def __init__(self, spark: SparkSession, input_path: str, output_path: str,
+                 cuts: Sequence[int] = AGE_CUTS, names: Sequence[str] = AGE_GROUPS):
+        super().__init__(spark, input_path, output_path)
+        self.cuts, self.names = cuts, names
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return age_group_transform(df, self.cuts, self.names)
+
+
 def customer_age_group_etl(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Customers with age replaced by an age group, read from the input path and
     written to the output path."""
     path = output_path or fresh_path(spark, "customer_age_group")
-    return run_file_job(spark, table_path(data_dir, "customer_master"), path, age_group_transform)
+    return CustomerAgeGroupJob(spark, table_path(data_dir, "customer_master"), path).run()
 
 
 def declarative_join_select(spark: SparkSession, data_dir: str,
