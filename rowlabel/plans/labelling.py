@@ -148,6 +148,26 @@ def table_labelling(spark: SparkSession, data_dir: str, scenario: str, dataset:
 CUSTOMER_SCENARIOS = ("high_value_customers", "inactive_customers", "churn_watch")
 
 
+def label_columns(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule], Sequence[NamedCondition]]],
+                  prefix: str = "__label_") -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Add one label column per scenario (``<prefix><i>``) in a single pass.
+
+    Returns the frame and ``(scenario, column)`` pairs; a scenario whose rules
+    all fail to plan is left out.
+    """
+    cols: list[tuple[str, str]] = []
+    frame = df
+    for name, (rules, conds) in scenarios.items():
+        try:
+            out = apply_rules(frame, rules, conds, tie_break="rule_id")
+        except Exception:
+            continue
+        column = f"{prefix}{len(cols)}"
+        frame = out.frame.withColumnRenamed("classification", column)
+        cols.append((name, column))
+    return frame, cols
+
+
 def label_each_scenario(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule], Sequence[NamedCondition]]],
                         key: str = "customer_id") -> DataFrame:
     """Label one input once per scenario and stack the results.
@@ -157,18 +177,10 @@ def label_each_scenario(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule]
     input row: N scenarios give N times the rows, no deduplication. A scenario
     whose rules all fail to plan is left out.
     """
-    cols = []
-    frame = df
-    for name, (rules, conds) in scenarios.items():
-        try:
-            out = apply_rules(frame, rules, conds, tie_break="rule_id")
-        except Exception:
-            continue
-        frame = out.frame.withColumnRenamed("classification", f"__label_{len(cols)}")
-        cols.append(name)
+    frame, cols = label_columns(df, scenarios)
     if not cols:
         raise ValueError("no scenario could be labelled")
-    pairs = ", ".join(f"'{n}', `__label_{i}`" for i, n in enumerate(cols))
+    pairs = ", ".join(f"'{n}', `{c}`" for n, c in cols)
     return frame.select(key, F.expr(f"stack({len(cols)}, {pairs}) AS (scenario, classification)"))
 
 

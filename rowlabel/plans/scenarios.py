@@ -16,7 +16,7 @@ from ..tables import load
 from .datasets import build_dataset_by_date, dataset_sources, load_dataset
 from .engine import (Engine, ScenarioRun, load_engine, read_output, run_all_scenarios, run_scenario,
                      runs_frame)
-from .labelling import CUSTOMER_SCENARIOS, customer_orders, label_each_scenario
+from .labelling import CUSTOMER_SCENARIOS, customer_orders, label_columns, label_each_scenario
 
 
 def scenario_job(spark: SparkSession, data_dir: str, scenario: str, output_root: str | None = None) -> DataFrame:
@@ -252,6 +252,36 @@ def label_change_between_runs(spark: SparkSession, data_dir: str, before: str =
         "customer_id", "label_before", "label_after")
 
 
+def scenario_label_drift(spark: SparkSession, data_dir: str, before: str = "2024-11-04",
+                         after: str = "2024-11-11", names: Sequence[str] = CUSTOMER_SCENARIOS) -> DataFrame:
+    """Per customer scenario and label: rows with that label as of two run
+    dates and the change, to watch rule outcomes move over time.
+
+    The shared dataset is built once with measures for both dates; every
+    scenario labels the rows once per date as extra columns of the same pass,
+    and one aggregation counts them.
+    """
+    engine = load_engine(spark, data_dir)
+    datasets = {engine.scenario(n).dataset for n in names}
+    if len(datasets) != 1:
+        raise ValueError(f"scenarios {list(names)} do not share one dataset: {sorted(datasets)}")
+    spec = engine.dataset_spec(datasets.pop())
+    frame, views = build_dataset_by_date(spec, dataset_sources(spark, data_dir, spec), [before, after])
+    scen = {n: (engine.scenario(n).rules, engine.scenario(n).conditions) for n in names}
+    labels = []
+    for tag, view in (("before", views[0]), ("after", views[1])):
+        current = frame.withColumns({m: F.col(c) for m, c in view.items()})
+        frame, cols = label_columns(current, scen, prefix=f"__{tag}_")
+        frame = frame.drop(*view.keys())
+        labels += [(n, tag, c) for n, c in cols]
+    stack = ", ".join(f"'{n}', '{tag}', `{c}`" for n, tag, c in labels)
+    rows = frame.select(F.expr(f"stack({len(labels)}, {stack}) AS (scenario, run, classification)"))
+    counts = rows.groupBy("scenario", "classification").agg(
+        F.count_if(F.col("run") == "before").alias("rows_before"),
+        F.count_if(F.col("run") == "after").alias("rows_after"))
+    return counts.withColumn("change", F.col("rows_after") - F.col("rows_before"))
+
+
 def run_report(runs: Sequence[ScenarioRun]) -> list[tuple[str, bool, int | None]]:
     """Plain tuples of a run, for logs."""
     return [(r.scenario, r.succeeded, r.rows_written) for r in runs]
@@ -410,6 +440,25 @@ RULE_OVERLAP_REPORT_SQL = ("SELECT * FROM (" + _hit_counts_sql()
                                                      ["CHW-01", "CHW-02", "CHW-03", "CHW-04", "CHW-05"])
                            + ") WHERE both_true > 0")
 
+def _labels_sql_at(as_of: str) -> str:
+    from .labelling import _INACTIVE_CASE, _churn_case, _high_value_case
+    return f"""
+WITH d AS ({_customer_orders_sql(as_of)})
+SELECT customer_id, 'high_value_customers' AS scenario, classification FROM ({_high_value_case('d')})
+UNION ALL SELECT customer_id, 'inactive_customers', {_INACTIVE_CASE} FROM d
+UNION ALL SELECT customer_id, 'churn_watch', {_churn_case()} FROM d
+"""
+
+
+SCENARIO_LABEL_DRIFT_SQL = f"""
+WITH b AS (SELECT scenario, classification, count(*) AS n FROM ({_labels_sql_at('2024-11-04')}) GROUP BY 1, 2),
+a AS (SELECT scenario, classification, count(*) AS n FROM ({_labels_sql_at('2024-11-11')}) GROUP BY 1, 2)
+SELECT COALESCE(a.scenario, b.scenario) AS scenario, COALESCE(a.classification, b.classification) AS classification,
+       CAST(COALESCE(b.n, 0) AS BIGINT) AS rows_before, CAST(COALESCE(a.n, 0) AS BIGINT) AS rows_after,
+       CAST(COALESCE(a.n, 0) - COALESCE(b.n, 0) AS BIGINT) AS change
+FROM a FULL JOIN b ON a.scenario = b.scenario AND a.classification = b.classification
+"""
+
 LABEL_CHANGE_BETWEEN_RUNS_SQL = f"""
 WITH a AS (SELECT customer_id, classification FROM ({_high_value_sql('2024-11-04')})),
 b AS (SELECT customer_id, classification FROM ({_high_value_sql('2024-11-11')}))

@@ -33,6 +33,7 @@ CASES = {
     "rule_hit_counts": (scenarios.rule_hit_counts, scenarios.RULE_HIT_COUNTS_SQL),
     "rule_overlap_report": (scenarios.rule_overlap_report, scenarios.RULE_OVERLAP_REPORT_SQL),
     "label_change_between_runs": (scenarios.label_change_between_runs, scenarios.LABEL_CHANGE_BETWEEN_RUNS_SQL),
+    "scenario_label_drift": (scenarios.scenario_label_drift, scenarios.SCENARIO_LABEL_DRIFT_SQL),
     "select_alias": (assembly.select_alias, assembly.SELECT_ALIAS_SQL),
     "select_positional": (assembly.select_positional, assembly.SELECT_POSITIONAL_SQL),
     "filter_equality": (assembly.filter_equality, assembly.FILTER_EQUALITY_SQL),
