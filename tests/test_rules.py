@@ -153,3 +153,30 @@ def test_flat_case_equals_one_rule_at_a_time(spark, rules, resolution):
     spec = [Rule(f"r{i}", c, lab, p) for i, (c, p, lab) in enumerate(rules)]
     got = labels(apply_rules(df, spec, resolution=resolution).frame)
     assert got == brute_force(rows, spec, resolution)
+
+
+def test_group_stats_equal_the_window_version(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import Window
+    from rowlabel.operators.rollup import with_group_stats
+    # a hot group, a NULL group and a singleton
+    rows = [(i, "A", float(i)) for i in range(40)] + [(100, None, 5.0), (101, None, 7.0), (102, "B", 1.0)]
+    df = spark.createDataFrame(rows, "id long, seg string, v double")
+    got = with_group_stats(df, ["seg"], {"avg_v": F.avg("v")}).select("id", "avg_v")
+    want = df.select("id", F.avg("v").over(Window.partitionBy("seg")).alias("avg_v"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    unbroadcast = with_group_stats(df, ["seg"], {"avg_v": F.avg("v")}, max_broadcast_groups=1)
+    assert sorted(map(tuple, unbroadcast.select("id", "avg_v").collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("resolution", ["last_match", "first_match"])
+def test_many_rules_across_case_chunks_equal_brute_force(spark, resolution):
+    import random
+    rnd = random.Random(7)
+    rows = [(i, x, s) for i, (x, s) in enumerate([(None, "a"), (1, None), (2, "a"), (3, "b"), (4, None),
+                                                  (7, "a"), (6, "b"), (0, "a")])]
+    df = spark.createDataFrame(rows, SCHEMA)
+    spec = [Rule(f"r{i:02d}", rnd.choice(CONDS), rnd.choice([None, "A", "B", "C", "D"]), rnd.choice([None, 0, 1, 2]))
+            for i in range(45)]
+    got = labels(apply_rules(df, spec, resolution=resolution).frame)
+    assert got == brute_force(rows, spec, resolution)
