@@ -83,9 +83,9 @@ def merge_batch(spark: SparkSession, incoming: DataFrame, target: str, key: str
         merged = latest_versions(existing.unionByName(inc), key, version)
         # the result replaces partitions it was read from, so it is staged first
         merged = materialize(merged, spark, "merge-staged")
+        write_frame(merged, target, "parquet", "overwrite", partition_by=[PART])
     else:
-        merged = inc
-    write_frame(merged, target, "parquet", "overwrite", partition_by=[PART])
+        write_frame(inc, target, "parquet", "overwrite", partition_by=[PART], replace_present_only=False)
 
 
 def merge_days(spark: SparkSession, feed: DataFrame, target: str, last_day: str,

@@ -27,12 +27,14 @@ def _format(fmt: str | None) -> str:
 
 
 def write_frame(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                partition_by: Sequence[str] | None = None) -> None:
+                partition_by: Sequence[str] | None = None, replace_present_only: bool = True) -> None:
     """Write ``df`` to ``path`` in a file format with a save mode.
 
     CSV gets a header line so it reads back with the same columns. With
     ``partition_by`` and mode overwrite, only the partitions present in ``df``
-    are replaced (dynamic partition overwrite); rows are rebalanced on the
+    are replaced (dynamic partition overwrite; ``replace_present_only=False``
+    replaces the whole target, which skips the per-partition staging when a
+    table is first created); rows are rebalanced on the
     partition columns first, so each partition gets few, well-sized files
     (adaptive execution splits a partition too big for one task).
     """
@@ -43,7 +45,8 @@ def write_frame(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     if fmt == "csv":
         w = w.option("header", True).option("escape", '"')
     if partition_by:
-        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        w = w.partitionBy(*partition_by).option("partitionOverwriteMode",
+                                                "dynamic" if replace_present_only else "static")
     w.save(path)
 
 
