@@ -163,9 +163,17 @@ def finished_scenarios(spark: SparkSession, output_root: str, run_id: str) -> di
 
 
 def _log_finished(spark: SparkSession, output_root: str, run_id: str, run: ScenarioRun) -> None:
-    spark.createDataFrame([(run_id, run.scenario, run.rows_written)],
-                          "run_id string, scenario string, rows_written bigint").coalesce(1) \
-        .write.mode("append").parquet(_run_log_path(output_root))
+    # one row per finished scenario: what it wrote and which rules it skipped
+    skipped = [rule_id for rule_id, _ in run.skipped_rules]
+    spark.createDataFrame([(run_id, run.scenario, run.rows_written, skipped)],
+                          "run_id string, scenario string, rows_written bigint, skipped_rules array<string>") \
+        .coalesce(1).write.mode("append").parquet(_run_log_path(output_root))
+
+
+def run_log(spark: SparkSession, output_root: str) -> DataFrame:
+    """The run log of an output folder: run id, scenario, rows written and the
+    ids of the rules the scenario skipped."""
+    return spark.read.parquet(_run_log_path(output_root))
 
 
 def run_all_scenarios(spark: SparkSession, engine: Engine, data_dir: str, output_root: str,

@@ -81,6 +81,10 @@ def test_all_scenarios_isolates_failures_and_resumes(spark, sf001):
     n_customers = load(spark, sf001, "customer_master").count()
     assert status["churn_watch"].rows_written == n_customers
     assert spark.read.json(f"{root}/churn_watch").count() == n_customers
+    assert status["inactive_customers"].skipped_rules and sorted(
+        r for r, _ in status["inactive_customers"].skipped_rules) == ["INA-03", "INA-04", "INA-05"]
+    logged = {r["scenario"]: r["skipped_rules"] for r in eng.run_log(spark, root).collect()}
+    assert sorted(logged["inactive_customers"]) == ["INA-03", "INA-04", "INA-05"]
 
 
 def test_upsert_merge_is_idempotent_and_batch_size_free(spark):
