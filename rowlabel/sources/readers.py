@@ -17,13 +17,15 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = True,
+             multi_line: bool = False) -> DataFrame:
     """Read CSV with a header line; types are inferred unless a schema is given.
 
     Inference costs an extra pass over the files; production jobs should pass
-    the schema.
+    the schema. ``multi_line=True`` allows quoted values with line breaks but
+    makes every file one task, so it is off by default.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema)
     else:
