@@ -83,3 +83,21 @@ def test_held_out_predictions_beat_the_majority_class(spark, sf001, fn):
     majority = max(ones, len(rows) - ones) / len(rows)
     accuracy = sum(r["label"] == r["prediction"] for r in rows) / len(rows)
     assert accuracy > majority
+
+
+def test_predicted_class_follows_the_probability(spark, sf001):
+    rows = models.ml_predict(spark, sf001).collect()
+    assert rows and all((r["prediction"] == 1.0) == (r["probability_1"] > 0.5) for r in rows)
+
+
+def test_model_comparison_beats_the_majority_class(spark, sf001):
+    split = {r["customer_id"]: r["is_test"] for r in models.ml_split(spark, sf001).collect()}
+    assembled = {r["customer_id"]: r["label"] for r in models.ml_assemble(spark, sf001).collect()}
+    test_labels = [assembled[k] for k, is_test in split.items() if is_test]
+    ones = sum(test_labels)
+    majority = max(ones, len(test_labels) - ones) / len(test_labels)
+    rows = models.casa_model_comparison(spark, sf001).collect()
+    assert {r["model"] for r in rows} == {"decision_tree", "random_forest", "boosted_trees"}
+    for r in rows:
+        assert r["accuracy"] > majority and r["train_seconds"] > 0
+        assert 0 <= r["f1_macro"] <= 1 and 0 <= r["f1_weighted"] <= 1
