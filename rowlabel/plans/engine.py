@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from ..operators.rules import Labelled, apply_rules
+from ..operators.rules import Labelled, apply_rules, rule_outputs
 from ..operators.select import select_output_columns
 from ..session import fresh_path, materialize
 from ..sources.config_table import config_from_table
@@ -139,6 +139,31 @@ def run_scenario(spark: SparkSession, engine: Engine, name: str, data_dir: str,
     return ScenarioRun(name, True, rows, path, labelled.skipped)
 
 
+def write_rule_outputs(spark: SparkSession, engine: Engine, name: str, data_dir: str, output_root: str,
+                       dataset: DataFrame | None = None) -> dict[str, str]:
+    """Write, per rule of a scenario that lists output columns, its matching
+    rows (as the rule saw the label) with ``rule_id`` and those columns.
+
+    The traced dataset is written once to the shared folder; every rule's
+    output is then a narrow filter over it. Returns ``{rule_id: path}``.
+    """
+    sc = engine.scenario(name)
+    spec = engine.dataset_spec(sc.dataset)
+    frame = dataset if dataset is not None else load_dataset(spark, data_dir, spec, engine.run_date)
+    traced = apply_rules(frame, sc.rules, sc.conditions, default=engine.default_label, tie_break="rule_id",
+                         trace=True, keep_conditions=True)
+    wanted = [r for r in traced.applied if r.output_columns]
+    if not wanted:
+        return {}
+    traced.frame = materialize(traced.frame, spark, f"traced-{name}")
+    paths = {}
+    for rule_id, out in rule_outputs(traced).items():
+        path = f"{output_root.rstrip('/')}/{name}/rule_outputs/{rule_id}"
+        write_frame(out, path, "parquet", "overwrite")
+        paths[rule_id] = path
+    return paths
+
+
 def read_output(spark: SparkSession, run: ScenarioRun, fmt: str, columns: Sequence[str] | None) -> DataFrame:
     """Read a scenario's written output back with its columns in config order."""
     reader = spark.read.format(fmt)

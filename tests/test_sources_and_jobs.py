@@ -170,3 +170,14 @@ def test_ingest_quarantines_rows_with_reasons(spark, odd):
     reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"missing_customer_id", "missing_amount"} and reasons
     assert bad.where("customer_id IS NOT NULL AND amount IS NOT NULL").count() == 0
+
+
+def test_rule_outputs_are_written_per_rule(spark, sf001):
+    engine = eng.load_engine(spark, sf001)
+    root = fresh_path(spark, "rule-outputs")
+    paths = eng.write_rule_outputs(spark, engine, "high_value_customers", sf001, root)
+    assert sorted(paths) == ["HVC-01", "HVC-03", "HVC-04"]
+    hv1 = spark.read.parquet(paths["HVC-01"])
+    assert hv1.columns == ["rule_id", "customer_id", "total_order_value"]
+    assert hv1.where("total_order_value <= 8000").count() == 0
+    assert spark.read.parquet(paths["HVC-04"]).columns == ["rule_id", "customer_id", "days_since_last_order"]
