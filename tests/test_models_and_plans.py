@@ -98,3 +98,22 @@ def test_rollup_prunes_columns_and_combines_map_side(spark, sf001):
     scan = [line for line in plan.splitlines() if "purchase_orders" in line][0]
     assert "note" not in scan and "order_status" not in scan
     assert "partial_sum" in plan or "partial_max_by" in plan
+
+
+def test_gap_window_runs_on_distinct_customer_days(spark, sf001):
+    from rowlabel.plans import orders
+    plan = plan_text(orders.customer_order_gaps(spark, sf001))
+    window_at = plan.index("Window [")
+    # below the per-customer window sits the (customer, day) de-duplication
+    assert "HashAggregate(keys=[customer_id" in plan[window_at:]
+
+
+def test_skewed_left_join_has_no_outer_join(spark, sf001):
+    plan = plan_text(assembly.join_left_enrich(spark, sf001))
+    assert "LeftOuter" not in plan and "Inner" in plan and "LeftAnti" in plan
+
+
+def test_rollup_for_two_dates_reads_orders_once(spark, sf001):
+    from rowlabel.plans import scenarios
+    plan = plan_text(scenarios.label_change_between_runs(spark, sf001))
+    assert plan.count("purchase_orders.parquet") == 1
