@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import bands
-from ..operators.rollup import entity_rollup as _entity_rollup
+from ..operators.rollup import entity_rollup as _entity_rollup, with_group_stats
 from ..operators.rules import (Labelled, add_named_conditions, apply_rules, classify_default as _default,
                                classify_rule as _rule, rule_outputs)
 from ..operators.select import select_output_columns
@@ -218,6 +218,17 @@ def expr_window_subquery(spark: SparkSession, data_dir: str, run_date: str = RUN
     return _labelled(apply_rules(entity_rollup(spark, data_dir), rules, strict=True).frame)
 
 
+def segment_average_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'Below Segment Average' where a customer's total is under half its
+    segment's average total (NULL segment a group of its own), with the
+    average attached by a grouped aggregation instead of a window, so a
+    segment holding most customers is no single task."""
+    df = with_group_stats(entity_rollup(spark, data_dir), ["segment"],
+                          {"segment_avg_total": F.avg("total_order_value")})
+    rules = (Rule("below_avg", "total_order_value < 0.5 * segment_avg_total", "Below Segment Average"),)
+    return _labelled(apply_rules(df, rules, strict=True).frame)
+
+
 def select_output_columns_job(spark: SparkSession, data_dir: str, scenario: str = "churn_watch") -> DataFrame:
     """A scenario's labels trimmed to its configured output columns, in order."""
     config = config_from_table(load(spark, data_dir, "engine_config"))
@@ -367,6 +378,14 @@ SELECT order_id, ingested_at,
 FROM purchase_orders
 """
 
+SEGMENT_AVERAGE_LABELS_SQL = f"""
+WITH r AS ({ENTITY_ROLLUP_SQL})
+SELECT customer_id,
+       CASE WHEN total_order_value < 0.5 * avg(total_order_value) OVER (PARTITION BY segment)
+            THEN 'Below Segment Average' ELSE 'Unclassified' END AS classification
+FROM r
+"""
+
 EXPR_WINDOW_SUBQUERY_SQL = f"""
 WITH r AS ({ENTITY_ROLLUP_SQL})
 SELECT customer_id,

@@ -23,6 +23,7 @@ CASES = {
     "union_scenarios": (labelling.union_scenarios, labelling.UNION_SCENARIOS_SQL),
     "expr_scalar_functions": (labelling.expr_scalar_functions, labelling.EXPR_SCALAR_FUNCTIONS_SQL),
     "expr_window_subquery": (labelling.expr_window_subquery, labelling.EXPR_WINDOW_SUBQUERY_SQL),
+    "segment_average_labels": (labelling.segment_average_labels, labelling.SEGMENT_AVERAGE_LABELS_SQL),
     "high_value_customers_job": (scenarios.high_value_customers_job, scenarios.HIGH_VALUE_CUSTOMERS_JOB_SQL),
     "inactive_customers_job": (scenarios.inactive_customers_job, scenarios.INACTIVE_CUSTOMERS_JOB_SQL),
     "order_risk_job": (scenarios.order_risk_job, scenarios.ORDER_RISK_JOB_SQL),
