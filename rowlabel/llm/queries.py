@@ -11,7 +11,10 @@ from rowlabel.llm.bpe import decode_ids, encode_texts
 from rowlabel.llm.decontamination import benchmark_overlaps
 from rowlabel.llm.language_id import identify_languages, language_samples
 from rowlabel.llm.near_dedup import near_copies
+from rowlabel.llm.shards import shuffle_into_shards
 from rowlabel.llm.substring_dedup import remove_repeats
+from rowlabel.llm.top_k import top_k
+from rowlabel.llm.url_filter import UrlRule, judge_urls
 from rowlabel.tables import load
 
 
@@ -49,3 +52,34 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding, on whole-number components.
+
+    Embeddings that are null or hold a null or non-finite component take no part.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    vectors = load(spark, data_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    return top_k(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shuffled shards of equal row counts."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    placed = shuffle_into_shards(load(spark, data_dir, "documents"), 40, "doc_id", size)
+    return placed.select("record.*", "shard", "slot").select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+SITE_RULES = (UrlRule("block", "net/"), UrlRule("allow", "example.net/en/"),
+              UrlRule("block", "example.com/de/"), UrlRule("allow", "org/fr/"))
+SPAM_WORDS = ("casino", "pills", "porn", "spam", "viagra")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be crawled: by site rules, else by spam words in its host."""
+    judged = judge_urls(load(spark, data_dir, "pages"), [*SITE_RULES, *(UrlRule("block", f"*{w}") for w in SPAM_WORDS)])
+    return judged.withColumn("rule", F.when(~F.startswith("rule", F.lit("*")), F.col("rule")))
