@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rowlabel.llm.bpe import decode_ids, encode_texts
 from rowlabel.llm.decontamination import benchmark_overlaps
 from rowlabel.llm.language_id import identify_languages, language_samples
+from rowlabel.llm.language_model import score_texts
+from rowlabel.llm.licenses import find_licenses, train_classifier
 from rowlabel.llm.near_dedup import near_copies
 from rowlabel.llm.shards import shuffle_into_shards
 from rowlabel.llm.substring_dedup import remove_repeats
@@ -83,3 +85,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be crawled: by site rules, else by spam words in its host."""
     judged = judge_urls(load(spark, data_dir, "pages"), [*SITE_RULES, *(UrlRule("block", f"*{w}") for w in SPAM_WORDS)])
     return judged.withColumn("rule", F.when(~F.startswith("rule", F.lit("*")), F.col("rule")))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document's text is, learned from four fifths of them."""
+    docs = load(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = load(spark, data_dir, "documents")
+    return find_licenses(docs, train_classifier(docs))
