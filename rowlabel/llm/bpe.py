@@ -60,6 +60,8 @@ class WordEncoder:
         self.parts = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")") if special else None
         rules = Tokenizer.from_str(definition)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        cut = held["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.plain = re.compile(cut.replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9")).findall
         marked = {t: t[:-len(suffix)] + _END if t.endswith(suffix) and t != suffix else t for t in model["vocab"]}
         self.ids = {marked[t]: i for t, i in model["vocab"].items()}
         size = max([*model["vocab"].values(), *special.values()]) + 1
@@ -76,7 +78,7 @@ class WordEncoder:
             a, b, whole = (model["vocab"][t] for t in (left, right, left + right))
             self.merged[a, b] = rank
             self.made[whole] = (rank, a, b)
-        self.runs, self.words, self.fits = Recent(300_000, self._run), Recent(150_000, self.word), Recent(100_000, self._stays_apart)
+        self.runs, self.words, self.fits = Recent(100_000, self._run), Recent(200_000, self.word), Recent(60_000, self._stays_apart)
 
     def _stays_apart(self, pair: tuple[int, int]) -> bool:
         """Whether merging leaves a followed by b as these two tokens.
@@ -139,7 +141,12 @@ class WordEncoder:
             if part in self.special:
                 out.append(self.special[part])
                 continue
-            out += [self._word_ids(word) for word, _ in self.split(self.normalize(part.decode()))]
+            text = part.decode()
+            if text.isascii() and text.isprintable():  # the same rules, in fewer steps
+                words = self.plain(text.lower())
+            else:
+                words = [word for word, _ in self.split(self.normalize(text))]
+            out += map(self._word_ids, words)
         return b"".join(out)
 
     def encode(self, text: bytes) -> np.ndarray:
@@ -173,18 +180,6 @@ class Decoder:
         return b"".join(out)[:-1]
 
 
-_loaded: dict[int, WordEncoder] = {}
-
-
-def _encoder(definition: str) -> WordEncoder:
-    """The worker's encoder, kept with its tables for the next tasks."""
-    key = hash(definition)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = WordEncoder(definition)
-    return _loaded[key]
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of every whole text: doc_id, ids (array of int).
 
@@ -196,7 +191,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        encoder = _encoder(shared.value)
+        encoder = WordEncoder(shared.value)
         for batch in slices(batches, "text", 4 << 20):
             ids = [encoder.encode(t or b"") for t in batch["text"].cast(pa.binary()).to_pylist()]
             cuts = np.cumsum([0, *map(len, ids)]).astype(np.int32)

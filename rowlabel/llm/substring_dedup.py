@@ -72,7 +72,7 @@ def _windows(repeated, width: int):
     one row for each document, marked ``known``, under keys of their own.
     """
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, "text", 8 << 20):
             w = words_of(batch["text"])
             anchors = run_minima(run_hashes(w.hash, PHRASE), WINDOW - PHRASE + 1)
             at = np.flatnonzero(w.starts_run(WINDOW))

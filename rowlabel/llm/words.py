@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 HASH_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
