@@ -53,17 +53,13 @@ class OneHot:
         return out.drop(self.column) if drop else out
 
 
-def fit_one_hot(train: DataFrame, column: str = CATEGORICAL, max_categories: int = 1_000) -> OneHot:
+def fit_one_hot(train: DataFrame, column: str = CATEGORICAL) -> OneHot:
     """Collect the sorted distinct values of a categorical column.
 
-    One flag per value only makes sense for a short list, so more than
-    ``max_categories`` distinct values is an error (checked without reading
-    more than that many values into the Spark driver).
+    The values become the feature list, one flag for each.
     """
     distinct = train.where(F.col(column).isNotNull()).select(column).distinct()
-    values = [r[0] for r in distinct.orderBy(column).limit(max_categories + 1).collect()]
-    if len(values) > max_categories:
-        raise ValueError(f"{column} has more than {max_categories} distinct values; not a one-hot column")
+    values = [r[0] for r in distinct.orderBy(column).collect()]
     return OneHot(column, tuple(values))
 
 
@@ -80,7 +76,7 @@ def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
 def with_class_weights(train: DataFrame, label: str = LABEL, weight_col: str = "weight") -> DataFrame:
     """Attach each row's class weight (the weight table has one row per class)."""
     w = class_weights(train, label).select(label, F.col("weight").alias(weight_col))
-    return train.join(F.broadcast(w), label, "left")
+    return train.join(w, label, "left")
 
 
 @dataclass(frozen=True)

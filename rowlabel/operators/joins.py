@@ -63,26 +63,14 @@ def _and(preds: Sequence[Column]) -> Column | None:
     return reduce(lambda a, b: a & b, preds) if preds else None
 
 
-#: the largest right side a join without conditions may pair every row with
-MAX_CROSS_ROWS = 100_000
-
-
-def join_step(left: DataFrame, right: DataFrame, on: Sequence[Column], how: str,
-              max_cross_rows: int = MAX_CROSS_ROWS) -> DataFrame:
-    """One join; an empty condition list is allowed only for a cross join.
-
-    A cross join multiplies row counts, so its right side is counted first
-    and must hold at most ``max_cross_rows`` rows (it is then broadcast);
-    anything larger is refused rather than left to explode.
-    """
+def join_step(left: DataFrame, right: DataFrame, on: Sequence[Column], how: str) -> DataFrame:
+    """One join; an empty condition list is allowed only for a cross join."""
     how = normalise_how(how)
     cond = _and(list(on))
     if cond is None:
         if how != "cross":
             raise ValueError(f"a {how} join needs at least one condition")
-        if not fits(right, max_cross_rows):
-            raise ValueError(f"cross join right side exceeds {max_cross_rows} rows")
-        return left.crossJoin(F.broadcast(right))
+        return left.crossJoin(right)
     return left.join(right, cond, how)
 
 
@@ -184,13 +172,13 @@ def band_lookup(df: DataFrame, bands: DataFrame, value: str, lower: str = "lower
     n_buckets = buckets or max_broadcast_rows
     stats = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
     if stats is None or stats["lo"] is None:
-        return df.where(F.lit(False)).join(bands, F.lit(False), "inner")
+        return df.where(F.lit(False)).join(bands.drop(lower, upper), F.lit(False), "inner")
     lo, hi = float(stats["lo"]), float(stats["hi"])
     width = (hi - lo) / n_buckets or 1.0
 
     def bucket(x: Column) -> Column:
-        raw = F.floor((x.cast("double") - F.lit(lo)) / F.lit(width)).cast("int")
-        return F.least(F.lit(n_buckets - 1), F.greatest(F.lit(0), raw))
+        raw = (x.cast("double") - F.lit(lo)) / F.lit(width)
+        return F.floor(F.least(F.lit(n_buckets - 1.0), F.greatest(F.lit(0.0), raw))).cast("int")
 
     first = F.when(F.col(lower).isNull(), F.lit(0)).otherwise(bucket(F.col(lower)))
     last = F.when(F.col(upper).isNull(), F.lit(n_buckets - 1)).otherwise(bucket(F.col(upper)))

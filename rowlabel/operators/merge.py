@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from ..sources.readers import read_if_there
 from ..sources.writers import write_frame
 from .versions import latest_versions
 
@@ -47,18 +48,8 @@ def _log_path(target: str) -> str:
 
 def merged_days(spark: SparkSession, target: str) -> set[str]:
     """Arrival days already merged into ``target``."""
-    try:
-        rows = spark.read.parquet(_log_path(target)).select("day").distinct().collect()
-    except Exception:  # no log yet: nothing merged
-        return set()
-    return {r["day"].isoformat() for r in rows}
-
-
-def _stored(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except Exception:  # no table yet
-        return None
+    log = read_if_there(spark.read.format("parquet"), _log_path(target))
+    return {r["day"].isoformat() for r in log.select("day").distinct().collect()} if log is not None else set()
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
@@ -70,7 +61,7 @@ def merge_batch(spark: SparkSession, incoming: DataFrame, target: str, key: str
                 version: str = "ingested_at", date_of: str = "order_ts") -> None:
     """Merge one batch of rows into ``target`` (steps 1 to 3 above)."""
     inc = latest_versions(incoming, key, version).withColumn(PART, F.to_date(date_of))
-    stored = _stored(spark, target)
+    stored = read_if_there(spark.read.format("parquet"), target)
     if stored is not None:
         idx = stored.select(F.col(key).alias("__k"), F.col(PART).alias("__stored_part"))
         hits = idx.join(inc.select(F.col(key).alias("__k")).distinct(), "__k", "left_semi")

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import fits, join_on_sql
+from .joins import join_on_sql
 
 ORDER_MEASURES = ("total_order_value", "order_count", "last_order_date", "days_since_last_order")
 
@@ -120,8 +120,7 @@ def entity_rollup(customers: DataFrame, orders: DataFrame, as_of: str | dt.date
     return attach_rollup(ents, order_rollup(orders, as_of), as_of, conditions)
 
 
-def with_group_stats(df: DataFrame, by: Sequence[str], stats: dict[str, F.Column],
-                     max_broadcast_groups: int = 100_000) -> DataFrame:
+def with_group_stats(df: DataFrame, by: Sequence[str], stats: dict[str, F.Column]) -> DataFrame:
     """Attach per-group aggregates to every row, like ``agg(x) OVER (PARTITION BY by)``
     but without a window.
 
@@ -129,13 +128,11 @@ def with_group_stats(df: DataFrame, by: Sequence[str], stats: dict[str, F.Column
     rows becomes a third of the work of one task. Here the aggregates are
     computed with a grouped aggregation (combined map-side), and joined back
     on the group key with NULL-safe equality (a NULL key is a group of its
-    own, as in a window). The small per-group table is broadcast after
-    checking it has at most ``max_broadcast_groups`` rows; beyond that it is
-    a regular join, whose sides are the rows and one row per group.
+    own, as in a window). Spark chooses how to join the rows with the one row per group.
     """
     keys = [F.col(k).alias(f"__g_{i}") for i, k in enumerate(by)]
     per_group = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in stats.items()])
-    right = F.broadcast(per_group) if fits(per_group, max_broadcast_groups) else per_group
+    right = per_group
     cond = None
     for i, k in enumerate(by):
         c = df[k].eqNullSafe(right[f"__g_{i}"])

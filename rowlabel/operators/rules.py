@@ -121,8 +121,7 @@ def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _short(exc: BaseException) -> str:
-    text = str(exc).strip().splitlines()
-    return text[0][:300] if text else type(exc).__name__
+    return str(exc).strip() or type(exc).__name__
 
 
 def _probe_sql(sql: str, i: int) -> str:
@@ -247,11 +246,11 @@ def check_conditions(df: DataFrame, conditions: Iterable[NamedCondition],
     read the label or each other, and an id equal to a column name is invalid."""
     spark = df.sparkSession
     fields = [f for f in df.schema.fields if f.name != label_col]
-    names = {f.name for f in fields}
+    names = {f.name.lower() for f in fields}
     probe = _empty(spark, StructType(fields))
     out = []
     for c in conditions:
-        if c.condition_id in names:
+        if c.condition_id.lower() in names:
             out.append((c, False, f"condition id {c.condition_id!r} equals a column name"))
             continue
         if not c.expr or not c.expr.strip():

@@ -29,6 +29,7 @@ from ..operators.rules import Labelled, apply_rules, rule_outputs
 from ..operators.select import select_output_columns
 from ..session import fresh_path, materialize
 from ..sources.config_table import config_from_table
+from ..sources.readers import read_if_there
 from ..sources.writers import count_output, write_frame
 from ..specs import DEFAULT_LABEL, DatasetSpec, NamedCondition, Rule, ScenarioSpec
 from ..tables import load
@@ -179,11 +180,10 @@ def _run_log_path(output_root: str) -> str:
 
 def finished_scenarios(spark: SparkSession, output_root: str, run_id: str) -> dict[str, int | None]:
     """Scenarios the run log records as finished for ``run_id``."""
-    try:
-        rows = (spark.read.parquet(_run_log_path(output_root))
-                .where(F.col("run_id") == run_id).select("scenario", "rows_written").collect())
-    except Exception:  # no log yet
+    stored = read_if_there(spark.read.format("parquet"), _run_log_path(output_root))
+    if stored is None:
         return {}
+    rows = stored.where(F.col("run_id") == run_id).select("scenario", "rows_written").collect()
     return {r["scenario"]: r["rows_written"] for r in rows}
 
 
@@ -243,7 +243,7 @@ def run_all_scenarios(spark: SparkSession, engine: Engine, data_dir: str, output
             _log_finished(spark, output_root, run_id, run)
         except Exception as exc:
             log.error("scenario %s failed: %s", n, exc)
-            run = ScenarioRun(n, False, None, error=str(exc).splitlines()[0] if str(exc) else type(exc).__name__)
+            run = ScenarioRun(n, False, None, error=str(exc) or type(exc).__name__)
         runs.append(run)
     return runs
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import bands
 from ..operators.rollup import entity_rollup as _entity_rollup, with_group_stats
-from ..operators.rules import (Labelled, add_named_conditions, apply_rules, classify_default as _default,
+from ..operators.rules import (Labelled, add_named_conditions, apply_rules, classify_default as _default, sql_literal,
                                classify_rule as _rule, rule_outputs)
 from ..operators.select import select_output_columns
 from ..sources.config_table import conditions_from_table, config_from_table, rules_from_table
@@ -180,7 +180,7 @@ def label_each_scenario(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule]
     frame, cols = label_columns(df, scenarios)
     if not cols:
         raise ValueError("no scenario could be labelled")
-    pairs = ", ".join(f"'{n}', `{c}`" for n, c in cols)
+    pairs = ", ".join(f"{sql_literal(n)}, `{c}`" for n, c in cols)
     return frame.select(key, F.expr(f"stack({len(cols)}, {pairs}) AS (scenario, classification)"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from ..operators.rules import (WINNER_COLUMN, apply_rules, check_conditions, check_rules, match_column)
+from ..operators.rules import (WINNER_COLUMN, apply_rules, check_conditions, check_rules, match_column, sql_literal)
 from ..session import fresh_path
 from ..sources.config_table import config_from_table, save_config, scenarios_frame
 from ..specs import LABEL_COLUMN, NamedCondition
@@ -203,7 +203,7 @@ def rule_hit_counts(spark: SparkSession, data_dir: str, names: Sequence[str] = C
         for i, r in enumerate(traced.applied):
             aggs += [F.count_if(F.col(f"__s{k}_m{i}")).alias(f"m_{k}_{i}"),
                      F.count_if(F.col(f"__s{k}_w") == F.lit(r.rule_id)).alias(f"w_{k}_{i}")]
-            stack.append(f"'{n}', '{r.rule_id}', m_{k}_{i}, w_{k}_{i}")
+            stack.append(f"{sql_literal(n)}, {sql_literal(r.rule_id)}, m_{k}_{i}, w_{k}_{i}")
     return frame.agg(*aggs).select(
         F.expr(f"stack({len(stack)}, {', '.join(stack)}) AS (scenario, rule_id, matched, won)"))
 
@@ -224,7 +224,7 @@ def rule_overlap_report(spark: SparkSession, data_dir: str, names: Sequence[str]
             for b, rb in alone[p + 1:]:
                 name = f"p_{k}_{a}_{b}"
                 aggs.append(F.count_if(F.col(f"__s{k}_m{a}") & F.col(f"__s{k}_m{b}")).alias(name))
-                stack.append(f"'{n}', '{ra.rule_id}', '{rb.rule_id}', {name}")
+                stack.append(f"{sql_literal(n)}, {sql_literal(ra.rule_id)}, {sql_literal(rb.rule_id)}, {name}")
     if not stack:
         return spark.createDataFrame([], "scenario string, rule_a string, rule_b string, both_true bigint")
     out = frame.agg(*aggs).select(

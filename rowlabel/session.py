@@ -44,13 +44,15 @@ def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for job output and lineage cuts.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory);
-    when neither is set, creates a private folder and registers it as the
-    checkpoint directory, which is only appropriate for local runs.
+    when neither is set, a local session gets a private folder, registered as the
+    checkpoint directory; on a cluster that is an error.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rowlabel-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -5,12 +5,27 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 KINDS = ("file", "table", "frame")
 
 
+def read_if_there(reader, path: str) -> DataFrame | None:
+    """Load ``path`` with a DataFrameReader, or None when nothing exists there.
+
+    Any other failure is raised: a store that cannot be read just now must
+    never pass for an empty one.
+    """
+    try:
+        return reader.load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read Parquet with its stored schema (or a declared one)."""
     reader = spark.read if schema is None else spark.read.schema(schema)

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from .readers import read_if_there
+
 MODES = ("overwrite", "append", "errorifexists", "error", "ignore")
 FILE_FORMATS = ("parquet", "csv", "json", "orc", "text")
 
@@ -30,7 +31,8 @@ def write_frame(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
                 partition_by: Sequence[str] | None = None, replace_present_only: bool = True) -> None:
     """Write ``df`` to ``path`` in a file format with a save mode.
 
-    CSV gets a header line so it reads back with the same columns. With
+    CSV gets a header line, and quotes keep text as it is, spaces around it
+    included. With
     ``partition_by`` and mode overwrite, only the partitions present in ``df``
     are replaced (dynamic partition overwrite; ``replace_present_only=False``
     replaces the whole target, which skips the per-partition staging when a
@@ -43,7 +45,8 @@ def write_frame(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
         df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        w = w.option("header", True).option("escape", '"')
+        w = (w.option("header", True).option("escape", '"').option("quoteAll", True)
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         w = w.partitionBy(*partition_by).option("partitionOverwriteMode",
                                                 "dynamic" if replace_present_only else "static")
@@ -56,10 +59,8 @@ def count_output(spark, path: str, fmt: str = "parquet") -> int:
     reader = spark.read.format(_format(fmt))
     if fmt == "csv":
         reader = reader.option("header", True)
-    try:
-        return reader.load(path).count()
-    except PySparkException:
-        return 0
+    stored = read_if_there(reader, path)
+    return stored.count() if stored is not None else 0
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -165,8 +165,6 @@ def test_group_stats_equal_the_window_version(spark):
     got = with_group_stats(df, ["seg"], {"avg_v": F.avg("v")}).select("id", "avg_v")
     want = df.select("id", F.avg("v").over(Window.partitionBy("seg")).alias("avg_v"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    unbroadcast = with_group_stats(df, ["seg"], {"avg_v": F.avg("v")}, max_broadcast_groups=1)
-    assert sorted(map(tuple, unbroadcast.select("id", "avg_v").collect())) == sorted(map(tuple, want.collect()))
 
 
 @pytest.mark.parametrize("resolution", ["last_match", "first_match"])

@@ -181,3 +181,26 @@ def test_rule_outputs_are_written_per_rule(spark, sf001):
     assert hv1.columns == ["rule_id", "customer_id", "total_order_value"]
     assert hv1.where("total_order_value <= 8000").count() == 0
     assert spark.read.parquet(paths["HVC-04"]).columns == ["rule_id", "customer_id", "days_since_last_order"]
+
+
+def test_only_a_missing_path_counts_as_no_table(spark, tmp_path):
+    from rowlabel.sources.readers import read_if_there
+    assert read_if_there(spark.read.format("parquet"), str(tmp_path / "nothing")) is None
+
+    class Failing:
+        def load(self, path):
+            raise OSError("the store timed out")
+
+    with pytest.raises(OSError):
+        read_if_there(Failing(), "x")
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        read_if_there(spark.read.format("parquet"), str(tmp_path / "bad"))
+
+
+def test_csv_output_keeps_spaces_around_text(spark, tmp_path):
+    path = str(tmp_path / "names")
+    write_frame(spark.createDataFrame([("  Zoe ",), ('a "b", c',)], "name string"), path, "csv")
+    back = spark.read.option("header", True).option("escape", '"').csv(path)
+    assert {r["name"] for r in back.collect()} == {"  Zoe ", 'a "b", c'}
