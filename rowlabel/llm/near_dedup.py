@@ -3,9 +3,13 @@
 One hash of every shingle fills a signature of 240 bins; an empty bin takes the
 value of the first full bin in its own fixed random order, which makes equal
 bins as likely as shingles are shared. Six bins make a band, and documents that
-agree in a band meet in its bucket. A bucket offers no pairs of its members:
-its smallest document is compared with each other member, a star. Members that
-this leaves apart become centres of further stars until no link can be missing.
+agree in a band meet in its bucket. A bucket offers no pairs of its members but
+stars: its centre is compared with each member that is not in its group yet.
+The first centre is the member with most neighbours in all its buckets, which
+in a family of copies is the one they stem from; the next seven follow. So all
+pairs of small buckets are compared. The large buckets of a document mostly hold
+the same family: it enters one of them each round, until two
+rounds link nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from rowlabel.session import materialize
 
 BANDS = 40
 BAND_BINS = 6
+CENTRES = 8
+LARGE = 64
 _BINS = BANDS * BAND_BINS
 _EDGES = (np.arange(_BINS, dtype=np.float64) * 2.0 ** 64 / _BINS).astype(np.uint64)
 _ORDER = np.argsort(np.random.default_rng(7).random((_BINS, _BINS)), axis=1).argsort(axis=1).astype(np.uint8)
@@ -129,12 +135,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                           spark, "near-digests")
     sets = materialize(digests.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("a", "b")
                        .agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), spark, "near-sets")
-    shared = materialize(sets.select("first_id", F.explode("bands").alias("bucket")).groupBy("bucket")
-                         .agg(F.min("first_id").alias("centre"), F.count("*").alias("n")).where("n > 1"), spark, "near-buckets")
+    shared = materialize(sets.select(F.explode("bands").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"),
+                         spark, "near-buckets")
     in_shared = _in_shared(spark.sparkContext.broadcast(member_filter(shared, F.col("bucket"))))
     members = materialize(sets.select(F.col("first_id").alias("doc_id"), "bands").mapInArrow(in_shared, "doc_id long, bucket long")
-                          .join(shared, "bucket").select("bucket", "doc_id", "centre"), spark, "near-members")
-    ids = members.select("doc_id").distinct().mapInArrow(_id_hashes, "hash long")
+                          .join(shared, "bucket"), spark, "near-members")
+    neighbours = materialize(members.groupBy("doc_id").agg(F.sum("n").alias("neighbours")), spark, "near-neighbours")
+    ids = neighbours.mapInArrow(_id_hashes, "hash long")
     texts = materialize(named.mapInArrow(_texts_of(spark.sparkContext.broadcast(member_filter(ids, F.col("hash")))),
                                          "doc_id long, text string"), spark, "near-texts")
 
@@ -144,23 +151,28 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                  .select("doc_id", "other", "text", "other_text").mapInArrow(_linked(shingle_words, percent), "doc_id long, other long"))
         return materialize(found, spark, "near-links")
 
-    pairs = materialize(members.where("doc_id != centre").select("doc_id", F.col("centre").alias("other")).distinct(), spark, "near-pairs")
-    used = members.select("bucket", F.col("centre").alias("doc_id")).distinct()
-    links, tested, width = confirm(pairs), pairs, 1
-    groups = components(links)
-    while True:
-        width *= 8
-        centres = materialize(_further_centres(members, groups, used, width), spark, "near-centres")
-        if centres.isEmpty():
-            break
-        used = used.union(centres.select("bucket", "doc_id"))
-        apart = (centres.join(_with_group(members, groups).withColumnsRenamed({"doc_id": "other", "component": "other_component"}), "bucket")
-                 .where("component != other_component")
+    turn = F.row_number().over(Window.partitionBy("doc_id", F.col("n") > LARGE).orderBy(F.desc("n"), "bucket"))
+    members = materialize(members.withColumn("turn", F.when(F.col("n") > LARGE, turn).otherwise(0)), spark, "near-turns")
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("neighbours"), "doc_id"))
+    centres = materialize(members.select("bucket", "doc_id").join(neighbours, "doc_id").withColumn("rank", rank)
+                          .where(F.col("rank") <= CENTRES).select("bucket", "doc_id", "rank"), spark, "near-centres")
+    links = tested = groups = spark.createDataFrame([], "doc_id long, other long")
+    step = quiet = 0
+    while quiet < 2:
+        step += 1
+        turns = (0, 1) if step < 3 else (step - 1,)
+        now = _with_group(members.where(F.col("turn").isin(*turns)), groups)
+        facing = _with_group(centres.where("rank = 1") if step == 1 else centres, groups).toDF("bucket", "other", "other_group")
+        apart = (now.join(facing, "bucket").where("group_id != other_group")
                  .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct())
         pairs = materialize(apart.join(tested, ["doc_id", "other"], "left_anti"), spark, "near-pairs")
-        tested = tested.union(pairs)
-        links = links.union(confirm(pairs))
-        groups = components(links)
+        new = confirm(pairs)
+        links, tested = links.union(new), tested.union(pairs)
+        if new.isEmpty():
+            quiet += 1
+        else:
+            quiet, groups = 0, components(links)
+    groups = groups.toDF("node", "component")
     first = sets.select("a", "b", "first_id").join(groups, F.col("first_id") == F.col("node"), "left")
     first = materialize(first.select("a", "b", F.coalesce("component", "first_id").alias("group_id")), spark, "near-groups")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))
@@ -169,24 +181,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
 
 def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
-    return (members.select("bucket", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
-            .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-
-
-def _further_centres(members: DataFrame, groups: DataFrame, used: DataFrame, width: int) -> DataFrame:
-    """Up to ``width`` new centres for each bucket that still spans groups.
-
-    Two members of different groups are never both in the bucket's largest
-    group, so once all members outside it have been centres, each pair of
-    groups has been compared in full.
-    """
-    now = _with_group(members, groups)
-    sizes = now.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("groups"))
-    outside = (now.join(largest.where("groups > 1"), "bucket").where("component != largest").select("bucket", "doc_id", "component")
-               .join(used, ["bucket", "doc_id"], "left_anti"))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
-    return outside.withColumn("rank", rank).where(F.col("rank") <= width).drop("rank")
+    """Adds the group that each document is in so far, at first its own."""
+    return (members.select("bucket", "doc_id").join(groups.toDF("node", "component"), F.col("doc_id") == F.col("node"), "left")
+            .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group_id")))
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
