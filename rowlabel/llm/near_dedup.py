@@ -6,17 +6,20 @@ bins as likely as shingles are shared. Six bins make a band, and documents that
 agree in a band meet in its bucket. A bucket offers no pairs of its members but
 stars: its centre is compared with each member that is not in its group yet.
 The first centre is the member with most neighbours in all its buckets, which
-in a family of copies is the one they stem from; the next seven follow. So all
-pairs of small buckets are compared. The large buckets of a document mostly hold
-the same family: it enters one of them each round, until two
-rounds link nothing.
+in a family of copies is the one they stem from; the next seven follow. Of its
+large buckets, which mostly hold the same family, a document enters only one.
+
+What the stars leave apart is compared in blocks: in each bucket that still
+holds several groups, every member outside the largest group meets all others.
+A block pair is one row, and of its documents only those go on to the full
+comparison whose bins do not already rule a link out.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowlabel.llm.components import components
@@ -28,8 +31,9 @@ BANDS = 40
 BAND_BINS = 6
 CENTRES = 8
 LARGE = 64
+BLOCK = 256
 _BINS = BANDS * BAND_BINS
-_EDGES = (np.arange(_BINS, dtype=np.float64) * 2.0 ** 64 / _BINS).astype(np.uint64)
+MARKS = 1024
 _ORDER = np.argsort(np.random.default_rng(7).random((_BINS, _BINS)), axis=1).argsort(axis=1).astype(np.uint8)
 _WEIGHTS = mix(np.arange(1, BAND_BINS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
@@ -44,12 +48,25 @@ def _shingles(w: Words, size: int) -> list[np.ndarray]:
     return [np.unique(runs[i:j]) for i, j in zip(w.first[:-1], ends)]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The least hash in each of the equal ranges of hashes, empty ones filled."""
-    first = np.searchsorted(shingles, _EDGES)
+def _edges(count: int) -> np.ndarray:
+    return (np.arange(count, dtype=np.float64) * 2.0 ** 64 / count).astype(np.uint64)
+
+
+_EDGES, _MARK_EDGES = _edges(_BINS), _edges(MARKS)
+
+
+def _bins(shingles: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least hash in each of the ranges of hashes, and which ranges hold one."""
+    first = np.searchsorted(shingles, edges)
     full = first < np.append(first[1:], len(shingles))
-    out = np.empty(_BINS, np.uint64)
+    out = np.zeros(len(edges), np.uint64)
     out[full] = shingles[first[full]]
+    return out, full
+
+
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """The least hash in each range, empty ranges filled from others."""
+    out, full = _bins(shingles, _EDGES)
     if not full.all():
         donors = np.flatnonzero(full)
         out[~full] = out[donors[_ORDER[~full][:, donors].argmin(axis=1)]]
@@ -114,6 +131,87 @@ def _linked(size: int, percent: int):
     return run
 
 
+def marks_of(shingles: np.ndarray) -> np.ndarray:
+    """One byte for each of MARKS bins: 0 if empty, else 1 to 255 by its least hash."""
+    least, full = _bins(shingles, _MARK_EDGES)
+    return np.where(full, least % np.uint64(255) + np.uint64(1), 0).astype(np.uint8)
+
+
+def _marks(size: int):
+    def run(batches):
+        for batch in slices(batches):
+            sets = _shingles(words_of(batch["text"], lower=True), size)
+            marks = [marks_of(s).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(marks, pa.binary())],
+                                             ["doc_id", "size", "marks"])
+    return run
+
+
+def may_be_linked(marks: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """False for those of the others whose sets are too unlike the first one.
+
+    Where two bins differ, one set holds a shingle that the other lacks, so the
+    differing bins are a lower bound of all differences. In large sets, which
+    have more shingles than bins, the share of equal bins must also come within
+    five standard deviations of the wanted similarity.
+    """
+    differ = (others != marks).sum(axis=1)
+    either = ((others | marks) != 0).sum(axis=1)
+    share = percent / 100
+    return ((differ * (100 + percent) <= (size + sizes) * (100 - percent))
+            & (either - differ >= either * share - 5 * np.sqrt(either * share * (1 - share))))
+
+
+def _across(percent: int):
+    """Pairs from two blocks that are in different groups and may be linked."""
+    def columns(block):
+        held = block.values
+        marks = np.frombuffer(b"".join(held.field("marks").to_pylist()), np.uint8).reshape(-1, MARKS)
+        return *(held.field(c).to_numpy() for c in ("doc_id", "group_id", "size")), marks
+
+    def run(batches):
+        for batch in batches:
+            for few, many in zip(batch["few"], batch["many"]):
+                docs, groups, sizes, marks = columns(many)
+                for doc, group, size, mark in zip(*columns(few)):
+                    other = docs[(groups != group) & may_be_linked(mark, size, marks, sizes, percent)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.maximum(other, doc)), pa.array(np.minimum(other, doc))], ["doc_id", "other"])
+    return run
+
+
+def _left_apart(members: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs that share a bucket, are in different groups so far and may be linked.
+
+    Buckets are cut into blocks of about BLOCK members by a hash of their ids,
+    and each pair of blocks is a row of its own, so that no task needs a whole
+    bucket. Buckets that their centres have compared completely are left out.
+    """
+    placed = materialize(_with_group(members, groups), members.sparkSession, "near-placed")
+    held = placed.groupBy("bucket", "group_id").agg(F.count("*").alias("n"))
+    apart = (held.groupBy("bucket").agg(F.max(F.struct("n", "group_id")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+             .where((F.col("groups") > 1) & (F.col("n") > CENTRES + 1))
+             .select("bucket", F.col("most.group_id").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+                     F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("few_blocks")))
+    seats = materialize(placed.join(apart, "bucket"), members.sparkSession, "near-seats")
+    marks = texts.join(seats.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_marks(size), "doc_id long, size long, marks binary")
+    seats = seats.join(marks, "doc_id")
+    block = F.collect_list(F.struct("doc_id", "group_id", "size", "marks"))
+
+    def numbered(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), count)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    pair = ["bucket", "few_block", "many_block"]
+    few = (seats.where("group_id != main").withColumn("few_block", numbered("few_blocks")).withColumn("many_block", every("blocks"))
+           .groupBy(pair).agg(block.alias("few")))
+    many = (seats.withColumn("many_block", numbered("blocks")).withColumn("few_block", every("few_blocks"))
+            .groupBy(pair).agg(block.alias("many")))
+    return (few.join(many, pair).select("few", "many")
+            .mapInArrow(_across(percent), "doc_id long, other long").distinct())
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets overlap by ``percent`` and group them.
 
@@ -157,21 +255,19 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     centres = materialize(members.select("bucket", "doc_id").join(neighbours, "doc_id").withColumn("rank", rank)
                           .where(F.col("rank") <= CENTRES).select("bucket", "doc_id", "rank"), spark, "near-centres")
     links = tested = groups = spark.createDataFrame([], "doc_id long, other long")
-    step = quiet = 0
-    while quiet < 2:
-        step += 1
-        turns = (0, 1) if step < 3 else (step - 1,)
-        now = _with_group(members.where(F.col("turn").isin(*turns)), groups)
-        facing = _with_group(centres.where("rank = 1") if step == 1 else centres, groups).toDF("bucket", "other", "other_group")
-        apart = (now.join(facing, "bucket").where("group_id != other_group")
-                 .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct())
+    entered = members.where("turn <= 1")
+    for facing in (centres.where("rank = 1"), centres, None):
+        if facing is None:
+            apart = _left_apart(members, groups, texts, shingle_words, percent)
+        else:
+            facing = _with_group(facing, groups).toDF("bucket", "other", "other_group")
+            apart = (_with_group(entered, groups).join(facing, "bucket").where("group_id != other_group")
+                     .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct())
         pairs = materialize(apart.join(tested, ["doc_id", "other"], "left_anti"), spark, "near-pairs")
         new = confirm(pairs)
         links, tested = links.union(new), tested.union(pairs)
-        if new.isEmpty():
-            quiet += 1
-        else:
-            quiet, groups = 0, components(links)
+        if not new.isEmpty():
+            groups = components(links)
     groups = groups.toDF("node", "component")
     first = sets.select("a", "b", "first_id").join(groups, F.col("first_id") == F.col("node"), "left")
     first = materialize(first.select("a", "b", F.coalesce("component", "first_id").alias("group_id")), spark, "near-groups")

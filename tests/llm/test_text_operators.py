@@ -100,8 +100,8 @@ def test_repeated_windows_go_from_later_documents(docs, texts):
     assert {r["doc_id"] for r in kept.collect()} == {None, *(i for i, (_, gone, left) in expected.items() if left or not gone)}
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_copies_equal_brute_force(docs, texts, size):
+def near_copy_sets(texts, size):
+    """Shingle set and smallest linked id of every text, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         held = split(text, lower=True)
@@ -110,9 +110,31 @@ def test_near_copies_equal_brute_force(docs, texts, size):
     for a, b in product(sets, sets):
         if sets[a] and a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             group = {i: min(group[a], group[b]) if g in (group[a], group[b]) else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_copies_equal_brute_force(docs, texts, size):
     found = {r["doc_id"]: tuple(r)[1:] for r in near_copies(docs, size).collect()}
     assert found.pop(None)[1:] == (None, True)
-    assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    assert found == near_copy_sets(texts, size)
+
+
+def test_large_family_of_near_copies_loses_no_link(spark):
+    """Pairs of copies that are too far from their family's origin to be linked through it."""
+    rng = random.Random(4)
+
+    def changed(text, n):
+        return [f"x{rng.randrange(10 ** 9)}" if k in places else w for places in [set(rng.sample(range(len(text)), n))] for k, w in enumerate(text)]
+
+    origin = words(rng, 200, 10 ** 6)
+    close = [changed(origin, 3) for _ in range(100)]
+    far = [changed(origin, rng.choice((11, 13, 15))) for _ in range(120)]
+    rows = close + far + [changed(text, 3) for text in far]
+    rng.shuffle(rows)
+    texts = {i: " ".join(text) for i, text in enumerate(rows)}
+    found = near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 2)
+    assert {r["doc_id"]: tuple(r)[1:] for r in found.collect()} == near_copy_sets(texts, 2)
 
 
 def test_components_of_long_paths(spark):
