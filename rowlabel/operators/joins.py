@@ -3,9 +3,8 @@
 Spark picks the physical strategy. Equi-joins become sort-merge or, when a side
 is small by the optimizer's size estimate (``autoBroadcastJoinThreshold``) or by
 its measured shuffle size at run time (adaptive execution), broadcast hash
-joins; adaptive skew handling splits a hot key's partition. Only the band
-lookup broadcasts on purpose, and only after counting that the band table is
-small; beyond that bound it switches to an exact bucketed equi-join.
+joins; adaptive skew handling splits a hot key's partition. The band lookup is
+an equi-join too, on buckets of the value.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,47 +142,34 @@ def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, list(keys), normalise_how(how))
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def band_lookup(df: DataFrame, bands: DataFrame, value: str, lower: str = "lower_bound",
-                upper: str = "upper_bound", max_broadcast_rows: int = 10_000,
-                buckets: int | None = None) -> DataFrame:
+                upper: str = "upper_bound", buckets: int = 1_000) -> DataFrame:
     """Attach to each row the band with ``lower <= value < upper`` (a NULL bound is
     unbounded). Bands must not overlap; rows with a NULL value or no band drop.
 
-    A band table of at most ``max_broadcast_rows`` rows is broadcast and each
-    row tests every band. A larger one is joined exactly on a value bucket: the
-    value range is cut into equal-width buckets, every band is listed once per
-    bucket it touches (non-overlapping bands touch at most ``bands + buckets``
-    buckets in total), and the band condition is checked after the equi-join.
+    The join runs on value buckets whose edges are quantiles of the bands' own
+    bounds, so each bucket meets about as many bands wherever the bounds lie.
+    Every band is listed once per bucket it touches (at most ``bands + buckets``
+    rows in total), and the band condition is checked after the equi-join.
     """
-    v = F.col(value)
-
-    def in_band(b: str) -> Column:
-        lo_c, hi_c = F.col(f"{b}.{lower}"), F.col(f"{b}.{upper}")
-        return (lo_c.isNull() | (lo_c <= v)) & (hi_c.isNull() | (v < hi_c))
-
-    if fits(bands, max_broadcast_rows):
-        b = F.broadcast(bands.alias("__band"))
-        return (df.where(v.isNotNull()).join(b, in_band("__band"), "inner")
-                .drop(F.col(f"__band.{lower}"), F.col(f"__band.{upper}")))
-    n_buckets = buckets or max_broadcast_rows
-    stats = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    if stats is None or stats["lo"] is None:
-        return df.where(F.lit(False)).join(bands.drop(lower, upper), F.lit(False), "inner")
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    width = (hi - lo) / n_buckets or 1.0
-
-    def bucket(x: Column) -> Column:
-        raw = (x.cast("double") - F.lit(lo)) / F.lit(width)
-        return F.floor(F.least(F.lit(n_buckets - 1.0), F.greatest(F.lit(0.0), raw))).cast("int")
-
-    first = F.when(F.col(lower).isNull(), F.lit(0)).otherwise(bucket(F.col(lower)))
-    last = F.when(F.col(upper).isNull(), F.lit(n_buckets - 1)).otherwise(bucket(F.col(upper)))
-    spread = bands.withColumn("__bucket", F.explode(F.sequence(first, F.greatest(first, last))))
-    keyed = df.where(v.isNotNull()).withColumn("__bucket", bucket(v))
-    out = keyed.alias("__row").join(spread.alias("__band"), "__bucket", "inner").where(in_band("__band"))
-    return out.drop("__bucket", F.col(f"__band.{lower}"), F.col(f"__band.{upper}"))
+    infinity = float("inf")
+    ends = bands.select(F.explode(F.array(F.col(lower).cast("double"), F.col(upper).cast("double"))).alias("end"))
+    edges = (ends.where(F.abs("end") < infinity)
+             .agg(F.percentile_approx("end", [i / buckets for i in range(buckets + 1)])).first()[0])
+    splits = [-infinity, *sorted(set(edges or [0.0])), infinity]
+
+    def bucketed(frame: DataFrame, **numbers: Column) -> DataFrame:
+        """Adds a bucket number per column; NaN, above all numbers, has the last one."""
+        for name, number in numbers.items():
+            found = Bucketizer(splits=splits, inputCol="__number", outputCol=name, handleInvalid="keep")
+            frame = found.transform(frame.withColumn("__number", number.cast("double"))).drop("__number")
+        return frame
+
+    spread = bucketed(bands, __first=F.coalesce(F.col(lower).cast("double"), F.lit(-infinity)),
+                      __last=F.coalesce(F.col(upper).cast("double"), F.lit(float("nan"))))
+    first, last = F.col("__first").cast("int"), F.col("__last").cast("int")
+    spread = spread.withColumn("__bucket", F.explode(F.sequence(first, F.greatest(first, last)).cast("array<double>"))).drop("__first", "__last")
+    keyed = bucketed(df.where(F.col(value).isNotNull()), __bucket=F.col(value))
+    low, high, v = F.col(f"__band.{lower}"), F.col(f"__band.{upper}"), F.col(f"__row.{value}")
+    return (keyed.alias("__row").join(spread.alias("__band"), "__bucket")
+            .where((low.isNull() | (low <= v)) & (high.isNull() | (v < high))).drop("__bucket", low, high))

@@ -32,9 +32,9 @@ def brute_bands(values_rows, band_rows):
     return sorted(out)
 
 
-@pytest.mark.parametrize("max_rows", [10_000, 1])
-def test_band_lookup_broadcast_and_bucketed_paths_agree_with_brute_force(spark, bands, values, max_rows):
-    got = band_lookup(values, bands, "amount", max_broadcast_rows=max_rows, buckets=4)
+@pytest.mark.parametrize("buckets", [1_000, 2])
+def test_band_lookup_agrees_with_brute_force(spark, bands, values, buckets):
+    got = band_lookup(values, bands, "amount", buckets=buckets)
     rows = sorted((r["id"], r["band_name"]) for r in got.collect())
     assert rows == brute_bands([tuple(r) for r in values.collect()], [tuple(r) for r in bands.collect()])
 
@@ -148,6 +148,13 @@ def test_one_table_joined_twice_through_the_first_alias(spark):
 def test_band_bounds_far_outside_the_values(spark):
     values = spark.createDataFrame([(0.5,), (1.0,)], "v double")
     bands = spark.createDataFrame([(None, 1.0, "low"), (1.0, 1e15, "high"), (1e15, None, "top")], "lower_bound double, upper_bound double, name string")
-    found = band_lookup(values, bands, "v", max_broadcast_rows=1)
+    found = band_lookup(values, bands, "v")
     assert sorted(map(tuple, found.collect())) == [(0.5, "low"), (1.0, "high")]
-    assert band_lookup(values.limit(0), bands, "v", max_broadcast_rows=1).columns == ["v", "name"]
+    assert band_lookup(values.limit(0), bands, "v").columns == ["v", "name"]
+
+
+def test_many_bands(spark):
+    bands = spark.range(20_000).selectExpr("id AS band", "CAST(id AS DOUBLE) AS lower_bound", "CAST(id + 1 AS DOUBLE) AS upper_bound")
+    found = band_lookup(spark.range(0, 20_000, 7).selectExpr("id + 0.5D AS v"), bands, "v")
+    assert found.columns == ["v", "band"]
+    assert found.where("floor(v) = band").count() == found.count() == 2858

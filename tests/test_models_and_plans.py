@@ -119,13 +119,12 @@ def test_rollup_for_two_dates_reads_orders_once(spark, sf001):
     assert plan.count("purchase_orders.parquet") == 1
 
 
-def test_band_lookup_broadcasts_small_bands_and_equi_joins_large_ones(spark):
+def test_band_lookup_is_an_equi_join(spark):
     from rowlabel.operators.joins import band_lookup
     values = spark.range(1000).selectExpr("id", "CAST(id AS DOUBLE) AS amount")
     bands = spark.createDataFrame([(0, "low", None, 100.0), (1, "mid", 100.0, 500.0), (2, "top", 500.0, None)],
                                   "band_id int, band_name string, lower_bound double, upper_bound double")
-    small = plan_text(band_lookup(values, bands, "amount"))
-    assert "BroadcastNestedLoopJoin" in small or "BroadcastExchange" in small
-    large = plan_text(band_lookup(values, bands, "amount", max_broadcast_rows=1, buckets=10))
-    assert "NestedLoopJoin" not in large and "__bucket" in large
-    assert band_lookup(values, bands, "amount", max_broadcast_rows=1, buckets=10).count() == 1000
+    found = band_lookup(values, bands, "amount")
+    plan = plan_text(found)
+    assert "NestedLoopJoin" not in plan and "__bucket" in plan
+    assert found.count() == 1000
