@@ -54,7 +54,7 @@ def _word_counts(urls: DataFrame, words: set[str]) -> dict[str, int]:
     """How many URLs hold each of the rules' words."""
     wanted = urls.sparkSession.createDataFrame([(w,) for w in sorted(words)], "word string")
     held = urls.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("url"), F.lit("([a-z0-9]+)")))).alias("word"))
-    return {r["word"]: r["n"] for r in held.join(wanted, "word").groupBy("word").agg(F.count("*").alias("n")).collect()}
+    return {r["word"]: r["n"] for r in held.groupBy("word").agg(F.count("*").alias("n")).join(wanted, "word").collect()}
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], otherwise: str = "allow") -> DataFrame:
