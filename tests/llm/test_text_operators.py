@@ -244,6 +244,15 @@ def test_license_notices(spark, docs):
     assert found == {(201, 1, "MIT"), (202, 0, "Apache")}
 
 
+def test_license_notices_inside_long_lines(spark, docs):
+    rng = random.Random(3)
+    rows = [(i, " ".join(words(rng, i) + ["Licensed under the Apache License, Version 2.0."] + words(rng, 300 - i))) for i in range(0, 300, 30)]
+    rows += [(301, "The film was released under the title Black River."), (302, "He was released under the license of the king.")]
+    held = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["family"]) for r in find_licenses(held, train_classifier(docs)).collect()}
+    assert found == {(i, "Apache") for i in range(0, 300, 30)}
+
+
 def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for frame in (remove_repeats(empty), without_near_copies(empty), without_benchmark(empty, benchmark), judge_urls(
