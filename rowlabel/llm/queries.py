@@ -78,7 +78,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SITE_RULES = (UrlRule("block", "net/"), UrlRule("allow", "example.net/en/"),
               UrlRule("block", "example.com/de/"), UrlRule("allow", "org/fr/"))
-SPAM_WORDS = ("casino", "pills", "porn", "spam", "viagra")
+SPAM_WORDS = ("casino", "bet", "bets", "betting", "gambling", "poker", "ads", "adserver", "advertising", "track", "tracker", "tracking",
+              "adult", "porn", "sex", "xxx", "pills", "viagra", "spam")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

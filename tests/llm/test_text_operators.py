@@ -21,6 +21,7 @@ from rowlabel.llm.language_id import identify_languages, in_known_language, lang
 from rowlabel.llm.language_model import score_texts
 from rowlabel.llm.licenses import find_licenses, train_classifier
 from rowlabel.llm.near_dedup import near_copies, without_near_copies
+from rowlabel.llm.queries import url_verdicts
 from rowlabel.llm.shards import shuffle_into_shards
 from rowlabel.llm.substring_dedup import remove_repeats, with_repeats_removed
 from rowlabel.llm.top_k import top_k
@@ -191,6 +192,13 @@ def test_url_rules(spark):
     assert {i for i, r in found.items() if r["verdict"] == "block"} == {2, 8, 9}
 
 
+def test_spam_hosts_are_blocked_where_no_site_rule_fits(spark, sf001):
+    left = [r for r in url_verdicts(spark, sf001).collect() if r["rule"] is None]
+    spam = {"casino-win", "free-bets", "ads-track", "adult-x", "cheap-pills", "spam-farm"}
+    kinds = {(not spam.isdisjoint(r["host"].split(".")), r["verdict"]) for r in left}
+    assert kinds == {(True, "block"), (False, "allow")}
+
+
 def test_language_model_sums(spark, docs, texts, empty):
     training = docs.where("doc_id % 5 != 1")
     counts = Counter(w for i, t in texts.items() if i % 5 != 1 for w in [*split(t, lower=True), None])
