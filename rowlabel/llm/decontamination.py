@@ -1,14 +1,15 @@
 """Find benchmark passages in training documents by spaced-seed hashes.
 
-A seed is a fixed mask over 11 consecutive words; words at its open positions
-do not count, so a passage with some words replaced still shares seeds. The
+A seed is a fixed mask over a few consecutive words; words at its open positions
+do not count, so a passage with some words replaced still shares seeds. The masks
+are chosen so that every passage that the comparison accepts shares one. The
 seeds of benchmark and documents meet in a join. Around each hit the two texts
 are laid over each other and compared word by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,53 +17,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlabel.llm.membership import may_hold, member_filter
-from rowlabel.llm.words import Words, mix, run_hashes, slices, words_of
+from rowlabel.llm.words import Words, mix, slices, words_of
 from rowlabel.session import materialize
 
-MASKS = ("11011011011", "11101001111", "11110010111")
-SPAN = len(MASKS[0])
-SHORTEST = 5
 COMPARED = 13
+# Each mask with the lengths of the items it serves; COMPARED stands for longer ones too.
+MASKS = (("1111", 5, 7), ("11011", 5, 7), ("10111", 5, 12), ("11101", 5, 12), ("100111", 8, 11), ("1101001", 8, 11),
+         *((mask, COMPARED, COMPARED) for mask in ("11101011", "1100100111", "111111", "1011000111", "111000101001", "11101101")))
+SPAN = max(len(mask) for mask, _, _ in MASKS)
 EQUAL = 0.75
 REACH = 32
 
 _HITS = "hits array<struct<hash:bigint,at:int>>"
 
 
-def _seeds(words: Words, lengths: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions and hashes for each mask, and for whole runs of each given length."""
+def _seeds(words: Words, masks: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions and hashes for each of the given masks."""
     h = words.hash
-    at = np.flatnonzero(words.starts_run(SPAN))
-    for k, mask in enumerate(MASKS):
+    for k in masks:
+        mask = MASKS[k][0]
+        at = np.flatnonzero(words.starts_run(len(mask)))
         total = np.full(len(at), k, np.uint64)
         for i in (i for i, bit in enumerate(mask) if bit == "1"):
             total = total * np.uint64(0xD1342543DE82EF95) + h[at + i]
         yield at, mix(total)
-    for n in lengths:
-        at = np.flatnonzero(words.starts_run(n))
-        yield at, mix(run_hashes(h, n)[at] + np.uint64(n))
 
 
 def _benchmark_seeds(batches):
     for batch in slices(batches):
         w = words_of(batch["text"], lower=True, marks=True)
         rows, sizes = w.text_of_word(), np.diff(w.first)
-        for k, (at, hashes) in enumerate(_seeds(w, tuple(range(SHORTEST, SPAN)))):
-            if k >= len(MASKS):  # runs stand for whole short items only
-                keep = sizes[rows[at]] == SHORTEST + k - len(MASKS)
-                at, hashes = at[keep], hashes[keep]
+        for (_, least, most), (at, hashes) in zip(MASKS, _seeds(w, range(len(MASKS)))):
+            size = np.minimum(sizes[rows[at]], COMPARED)
+            keep = (size >= least) & (size <= most)
+            at, hashes = at[keep], hashes[keep]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), batch["item_id"].take(pa.array(rows[at])),
                  pa.array((at - w.first[rows[at]]).astype(np.int32)), pa.array(sizes[rows[at]].astype(np.int32))],
                 ["hash", "item_id", "item_at", "item_words"])
 
 
-def _regions(members, lengths):
+def _regions(members, masks):
     """Stretches of documents around words whose seeds may be in the benchmark."""
     def run(batches):
         for batch in slices(batches):
             w = words_of(batch["text"], lower=True, marks=True)
-            found = [(at[hit], h[hit]) for at, h in _seeds(w, lengths) if len(hit := np.flatnonzero(may_hold(members.value, h)))]
+            found = [(at[hit], h[hit]) for at, h in _seeds(w, masks) if len(hit := np.flatnonzero(may_hold(members.value, h)))]
             if not found:
                 continue
             at, hashes = (np.concatenate(x) for x in zip(*found))
@@ -130,8 +130,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_id, word (where the passage starts, from 0), n_words and n_equal of the
     longest such passage; ties go to the earlier one.
 
-    Texts that are null, empty or under five words match nothing; items of five
-    to ten words match as a whole only. Rows without an id are left out. Repeated
+    Texts that are null, empty or under five words match nothing; items of up
+    to COMPARED words match as a whole only. Rows without an id are left out. Repeated
     rows and repeated benchmark texts each count once per pair of ids.
     """
     spark = docs.sparkSession
@@ -139,9 +139,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL")
     seeds = materialize(items.mapInArrow(_benchmark_seeds, "hash long, item_id long, item_at int, item_words int"),
                         spark, "benchmark-seeds")
-    lengths = tuple(sorted(r[0] for r in seeds.where(F.col("item_words") < SPAN).select("item_words").distinct().collect()))
+    sizes = [r[0] for r in seeds.select(F.least("item_words", F.lit(COMPARED))).distinct().collect()]
+    masks = tuple(k for k, (_, least, most) in enumerate(MASKS) if any(least <= n <= most for n in sizes))
     members = spark.sparkContext.broadcast(member_filter(seeds, F.col("hash")))
-    regions = materialize(docs.mapInArrow(_regions(members, lengths),
+    regions = materialize(docs.mapInArrow(_regions(members, masks),
                                           f"doc_id long, region int, words binary, {_HITS}"), spark, "benchmark-hits")
     pairs = (regions.select("doc_id", "region", F.inline("hits")).join(seeds, "hash")
              .select("doc_id", "region", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())

@@ -6,7 +6,7 @@ All texts here are invented for the tests.
 import os
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 from math import log10
 
 import numpy as np
@@ -158,6 +158,18 @@ def test_benchmark_passages_with_substitutions(spark, docs):
     assert {r["doc_id"] for r in without_benchmark(held, benchmark).where("doc_id > 100").collect()} == {104, 105, 106}
 
 
+def test_short_benchmark_items_with_any_words_replaced(spark):
+    """Every placement of as many replaced words as the comparison accepts."""
+    items, rows = {}, []
+    for n in (5, 6, 7, 8, 9, 10, 11, 12, 13, 15, 18):
+        items[n] = [f"i{n}w{k}" for k in range(n)]
+        for places in combinations(range(n), min(n // 4, 3)):
+            rows.append((n * 10000 + len(rows), " ".join("new" if k in places else w for k, w in enumerate(items[n]))))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert found == {(i, i // 10000) for i, _ in rows}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     held = {i: rng.integers(-9, 9, 6).tolist() for i in range(900)}
