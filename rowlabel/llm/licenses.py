@@ -35,6 +35,17 @@ NOTICES = (
     ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla"),
     ("Creative Commons", "Licensed under CC BY-NC 4.0.", "cc"),
     ("Creative Commons", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "creative commons"),
+    ("All rights reserved", "All rights reserved.", "rights reserved"),
+    ("LGPL", "This work is licensed under the GNU Lesser General Public License, version 3.", "gnu lesser"),
+    ("AGPL", "This work is licensed under the GNU Affero General Public License, version 3.", "gnu affero"),
+    ("ISC", "Released under the ISC License.", "isc"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "hereby granted fee"),
+    ("CC0", "Licensed under CC0 1.0 Universal.", "cc0"),
+    ("CC0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work", "waived copyright"),
+    ("Unlicense", "Released under the Unlicense.", "unlicense"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
+    ("EPL", "Made available under the terms of the Eclipse Public License 2.0", "eclipse"),
+    ("Boost", "Distributed under the Boost Software License, Version 1.0.", "boost"),
 )
 NONE = "none"
 CLASSES = (NONE, *sorted({family for family, _, _ in NOTICES}))

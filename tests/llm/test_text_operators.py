@@ -264,6 +264,15 @@ def test_license_notices(spark, docs):
     assert found == {(201, 1, "MIT"), (202, 0, "Apache")}
 
 
+def test_license_families(spark, docs):
+    notices = {"All rights reserved": "Copyright 2020 Some Press. All rights reserved.", "LGPL": "Licensed under the GNU Lesser General Public License, version 3.",
+               "AGPL": "Licensed under the GNU Affero General Public License, version 3.", "GPL": "Licensed under the GNU General Public License, version 3.",
+               "ISC": "Released under the ISC License.", "CC0": "Licensed under CC0 1.0 Universal.", "Unlicense": "Released under the Unlicense."}
+    held = spark.createDataFrame(list(enumerate(notices.values())), "doc_id long, text string")
+    found = {(r["doc_id"], r["family"]) for r in find_licenses(held, train_classifier(docs)).collect()}
+    assert found == set(enumerate(notices))
+
+
 def test_license_notices_inside_long_lines(spark, docs):
     rng = random.Random(3)
     rows = [(i, " ".join(words(rng, i) + ["Licensed under the Apache License, Version 2.0."] + words(rng, 300 - i))) for i in range(0, 300, 30)]
