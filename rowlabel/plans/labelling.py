@@ -7,8 +7,10 @@ DataFrame; none collects rows. Rule definitions read from ``rule_defs`` and
 
 from __future__ import annotations
 
+import logging
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from ..specs import DatasetSpec, NamedCondition, Rule
 from ..tables import load, table_path
 from .datasets import load_dataset
 
+log = logging.getLogger("rowlabel.labelling")
+
 RUN_DATE = "2024-11-11"
 ROLLUP_COLUMNS = ("customer_id", "customer_name", "segment", "status", "email")
 
@@ -152,16 +156,13 @@ def label_columns(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule], Sequ
                   prefix: str = "__label_") -> tuple[DataFrame, list[tuple[str, str]]]:
     """Add one label column per scenario (``<prefix><i>``) in a single pass.
 
-    Returns the frame and ``(scenario, column)`` pairs; a scenario whose rules
-    all fail to plan is left out.
+    Returns the frame and ``(scenario, column)`` pairs. A scenario that cannot be
+    labelled raises.
     """
     cols: list[tuple[str, str]] = []
     frame = df
     for name, (rules, conds) in scenarios.items():
-        try:
-            out = apply_rules(frame, rules, conds, tie_break="rule_id")
-        except Exception:
-            continue
+        out = apply_rules(frame, rules, conds, tie_break="rule_id")
         column = f"{prefix}{len(cols)}"
         frame = out.frame.withColumnRenamed("classification", column)
         cols.append((name, column))
@@ -175,7 +176,7 @@ def label_each_scenario(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule]
     Each scenario's label is computed as its own column in a single pass over
     the input, then ``stack`` turns the columns into one row per scenario and
     input row: N scenarios give N times the rows, no deduplication. A scenario
-    whose rules all fail to plan is left out.
+    that cannot be labelled raises.
     """
     frame, cols = label_columns(df, scenarios)
     if not cols:
@@ -185,10 +186,20 @@ def label_each_scenario(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule]
 
 
 def union_scenarios(spark: SparkSession, data_dir: str, names: Sequence[str] = CUSTOMER_SCENARIOS) -> DataFrame:
-    """The customer rollup labelled by each customer scenario, stacked."""
+    """The customer rollup labelled by each customer scenario, stacked.
+
+    A scenario that Spark cannot analyse is logged and left out."""
     rule_defs, cond_defs = load(spark, data_dir, "rule_defs"), load(spark, data_dir, "condition_defs")
     scen = {n: (rules_from_table(rule_defs, n), conditions_from_table(cond_defs, n)) for n in names}
-    return label_each_scenario(entity_rollup(spark, data_dir), scen)
+    rollup, valid = entity_rollup(spark, data_dir), {}
+    for name, definition in scen.items():
+        try:
+            label_columns(rollup, {name: definition})
+        except AnalysisException as exc:
+            log.warning("left out scenario %s: %s", name, exc)
+        else:
+            valid[name] = definition
+    return label_each_scenario(rollup, valid)
 
 
 def expr_scalar_functions(spark: SparkSession, data_dir: str) -> DataFrame:

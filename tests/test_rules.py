@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from rowlabel.operators.rules import (application_order, apply_rules, check_rules, classify_default,
                                       classify_rule, rule_outputs)
+from rowlabel.plans.labelling import label_each_scenario
 from rowlabel.specs import NamedCondition, Operator, Rule
 
 SCHEMA = "id long, x long, s string"
@@ -178,3 +179,10 @@ def test_many_rules_across_case_chunks_equal_brute_force(spark, resolution):
             for i in range(45)]
     got = labels(apply_rules(df, spec, resolution=resolution).frame)
     assert got == brute_force(rows, spec, resolution)
+
+
+def test_scenario_that_cannot_be_labelled_raises(spark):
+    twice = [NamedCondition("C1", "x > 1"), NamedCondition("C1", "x > 2")]
+    good = ([Rule("R1", "x > 0", "Positive")], [])
+    with pytest.raises(ValueError, match="unique"):
+        label_each_scenario(spark.range(3).selectExpr("id AS customer_id", "id AS x"), {"good": good, "bad": (good[0], twice)})
