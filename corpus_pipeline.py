@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowlabel.llm.bpe import encode_texts
+from rowlabel.llm.bpe import decode_ids, encode_texts
 from rowlabel.llm.decontamination import without_benchmark
 from rowlabel.llm.language_id import in_known_language
 from rowlabel.llm.near_dedup import without_near_copies
@@ -42,9 +42,11 @@ def no_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The ids of each document's tokens, with their number."""
-    encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """The ids of each document's tokens, their number and a digest of the text they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = decode_ids(encode_texts(docs, tokenizer), tokenizer)
+    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -52,7 +54,7 @@ STAGES = [
     ("MinHash near-dedup", one_of_each_group),
     ("substring dedup", passages_once),
     ("benchmark decontamination", no_benchmark_texts),
-    ("BPE encoding", token_ids),
+    ("BPE encoding and decoding", token_ids),
 ]
 
 

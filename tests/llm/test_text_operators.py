@@ -6,6 +6,7 @@ All texts here are invented for the tests.
 import os
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations, product
 from math import log10
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import token_ids
 from rowlabel.llm.bpe import Decoder, WordEncoder, decode_ids, encode_texts
 from rowlabel.llm.components import components
 from rowlabel.llm.decontamination import benchmark_overlaps, without_benchmark
@@ -245,6 +247,12 @@ def test_bpe_equals_the_tokenizers_library(spark, docs, tokenizer_file):
     assert {r["doc_id"]: (r["ids"], r["decoded"]) for r in rows}[4] == ([], "")
 
 
+def test_last_stage_decodes_its_ids(spark, docs, tokenizer_file):
+    decoded = {r["doc_id"]: r["decoded"] for r in decode_ids(encode_texts(docs, tokenizer_file), tokenizer_file).collect()}
+    found = {r["doc_id"]: r["decoded_sha256"] for r in token_ids(spark, docs, "").collect()}
+    assert found == {i: sha256(text.encode()).hexdigest() for i, text in decoded.items()}
+
+
 def test_languages_are_told_on_held_out_documents(spark, sf001, docs, empty):
     held = spark.read.parquet(f"{sf001}/documents.parquet")
     is_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
