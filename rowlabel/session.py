@@ -63,12 +63,14 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/rowlabel/{label}/{uuid.uuid4().hex}"
 
 
-def materialize(df, spark: SparkSession, label: str):
+def materialize(df, spark: SparkSession, label: str, *partition_by: str):
     """Write ``df`` as Parquet under the shared folder and read it back.
 
+    With ``partition_by``, each value of these columns has a folder of its own.
+
     This cuts the lineage: later actions start from the written files instead
     of recomputing (or, after an executor loss, re-running) the whole plan.
     """
     path = fresh_path(spark, label)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
