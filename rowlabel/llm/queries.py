@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowlabel.llm.bpe import decode_ids, encode_texts
 from rowlabel.llm.decontamination import benchmark_overlaps
+from rowlabel.llm.filter_audit import audit_filters, failing_ids, with_labels
 from rowlabel.llm.language_id import identify_languages, language_samples
 from rowlabel.llm.language_model import score_texts
 from rowlabel.llm.licenses import find_licenses, train_classifier
+from rowlabel.llm.merkle import hash_tree, record_digest
 from rowlabel.llm.near_dedup import near_copies
+from rowlabel.llm.packing import pack_documents
 from rowlabel.llm.shards import shuffle_into_shards
 from rowlabel.llm.substring_dedup import remove_repeats
 from rowlabel.llm.top_k import top_k
@@ -100,3 +104,28 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     docs = load(spark, data_dir, "documents")
     return find_licenses(docs, train_classifier(docs))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every token of the documents lies in training sequences of 2,048 tokens.
+
+    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(load(spark, data_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over the documents, checked against a copy of which a third was lower-cased."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copy = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lower).otherwise(F.col("text"))
+    return hash_tree(load(spark, data_dir, "documents"), "lang", "doc_id", record_digest(*fields, F.col("text")),
+                     record_digest(*fields, copy)).drop("lang")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from every source, in each of their 120 orders."""
+    rows, failing = failing_ids(spark, load(spark, data_dir, "documents"))
+    return audit_filters(with_labels(rows, load(spark, data_dir, "labels")), failing)
