@@ -1,4 +1,10 @@
-"""Running totals over a globally sorted table, without a task that holds it all."""
+"""Work along the order of a table too large for one task: totals so far, latest values.
+
+The rows are dealt to sorted partitions and written. Each partition then works on its own
+rows; what the partitions before it end with is carried over from a table with one row for
+each partition and group. So one group, such as a customer with a third of all orders, is
+spread over as many tasks as its size asks for.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +16,22 @@ from pyspark.sql import functions as F
 from rowlabel.session import materialize
 
 
+def _laid_out(frame: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """The rows in sorted partitions, numbered: _part, and _seat across all of them."""
+    laid = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    laid = materialize(laid.withColumn("_seat", F.monotonically_increasing_id()), frame.sparkSession, "sorted")
+    return laid.withColumn("_part", F.shiftright("_seat", 33))  # the upper bits of a seat number its partition
+
+
+def _with_earlier(rows: DataFrame, parts: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Rows beside what ``parts`` holds for their partition and group."""
+    parts = parts.withColumnsRenamed({"_part": "_of"} | {c: f"_of_{i}" for i, c in enumerate(within)})
+    same = F.col("_part") == F.col("_of")
+    for i, c in enumerate(within):
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{i}"))
+    return rows.join(parts, same)
+
+
 def running_totals(frame: DataFrame, order: Sequence[str | Column], totals: dict[str, Column],
                    within: Sequence[str] = ()) -> DataFrame:
     """Add running totals in the given order: each row's own value and all before it.
@@ -19,20 +41,36 @@ def running_totals(frame: DataFrame, order: Sequence[str | Column], totals: dict
     each partition adds up its own rows, then the totals of the partitions before it. So a
     group may be as large as the table. Rows that tie in ``order`` follow each other in any order.
     """
-    spark = frame.sparkSession
-    keys = [*within, *order]
-    laid = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    laid = materialize(laid.withColumn("_seat", F.monotonically_increasing_id()), spark, "sorted")
-    laid = laid.withColumn("_part", F.shiftright("_seat", 33))  # the upper bits of a seat number its partition
+    laid = _laid_out(frame, [*within, *order])
     values = {name: F.coalesce(value, F.lit(0)).cast("long") for name, value in totals.items()}
     parts = laid.groupBy("_part", *within).agg(*[F.sum(value).alias(name) for name, value in values.items()])
     earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # one row for each partition and group in it
-    before = parts.select(F.col("_part").alias("_of"), *[F.col(c).alias(f"_of_{i}") for i, c in enumerate(within)],
-                          *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in totals])
+    parts = parts.select("_part", *within, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in totals])
     so_far = Window.partitionBy("_part", *within).orderBy("_seat").rowsBetween(Window.unboundedPreceding, 0)
     own = laid.select("*", *[F.sum(value).over(so_far).alias(f"_own_{name}") for name, value in values.items()])
-    same = F.col("_part") == F.col("_of")
-    for i, c in enumerate(within):
-        same &= F.col(c).eqNullSafe(F.col(f"_of_{i}"))
-    return own.join(before, same).select(*frame.columns, *[(F.col(f"_own_{n}") + F.col(f"_before_{n}")).alias(n) for n in totals])
+    return _with_earlier(own, parts, within).select(
+        *frame.columns, *[(F.col(f"_own_{n}") + F.col(f"_before_{n}")).alias(n) for n in totals])
+
+
+def join_as_of(left: DataFrame, right: DataFrame, by: str, left_time: str, right_time: str, ties: Sequence[str] = (),
+               name: str = "latest") -> DataFrame:
+    """Add to each left row the latest right row with the same ``by`` that is not after it.
+
+    It comes as a struct called ``name``, null if there is none. Right rows of the same time go
+    by the columns ``ties``, the greatest one counts. Rows whose ``by`` is null find nothing;
+    right rows without a time are ignored. Both tables are sorted together once, so the cost
+    does not grow with the number of right rows per key.
+    """
+    nothing, tie = F.lit(None), F.struct(F.lit(0), *ties)
+    events = right.where(F.col(by).isNotNull() & F.col(right_time).isNotNull()).select(
+        F.col(by).alias("_by"), F.col(right_time).alias("_at"), tie.alias("_tie"),
+        nothing.cast(left.schema).alias("_row"), F.struct(*right.columns).alias("_found"))
+    asked = left.select(F.col(by).alias("_by"), F.col(left_time).alias("_at"), F.struct(F.lit(1), *[nothing.cast(right.schema[c].dataType) for c in ties]),
+                        F.struct(*left.columns), nothing.cast(right.schema))
+    laid = _laid_out(events.union(asked), ["_by", "_at", "_tie"])
+    so_far = Window.partitionBy("_part", "_by").orderBy("_seat").rowsBetween(Window.unboundedPreceding, 0)
+    own = laid.withColumn("_own", F.last("_found", ignorenulls=True).over(so_far)).where("_row IS NOT NULL")
+    earlier = Window.partitionBy("_by").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = laid.groupBy("_part", "_by").agg(F.max_by("_found", F.when(F.col("_found").isNotNull(), F.col("_seat"))).alias("_end"))
+    ends = ends.select("_part", "_by", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    return _with_earlier(own, ends, ["_by"]).select("_row.*", F.coalesce("_own", "_carried").alias(name))

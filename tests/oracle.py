@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("customer_master", "purchase_orders", "account_features", "status_snapshots", "name_snapshots",
+TABLES = ("customer_master", "purchase_orders", "account_features", "status_snapshots", "name_snapshots", "status_changes",
           "rule_defs", "condition_defs", "engine_config", "amount_bands")
 
 

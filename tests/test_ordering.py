@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rowlabel.operators.ordering import running_totals
+from rowlabel.operators.ordering import join_as_of, running_totals
 
 
 @pytest.mark.parametrize("within", [[], ["g"]])
@@ -29,3 +29,20 @@ def test_running_totals_equal_a_plain_loop(spark, within):
 def test_running_totals_of_an_empty_table(spark):
     frame = spark.createDataFrame([], "g string, at long")
     assert running_totals(frame, ["at"], {"n": F.lit(1)}).count() == 0
+
+
+def test_join_as_of_equals_a_plain_loop(spark):
+    """Ties, repeated rows, keys without a match, null keys and null values."""
+    rng = random.Random(8)
+    changes = [(rng.choice([1, 1, 1, 1, 2, 3, None]), rng.choice([None, *range(40)]), i // 2, rng.choice(["x", "y", None])) for i in range(300)]
+    changes += changes[:20]
+    asked = [(i, rng.choice([1, 1, 1, 2, 3, 4, None]), rng.randrange(45)) for i in range(400)]
+    left = spark.createDataFrame(asked, "id long, k long, at long").repartition(6)
+    right = spark.createDataFrame(changes, "k long, since long, n long, state string").repartition(6)
+    found = join_as_of(left, right, "k", "at", "since", ["n", "state"])
+    assert found.columns == ["id", "k", "at", "latest"]
+    expected = {}
+    for i, k, at in asked:
+        fits = [c for c in changes if c[0] is not None and c[0] == k and c[1] is not None and c[1] <= at]
+        expected[i] = max(fits, key=lambda c: (c[1], c[2], c[3] is not None, c[3] or ""), default=None)
+    assert {r["id"]: r["latest"] and tuple(r["latest"]) for r in found.collect()} == expected
