@@ -5,17 +5,20 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import hash_bucket
-from ..ml.features import (KEY, LABEL, Prepared, class_weights, fit_one_hot, prepare,
+from ..functions.columns import hash_bucket, is_held_out
+from ..ml.features import (KEY, NUMERIC_FEATURES, LABEL, Prepared, class_weights, fit_one_hot, prepare,
                            score_frame, training_set, with_class_weights, with_split)
 from ..ml.metrics import accuracy, class_report, confusion, summary_metrics
 from ..ml.models import MODEL_NAMES, TreeSettings, estimator, fit, importances, predictions, tree_nodes
+from ..ml.order_features import ORDER_FEATURES, order_features
+from ..ml.thresholds import best_thresholds
 from ..session import fresh_path, materialize
 from ..sources.writers import save_table
 from ..tables import load
@@ -181,6 +184,35 @@ def casa_scoring(spark: SparkSession, data_dir: str, table: str = "rowlabel_casa
     return spark.table(table)
 
 
+def rule_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each account measure, the rule ``measure >= t`` that best picks out the high-CASA customers."""
+    return best_thresholds(_features(spark, data_dir).dropDuplicates(), NUMERIC_FEATURES, F.col(LABEL) == 1)
+
+
+def lapse_prediction_job(spark: SparkSession, data_dir: str, cutoff: str = "2024-05-11", end: str = "2024-11-11",
+                         table: str = "rowlabel_lapse_scores") -> DataFrame:
+    """Predict which customers stop ordering, from their orders up to a date.
+
+    A forest learns from customers active in the year before ``cutoff``; one who has no order
+    after it, up to ``end``, has lapsed. Today's customers, those active in the year before
+    ``end``, are scored with features as of ``end`` and saved to a table. Returns the
+    predictions for the held-out customers.
+    """
+    latest = load(spark, data_dir, "purchase_orders").withColumn("order_date", F.to_date("order_ts")).groupBy("order_id").agg(
+        *[F.max_by(c, "ingested_at").alias(c) for c in ("customer_id", "order_date", "amount")])
+    orders = materialize(latest.join(load(spark, data_dir, "customer_master").select("customer_id"), "customer_id", "left_semi"),
+                         spark, "lapse-orders")
+    vectors = VectorAssembler(inputCols=list(ORDER_FEATURES), outputCol="features")
+    stayed = orders.where(F.col("order_date").between(F.date_add(F.lit(cutoff).cast("date"), 1), F.lit(end).cast("date")))
+    stayed = stayed.select("customer_id", F.lit(0.0).alias("stayed")).distinct()
+    known = order_features(orders, cutoff).join(stayed, "customer_id", "left").withColumn("label", F.coalesce("stayed", F.lit(1.0)))
+    known = materialize(vectors.transform(known).select(KEY, "label", "features", is_held_out(KEY).alias("is_test")), spark, "lapse-training")
+    model, _ = fit("random_forest", with_class_weights(known.where("NOT is_test"), "label"))
+    today = predictions(model, vectors.transform(order_features(orders, end)), keep=(KEY,))
+    save_table(today, table, path=fresh_path(spark, "lapse-scores"))
+    return predictions(model, known.where("is_test")).select(KEY, F.col("label").alias("lapsed"), "prediction", "probability_1")
+
+
 def ml_forest_tuning(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """Forest size and depth chosen by 3-fold cross-validated accuracy on the
     train rows (folds by customer id); ties go to fewer trees, then lower depth."""
@@ -258,3 +290,18 @@ UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(sup
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
                  sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f
 """
+
+#: every value of every measure tried as a threshold
+RULE_THRESHOLD_SEARCH_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM account_features),
+held AS (
+  UNPIVOT (SELECT high_casa_customer AS label, account_age_months, transaction_frequency, average_balance, product_holdings, interaction_score FROM rows)
+  ON account_age_months, transaction_frequency, average_balance, product_holdings, interaction_score INTO NAME measure VALUE threshold),
+counted AS (SELECT measure, threshold, count(*) AS n, count(*) FILTER (label = 1) AS of_them FROM held GROUP BY ALL),
+tried AS (SELECT measure, threshold, CAST(sum(n) OVER w AS BIGINT) AS matched, sum(of_them) OVER w AS hits,
+                 (SELECT count(*) FROM rows WHERE high_casa_customer = 1) AS positives
+          FROM counted WINDOW w AS (PARTITION BY measure ORDER BY threshold DESC))
+SELECT measure, threshold, matched, hits / matched AS precision, CASE WHEN positives > 0 THEN hits / positives ELSE 0 END AS recall,
+       2 * hits / (matched + positives) AS f1
+FROM tried QUALIFY row_number() OVER (PARTITION BY measure ORDER BY f1 DESC, threshold) = 1
+"""
