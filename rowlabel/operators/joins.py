@@ -75,13 +75,14 @@ def join_step(left: DataFrame, right: DataFrame, on: Sequence[Column], how: str)
 
 
 def join_chain(frames: Sequence[DataFrame], aliases: Sequence[str],
-               conditions: Sequence[Sequence[Sequence[str]]], how: str | Sequence[str] = "inner",
+               conditions: Sequence[Sequence[str | Sequence[str]]], how: str | Sequence[str] = "inner",
                sql: bool = False) -> DataFrame:
     """Left-deep chain over aliased tables.
 
     ``conditions[k]`` holds the ``[left, op, right]`` triples (ANDed) that join
     table ``k + 1`` to everything before it, so a step may use any earlier
-    alias and one table may appear twice under two aliases. ``how`` is one type
+    alias and one table may appear twice under two aliases. A condition may also be one SQL
+    text, such as ``"a.id = b.id AND b.n > 0"``. ``how`` is one type
     for the whole chain or one per step. With ``sql=True`` each triple is SQL
     text instead of column names. Columns keep their aliases until the final
     projection selects and renames them.
@@ -101,7 +102,7 @@ def join_chain(frames: Sequence[DataFrame], aliases: Sequence[str],
     build = sql_predicate if sql else triple_predicate
     out = frames[0].alias(aliases[0])
     for k in range(steps):
-        preds = [build(*t) for t in conditions[k]]
+        preds = [F.expr(t) if isinstance(t, str) else build(*t) for t in conditions[k]]
         out = join_step(out, frames[k + 1].alias(aliases[k + 1]), preds, hows[k])
     return out
 

@@ -27,6 +27,7 @@ from __future__ import annotations
 import logging
 from contextlib import contextmanager
 import math
+import re
 from decimal import Decimal
 from dataclasses import dataclass, field
 from typing import Iterable, Mapping, Sequence
@@ -37,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ..specs import DEFAULT_LABEL, LABEL_COLUMN, NamedCondition, Operator, Rule
+from .rollup import with_group_stats
 
 log = logging.getLogger("rowlabel.rules")
 
@@ -305,6 +307,35 @@ def _segments(order: Sequence[Rule], reads_label: set[str]) -> list[list[Rule]]:
     return segs
 
 
+_GROUP_AGGREGATE = re.compile(r"\b((?:avg|sum|min|max|count)\s*\([^()]*\))\s*over\s*\(\s*partition\s+by\s+(\w+(?:\s*,\s*\w+)*)\s*\)", re.IGNORECASE)
+
+
+def _without_group_windows(frame: DataFrame, texts: dict[int, str], label_col: str) -> tuple[DataFrame, dict[int, str], list[str]]:
+    """Take aggregates over whole groups out of rule texts.
+
+    A window puts each group in one task. ``avg(x) OVER (PARTITION BY g)`` becomes a column that
+    a grouped aggregation adds, with the same values. Other windows, and aggregates of the label,
+    stay as they are. Returns the frame, the new texts and the names of the added columns.
+    """
+    names: dict[tuple[str, str], str] = {}
+    plain = frame.drop(label_col)
+
+    def column(found: re.Match) -> str:
+        aggregate, keys = found.group(1), re.sub(r"\s", "", found.group(2))
+        if (aggregate, keys) not in names:
+            try:
+                with _quiet_probes():
+                    plain.groupBy(*keys.split(",")).agg(F.expr(aggregate))
+            except PySparkException:
+                return found.group(0)
+        return f"`{names.setdefault((aggregate, keys), f'__group_stat_{len(names)}')}`"
+
+    texts = {i: _GROUP_AGGREGATE.sub(column, text) for i, text in texts.items()}
+    for keys in dict.fromkeys(keys for _, keys in names):
+        frame = with_group_stats(frame, keys.split(","), {name: F.expr(a) for (a, k), name in names.items() if k == keys})
+    return frame, texts, list(names.values())
+
+
 def apply_rules(df: DataFrame, rules: Sequence[Rule], conditions: Sequence[NamedCondition] = (),
                 label_col: str = LABEL_COLUMN, default: str = DEFAULT_LABEL,
                 resolution: str = "last_match", tie_break: str = "declared", strict: bool = False,
@@ -328,16 +359,17 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], conditions: Sequence[Named
     valid = [c.rule for c in checks if c.valid]
     reads = {c.rule.rule_id for c in checks if c.valid and c.reads_label}
     order = application_order(valid, resolution, tie_break)
+    frame, texts, group_stats = _without_group_windows(frame, {id(r): rule_sql(r) for r in order}, label_col)
     if reset or label_col not in frame.columns:
         frame = frame.withColumn(label_col, F.lit(default).cast("string"))
     idx = {id(r): i for i, r in enumerate(order)}
     for seg in _segments(order, reads):
         if trace:
-            frame = frame.withColumns({match_column(idx[id(r)]): F.expr(f"coalesce({_wrap(rule_sql(r))}, FALSE)")
+            frame = frame.withColumns({match_column(idx[id(r)]): F.expr(f"coalesce({_wrap(texts[id(r)])}, FALSE)")
                                        for r in seg})
             conds = [(f"`{match_column(idx[id(r)])}`", r) for r in seg]
         else:
-            conds = [(_wrap(rule_sql(r)), r) for r in seg]
+            conds = [(_wrap(texts[id(r)]), r) for r in seg]
         if conds:
             frame = frame.withColumn(label_col, _fold(conds, default, label_col))
     if trace:
@@ -345,6 +377,7 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], conditions: Sequence[Named
                            for r in reversed(order))
         winner = F.expr(f"CASE{branches}\nEND") if order else F.lit(None).cast("string")
         frame = frame.withColumn(WINNER_COLUMN, winner)
+    frame = frame.drop(*group_stats)
     if added and not keep_conditions:
         frame = frame.drop(*added)
     return Labelled(frame, order, skipped, skipped_conds, reads)

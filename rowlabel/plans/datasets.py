@@ -34,8 +34,9 @@ ROLLUPS: dict[str, RollupBuilder] = {"customer_rollup": order_rollup}
 
 def dataset_sources(spark: SparkSession, data_dir: str, spec: DatasetSpec,
                     register_views: bool = False) -> dict[str, DataFrame]:
-    """Bind every table of a spec to its Parquet file in ``data_dir`` (or its own path)."""
-    items = [(t, "file", spec.paths.get(t) or table_path(data_dir, t)) for t in spec.tables]
+    """Bind every table of a spec to its catalog table, its own path or its Parquet file in ``data_dir``."""
+    items = [(t, "table", spec.catalog[t]) if t in spec.catalog else (t, "file", spec.paths.get(t) or table_path(data_dir, t))
+             for t in spec.tables]
     return bind_sources(spark, items, register_views)
 
 

@@ -18,14 +18,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections import Counter
 from dataclasses import dataclass, field
-from typing import Any, Sequence
+from typing import Any, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from ..operators.rules import Labelled, apply_rules, rule_outputs
+from ..operators.rules import Labelled, apply_rules, match_column
 from ..operators.select import select_output_columns
 from ..session import fresh_path, materialize
 from ..sources.config_table import config_from_table
@@ -37,6 +38,9 @@ from .datasets import load_dataset
 
 log = logging.getLogger("rowlabel.engine")
 
+#: names the folder of each run in an output that is appended to
+RUN_COLUMN = "run_id"
+
 RUN_SCHEMA = StructType([StructField("scenario", StringType(), False),
                          StructField("succeeded", BooleanType(), False),
                          StructField("rows_written", LongType(), True)])
@@ -44,24 +48,36 @@ RUN_SCHEMA = StructType([StructField("scenario", StringType(), False),
 
 @dataclass
 class Engine:
-    """Configuration plus the rule and condition definition tables."""
+    """A configuration, and the rule and condition definition tables if there are any.
+
+    Scenarios are a mapping by name, or a list of mappings that hold their ``name``. Rules and
+    conditions come from the scenario itself, in its order, then from the definition tables.
+    """
 
     config: dict[str, dict[str, Any]]
-    rule_defs: DataFrame
-    condition_defs: DataFrame
+    rule_defs: DataFrame | None = None
+    condition_defs: DataFrame | None = None
     _rule_rows: list | None = field(default=None, repr=False)
     _condition_rows: list | None = field(default=None, repr=False)
 
+    def __post_init__(self) -> None:
+        scenarios = self.config.get("scenarios") or {}
+        if not isinstance(scenarios, Mapping):
+            names = [s.get("name") for s in scenarios]
+            if None in names or len(set(names)) < len(names):
+                raise ValueError(f"scenarios need names of their own: {names}")
+            self.config = {**self.config, "scenarios": dict(zip(names, scenarios))}
+
     def rule_rows(self) -> list:
         """All rule definition rows, read once (a small definition table)."""
         if self._rule_rows is None:
-            self._rule_rows = [r.asDict() for r in self.rule_defs.collect()]
+            self._rule_rows = [r.asDict() for r in self.rule_defs.collect()] if self.rule_defs is not None else []
         return self._rule_rows
 
     def condition_rows(self) -> list:
         """All named-condition rows, read once (a small definition table)."""
         if self._condition_rows is None:
-            self._condition_rows = [r.asDict() for r in self.condition_defs.collect()]
+            self._condition_rows = [r.asDict() for r in self.condition_defs.collect()] if self.condition_defs is not None else []
         return self._condition_rows
 
     @property
@@ -88,9 +104,12 @@ class Engine:
         base = ScenarioSpec.from_dict(name, scenarios[name])
         rules = sorted((r for r in self.rule_rows() if r["scenario"] == name), key=lambda r: r["rule_id"])
         conds = [c for c in self.condition_rows() if c["scenario"] == name]
-        return ScenarioSpec(name, base.dataset, base.output,
-                            tuple(Rule.from_dict(r, i) for i, r in enumerate(rules)),
-                            tuple(NamedCondition.from_dict(c) for c in conds))
+        every = (*base.rules, *(Rule.from_dict(r, i) for i, r in enumerate(rules)))
+        twice = sorted(i for i, n in Counter(r.rule_id for r in every).items() if n > 1)
+        if twice:
+            raise ValueError(f"scenario {name!r} has more than one rule with the id {', '.join(twice)}")
+        return ScenarioSpec(name, base.dataset, base.output, every,
+                            (*base.conditions, *(NamedCondition.from_dict(c) for c in conds)))
 
 
 def load_engine(spark: SparkSession, data_dir: str) -> Engine:
@@ -101,10 +120,9 @@ def load_engine(spark: SparkSession, data_dir: str) -> Engine:
 
 def label_scenario(dataset: DataFrame, scenario: ScenarioSpec, default: str = DEFAULT_LABEL,
                    trace: bool = False) -> Labelled:
-    """Label a dataset with a scenario's table-driven rules: descending priority,
-    ties by ascending rule id, invalid rules skipped and reported."""
-    out = apply_rules(dataset, scenario.rules, scenario.conditions, default=default,
-                      tie_break="rule_id", trace=trace)
+    """Label a dataset with a scenario's rules: descending priority, ties in the order of the
+    scenario (stored rules ascend by id), invalid rules skipped and reported."""
+    out = apply_rules(dataset, scenario.rules, scenario.conditions, default=default, trace=trace)
     for rule_id, reason in out.skipped:
         log.warning("scenario %s skipped rule %s: %s", scenario.name, rule_id, reason)
     return out
@@ -124,8 +142,12 @@ class ScenarioRun:
 
 
 def run_scenario(spark: SparkSession, engine: Engine, name: str, data_dir: str, output_root: str,
-                 dataset: DataFrame | None = None, as_of: str | None = None) -> ScenarioRun:
-    """Resolve, load, label, trim and write one scenario (raises on failure)."""
+                 dataset: DataFrame | None = None, as_of: str | None = None, run_id: str | None = None) -> ScenarioRun:
+    """Resolve, load, label, trim and write one scenario (raises on failure).
+
+    In append mode every run has a folder of its own in the output. Repeating a run, say after a
+    stop, replaces what it had written and leaves all others alone.
+    """
     sc = engine.scenario(name)
     spec = engine.dataset_spec(sc.dataset)
     frame = dataset if dataset is not None else load_dataset(spark, data_dir, spec, as_of or engine.run_date)
@@ -134,9 +156,11 @@ def run_scenario(spark: SparkSession, engine: Engine, name: str, data_dir: str,
     if len(set(out.columns)) != len(out.columns):
         raise ValueError(f"scenario {name!r} output has duplicate column names: {out.columns}")
     path = sc.output.path or f"{output_root.rstrip('/')}/{name}"
-    before = count_output(spark, path, sc.output.format) if sc.output.mode == "append" else 0
-    write_frame(out, path, sc.output.format, sc.output.mode)
-    rows = count_output(spark, path, sc.output.format) - before
+    target, mode = path, sc.output.mode
+    if mode == "append":
+        target, mode = f"{path}/{RUN_COLUMN}={run_id or uuid.uuid4().hex}", "overwrite"
+    write_frame(out, target, sc.output.format, mode)
+    rows = count_output(spark, target, sc.output.format)
     return ScenarioRun(name, True, rows, path, labelled.skipped)
 
 
@@ -145,23 +169,25 @@ def write_rule_outputs(spark: SparkSession, engine: Engine, name: str, data_dir:
     """Write, per rule of a scenario that lists output columns, its matching
     rows (as the rule saw the label) with ``rule_id`` and those columns.
 
-    The traced dataset is written once to the shared folder; every rule's
-    output is then a narrow filter over it. Returns ``{rule_id: path}``.
+    One pass over the dataset finds every rule's rows and writes them by rule; each output is
+    then made from its own rows alone. Returns ``{rule_id: path}``.
     """
     sc = engine.scenario(name)
-    spec = engine.dataset_spec(sc.dataset)
-    frame = dataset if dataset is not None else load_dataset(spark, data_dir, spec, engine.run_date)
-    traced = apply_rules(frame, sc.rules, sc.conditions, default=engine.default_label, tie_break="rule_id",
-                         trace=True, keep_conditions=True)
-    wanted = [r for r in traced.applied if r.output_columns]
+    frame = dataset if dataset is not None else load_dataset(spark, data_dir, engine.dataset_spec(sc.dataset), engine.run_date)
+    traced = apply_rules(frame, sc.rules, sc.conditions, default=engine.default_label, trace=True, keep_conditions=True)
+    for rule_id, reason in traced.skipped:
+        log.warning("scenario %s skipped rule %s: %s", name, rule_id, reason)
+    wanted = [(i, r) for i, r in enumerate(traced.applied) if r.output_columns]
     if not wanted:
         return {}
-    traced.frame = materialize(traced.frame, spark, f"traced-{name}")
+    matched = F.array_compact(F.array(*[F.when(F.col(match_column(i)), F.lit(r.rule_id)) for i, r in wanted]))
+    columns = list(dict.fromkeys(c for _, r in wanted for c in r.output_columns))
+    rows = materialize(traced.frame.select(F.explode(matched).alias("_rule"), *columns), spark, f"matches-{name}", "_rule")
     paths = {}
-    for rule_id, out in rule_outputs(traced).items():
-        path = f"{output_root.rstrip('/')}/{name}/rule_outputs/{rule_id}"
-        write_frame(out, path, "parquet", "overwrite")
-        paths[rule_id] = path
+    for _, rule in wanted:
+        paths[rule.rule_id] = f"{output_root.rstrip('/')}/{name}/rule_outputs/{rule.rule_id}"
+        out = rows.where(F.col("_rule") == rule.rule_id).select(F.lit(rule.rule_id).alias("rule_id"), *rule.output_columns)
+        write_frame(out, paths[rule.rule_id], "parquet", "overwrite")
     return paths
 
 
@@ -171,7 +197,7 @@ def read_output(spark: SparkSession, run: ScenarioRun, fmt: str, columns: Sequen
     if fmt == "csv":
         reader = reader.option("header", True).option("inferSchema", True)
     df = reader.load(run.path)
-    return df.select(*columns) if columns else df
+    return df.select(*columns) if columns else df.drop(RUN_COLUMN)
 
 
 def _run_log_path(output_root: str) -> str:
@@ -226,7 +252,7 @@ def run_all_scenarios(spark: SparkSession, engine: Engine, data_dir: str, output
     executed = 0
     for n in names:
         if n in done:
-            sc_path = f"{output_root.rstrip('/')}/{n}"
+            sc_path = engine.scenario(n).output.path or f"{output_root.rstrip('/')}/{n}"
             runs.append(ScenarioRun(n, True, done[n], sc_path, resumed=True))
             continue
         if stop_after is not None and executed >= stop_after:
@@ -239,7 +265,7 @@ def run_all_scenarios(spark: SparkSession, engine: Engine, data_dir: str, output
             if sc.dataset not in shared and len(pending) > 1:
                 shared[sc.dataset] = materialize(load_dataset(spark, data_dir, spec, engine.run_date),
                                                  spark, f"dataset-{sc.dataset}")
-            run = run_scenario(spark, engine, n, data_dir, output_root, shared.get(sc.dataset))
+            run = run_scenario(spark, engine, n, data_dir, output_root, shared.get(sc.dataset), run_id=run_id)
             _log_finished(spark, output_root, run_id, run)
         except Exception as exc:
             log.error("scenario %s failed: %s", n, exc)

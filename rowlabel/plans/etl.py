@@ -14,10 +14,10 @@ from ..operators.joins import join_chain
 from ..operators.select import select_alias, select_positional
 from ..session import fresh_path
 from ..sources.config_table import config_from_table
-from ..sources.readers import scan_file, scan_parquet
+from ..sources.readers import scan_file, scan_parquet, scan_table
 from ..sources.writers import write_frame
 from ..specs import EtlJobSpec
-from ..tables import load, table_path
+from ..tables import load, name_tables, table_path
 
 RUN_DATE = "2024-11-11"
 PARTITION_COLUMN = "ds_partition_dt"
@@ -62,7 +62,7 @@ def daily_snapshot_etl(spark: SparkSession, data_dir: str, run_date: str = RUN_D
     """The configured daily snapshot job for one run date, written as Parquet and
     read back: live status rows of the day left-joined to that day's names."""
     spec = etl_spec(spark, data_dir)
-    frames = [load(spark, data_dir, t) for t in spec.tables]
+    frames = spec_frames(spark, data_dir, spec)
     out = run_snapshot_job(spark, spec, frames, run_date)
     path = output_path or fresh_path(spark, "daily_snapshot")
     write_frame(out, path, "parquet", "overwrite")
@@ -106,7 +106,7 @@ def snapshot_etl_backfill(spark: SparkSession, data_dir: str, first: str = "2024
     """The daily snapshot job for every run date in a range, written with one
     partition per date (rerunning a date replaces only that partition)."""
     spec = etl_spec(spark, data_dir)
-    frames = [load(spark, data_dir, t) for t in spec.tables]
+    frames = spec_frames(spark, data_dir, spec)
     out = snapshot_backfill(spark, spec, frames, first, last)
     path = output_path or fresh_path(spark, "snapshot_backfill")
     write_frame(out, path, "parquet", "overwrite", partition_by=["run_date"])
@@ -114,6 +114,36 @@ def snapshot_etl_backfill(spark: SparkSession, data_dir: str, first: str = "2024
     return spark.read.parquet(path).select("run_date", *names)
 
 
+#: the daily customer extract: live snapshot rows with name, e-mail and label
+CUSTOMER_EXTRACT = {
+    "tables": ["status_snapshots", "name_snapshots", "customer_master", "account_features"],
+    "ftype": ["table", "table", "table", "table"],
+    "table_alias": ["a", "b", "c", "f"],
+    "filter_conditions": [{PARTITION_COLUMN: RUN_DATE, "ds_record_status": 1}, {PARTITION_COLUMN: RUN_DATE}],
+    "join_conditions": ["a.id = b.id", "a.id = c.customer_id", "c.customer_id = f.customer_id AND c.segment = f.customer_segment"],
+    "join_type": ["left", "left", "left", "left"],
+    "columns_alias": {"a.id": "id", "b.name": "b", "c.email": "email", "f.high_casa_customer": "high_casa"},
+}
+
+
+def spec_frames(spark: SparkSession, data_dir: str, spec: EtlJobSpec) -> list[DataFrame]:
+    """The inputs of a job: catalog tables by name, files from the data folder."""
+    return [scan_table(spark, t) if kind == "table" else load(spark, data_dir, t) for t, kind in zip(spec.tables, spec.kinds)]
+
+
+def customer_extract_etl(spark: SparkSession, data_dir: str, job: Mapping[str, Any] = CUSTOMER_EXTRACT, run_date: str = RUN_DATE,
+                         output_path: str | None = None) -> DataFrame:
+    """The daily customer extract from four catalog tables, written as Parquet and read back.
+
+    The tables of the data folder are named in the session's catalog first.
+    """
+    spec = EtlJobSpec.from_dict(job)
+    name_tables(spark, data_dir, *spec.tables)
+    path = output_path or fresh_path(spark, "customer_extract")
+    write_frame(run_snapshot_job(spark, spec, spec_frames(spark, data_dir, spec), run_date), path, "parquet", "overwrite")
+    return spark.read.parquet(path)
+
+
 AGE_CUTS = (18, 65)
 AGE_GROUPS = ("Minor", "Adult", "Senior")
 
@@ -201,8 +231,11 @@ def join_select(spark: SparkSession, data_dir: str, spec: Mapping[str, Any]) ->
         if key not in spec:
             raise ValueError(f"join spec is missing {key!r}")
     frames = [load(spark, data_dir, t) for t in spec["tables"]]
-    joined = join_chain(frames, spec["table_aliases"], spec["join_conditions"], spec["join_type"])
-    sel = spec["selected_columns"]
+    conditions = [[c] if isinstance(c, str) else c for c in spec["join_conditions"]]
+    joined = join_chain(frames, spec["table_aliases"], conditions, spec["join_type"])
+    sel = spec.get("columns_alias")
+    if not isinstance(sel, Mapping):
+        sel = spec["selected_columns"]
     if isinstance(sel, Mapping):
         return select_alias(joined, list(sel.items()))
     return select_positional(joined, sel, spec.get("columns_alias"))
@@ -231,6 +264,13 @@ FROM (SELECT * FROM status_snapshots
 LEFT JOIN (SELECT * FROM name_snapshots WHERE ds_partition_dt BETWEEN DATE '2024-11-01' AND DATE '2024-11-14') b
   ON a.id = b.id AND a.ds_partition_dt = b.ds_partition_dt
 """
+CUSTOMER_EXTRACT_ETL_SQL = """
+SELECT a.id, b.name AS b, c.email, f.high_casa_customer AS high_casa
+FROM (SELECT * FROM status_snapshots WHERE ds_partition_dt = DATE '2024-11-11' AND ds_record_status = 1) a
+LEFT JOIN (SELECT * FROM name_snapshots WHERE ds_partition_dt = DATE '2024-11-11') b ON a.id = b.id
+LEFT JOIN customer_master c ON a.id = c.customer_id
+LEFT JOIN account_features f ON c.customer_id = f.customer_id AND c.segment = f.customer_segment
+"""
 CUSTOMER_AGE_GROUP_ETL_SQL = """
 SELECT customer_id, customer_name AS name, email,
        CASE WHEN age IS NULL THEN NULL WHEN age < 18 THEN 'Minor' WHEN age < 65 THEN 'Adult' ELSE 'Senior' END

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import bands
+from ..operators.joins import join_on_sql
 from ..operators.rollup import entity_rollup as _entity_rollup, with_group_stats
 from ..operators.rules import (Labelled, add_named_conditions, apply_rules, classify_default as _default, sql_literal,
                                classify_rule as _rule, rule_outputs)
 from ..operators.select import select_output_columns
 from ..sources.config_table import conditions_from_table, config_from_table, rules_from_table
 from ..sources.readers import bind_sources
-from ..specs import DatasetSpec, NamedCondition, Rule
+from ..specs import DEFAULT_LABEL, DatasetSpec, NamedCondition, Rule
 from ..tables import load, table_path
 from .datasets import load_dataset
 
@@ -153,7 +154,7 @@ CUSTOMER_SCENARIOS = ("high_value_customers", "inactive_customers", "churn_watch
 
 
 def label_columns(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule], Sequence[NamedCondition]]],
-                  prefix: str = "__label_") -> tuple[DataFrame, list[tuple[str, str]]]:
+                  prefix: str = "__label_", default: str = DEFAULT_LABEL) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Add one label column per scenario (``<prefix><i>``) in a single pass.
 
     Returns the frame and ``(scenario, column)`` pairs. A scenario that cannot be
@@ -162,7 +163,7 @@ def label_columns(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule], Sequ
     cols: list[tuple[str, str]] = []
     frame = df
     for name, (rules, conds) in scenarios.items():
-        out = apply_rules(frame, rules, conds, tie_break="rule_id")
+        out = apply_rules(frame, rules, conds, default=default, tie_break="rule_id")
         column = f"{prefix}{len(cols)}"
         frame = out.frame.withColumnRenamed("classification", column)
         cols.append((name, column))
@@ -170,7 +171,7 @@ def label_columns(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule], Sequ
 
 
 def label_each_scenario(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule], Sequence[NamedCondition]]],
-                        key: str = "customer_id") -> DataFrame:
+                        key: str = "customer_id", default: str = DEFAULT_LABEL) -> DataFrame:
     """Label one input once per scenario and stack the results.
 
     Each scenario's label is computed as its own column in a single pass over
@@ -178,7 +179,7 @@ def label_each_scenario(df: DataFrame, scenarios: dict[str, tuple[Sequence[Rule]
     input row: N scenarios give N times the rows, no deduplication. A scenario
     that cannot be labelled raises.
     """
-    frame, cols = label_columns(df, scenarios)
+    frame, cols = label_columns(df, scenarios, default=default)
     if not cols:
         raise ValueError("no scenario could be labelled")
     pairs = ", ".join(f"{sql_literal(n)}, `{c}`" for n, c in cols)
@@ -203,16 +204,26 @@ def union_scenarios(spark: SparkSession, data_dir: str, names: Sequence[str] = C
 
 
 def expr_scalar_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules built from string, date and length functions over every order row."""
+    """Rules and join conditions built from string, date, math and JSON functions, over every order row.
+
+    An order is recently active if its customer is active and it is at most 30 days older than
+    the configured run date, which the configuration holds as JSON text.
+    """
     rules = (
+        Rule("recent_active", "customer_is_active AND is_recent", "Recent Active"),
+        Rule("tiny_amount", "abs(amount) < 10", "Tiny Amount"),
         Rule("weekend_web", "dayofweek(order_ts) IN (1, 7) AND lower(trim(channel)) = 'web'", "Weekend Web"),
         Rule("long_note", "char_length(note) > 1000", "Long Note"),
         Rule("legacy_status", "lower(trim(order_status)) = 'canceled'", "Legacy Status"),
     )
-    orders = load(spark, data_dir, "purchase_orders").select(
-        "order_id", "ingested_at", "order_ts", "channel", "note", "order_status")
-    out = apply_rules(orders, rules, strict=True).frame
-    return out.select("order_id", "ingested_at", "classification")
+    customers = load(spark, data_dir, "customer_master").select("customer_id", "status", F.lit(True).alias("customer_is_active"))
+    settings = load(spark, data_dir, "engine_config").where("category = 'global' AND key = 'run_date'").select("value", F.lit(True).alias("is_recent"))
+    joined = join_on_sql(load(spark, data_dir, "purchase_orders").alias("o"), customers.alias("c"),
+                         ["o.customer_id = c.customer_id", "lower(trim(c.status)) = 'active'"])
+    joined = join_on_sql(joined, settings.alias("g"), [
+        "datediff(try_cast(from_json(concat('[', g.value, ']'), 'array<string>')[0] AS date), to_date(o.order_ts)) BETWEEN 0 AND 30"])
+    return apply_rules(joined.select("o.*", "customer_is_active", "is_recent"), rules, strict=True).frame.select(
+        "order_id", "ingested_at", "classification")
 
 
 def expr_window_subquery(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -381,12 +392,17 @@ SELECT customer_id, 'churn_watch', {_churn_case()} FROM r
 """
 
 EXPR_SCALAR_FUNCTIONS_SQL = """
-SELECT order_id, ingested_at,
-       CASE WHEN lower(trim(order_status)) = 'canceled' THEN 'Legacy Status'
-            WHEN length(note) > 1000 THEN 'Long Note'
-            WHEN dayofweek(order_ts) IN (0, 6) AND lower(trim(channel)) = 'web' THEN 'Weekend Web'
+SELECT o.order_id, o.ingested_at,
+       CASE WHEN lower(trim(o.order_status)) = 'canceled' THEN 'Legacy Status'
+            WHEN length(o.note) > 1000 THEN 'Long Note'
+            WHEN dayofweek(o.order_ts) IN (0, 6) AND lower(trim(o.channel)) = 'web' THEN 'Weekend Web'
+            WHEN abs(o.amount) < 10 THEN 'Tiny Amount'
+            WHEN c.customer_id IS NOT NULL AND g.key IS NOT NULL THEN 'Recent Active'
             ELSE 'Unclassified' END AS classification
-FROM purchase_orders
+FROM purchase_orders o
+LEFT JOIN customer_master c ON o.customer_id = c.customer_id AND lower(trim(c.status)) = 'active'
+LEFT JOIN (SELECT * FROM engine_config WHERE category = 'global' AND key = 'run_date') g
+  ON date_diff('day', CAST(o.order_ts AS DATE), CAST(g.value ->> '$' AS DATE)) BETWEEN 0 AND 30
 """
 
 SEGMENT_AVERAGE_LABELS_SQL = f"""

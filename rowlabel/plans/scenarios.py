@@ -152,7 +152,7 @@ def rule_label_summary(spark: SparkSession, data_dir: str,
     aggregation (combined map-side)."""
     engine = load_engine(spark, data_dir)
     scen = {n: (engine.scenario(n).rules, engine.scenario(n).conditions) for n in names}
-    stacked = label_each_scenario(table_dataset(spark, data_dir), scen)
+    stacked = label_each_scenario(table_dataset(spark, data_dir), scen, default=engine.default_label)
     return stacked.groupBy("scenario", "classification").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -163,7 +163,7 @@ def rule_unclassified_share(spark: SparkSession, data_dir: str,
     covering the data. All scenarios are labelled in one pass."""
     engine = load_engine(spark, data_dir)
     scen = {n: (engine.scenario(n).rules, engine.scenario(n).conditions) for n in names}
-    stacked = label_each_scenario(table_dataset(spark, data_dir), scen)
+    stacked = label_each_scenario(table_dataset(spark, data_dir), scen, default=engine.default_label)
     unclassified = F.count_if(F.col("classification") == F.lit(engine.default_label))
     return stacked.groupBy("scenario").agg(
         F.count(F.lit(1)).alias("rows"), unclassified.alias("unclassified"),
@@ -271,10 +271,10 @@ def scenario_label_drift(spark: SparkSession, data_dir: str, before: str = "2024
     labels = []
     for tag, view in (("before", views[0]), ("after", views[1])):
         current = frame.withColumns({m: F.col(c) for m, c in view.items()})
-        frame, cols = label_columns(current, scen, prefix=f"__{tag}_")
+        frame, cols = label_columns(current, scen, f"__{tag}_", engine.default_label)
         frame = frame.drop(*view.keys())
         labels += [(n, tag, c) for n, c in cols]
-    stack = ", ".join(f"'{n}', '{tag}', `{c}`" for n, tag, c in labels)
+    stack = ", ".join(f"{sql_literal(n)}, '{tag}', `{c}`" for n, tag, c in labels)
     rows = frame.select(F.expr(f"stack({len(labels)}, {stack}) AS (scenario, run, classification)"))
     counts = rows.groupBy("scenario", "classification").agg(
         F.count_if(F.col("run") == "before").alias("rows_before"),

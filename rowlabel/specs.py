@@ -99,26 +99,33 @@ class JoinStep:
 
 @dataclass(frozen=True)
 class DatasetSpec:
-    """``{base_table, tables: [{name, path?}], joins: [{table, conditions, type}]}``."""
+    """``{base_table, tables: [{name, path? or table?}], joins: [{table, conditions, type}]}``.
+
+    A table is read from its path, by its name in the catalog if ``table`` gives one (or if its
+    ``ftype`` is ``table``), else from the data folder.
+    """
 
     name: str
     base_table: str
     tables: tuple[str, ...]
     joins: tuple[JoinStep, ...] = ()
     paths: Mapping[str, str] = field(default_factory=dict)
+    catalog: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_dict(cls, name: str, d: Mapping[str, Any]) -> "DatasetSpec":
-        tables, paths = [], {}
+        tables, paths, catalog = [], {}, {}
         for t in d.get("tables") or ():
             if isinstance(t, str):
                 tables.append(t)
             else:
                 tables.append(t["name"])
-                if t.get("path"):
+                if t.get("table") or t.get("ftype") == "table":
+                    catalog[t["name"]] = t.get("table") or t.get("path") or t["name"]
+                elif t.get("path"):
                     paths[t["name"]] = t["path"]
         return cls(name, d.get("base_table") or (tables[0] if tables else ""), tuple(tables),
-                   tuple(JoinStep.from_dict(j) for j in d.get("joins") or ()), paths)
+                   tuple(JoinStep.from_dict(j) for j in d.get("joins") or ()), paths, catalog)
 
 
 @dataclass(frozen=True)
@@ -160,22 +167,32 @@ class EtlJobSpec:
     """A snapshot ETL job given as parallel lists, one entry per table.
 
     ``filter_conditions[i]`` is a ``{column: value}`` conjunction applied to
-    table ``i`` before any join; ``join_conditions[k]`` is a list of
-    ``[left, op, right]`` triples for step ``k``; ``join_type`` is a scalar or
-    one type per step (with one per table, the first is ignored).
+    table ``i`` before any join; ``join_conditions[k]`` is a SQL text, or a list of
+    ``[left, op, right]`` triples and SQL texts, for step ``k``; ``join_type`` is a scalar or
+    one type per step (with one per table, the first is ignored). ``columns_alias`` is a list of
+    names for ``selected_columns``, or a mapping from column to name that does without them.
+    ``kinds[i]`` (key ``ftype``) tells where table ``i`` is: ``table`` in the catalog, else a file.
     """
 
     tables: tuple[str, ...]
     aliases: tuple[str, ...]
     filters: tuple[Mapping[str, Any], ...]
-    join_conditions: tuple[tuple[tuple[str, str, str], ...], ...]
+    join_conditions: tuple[Step, ...]
     join_types: tuple[str, ...]
     selected_columns: tuple[str, ...]
     columns_alias: tuple[str, ...]
+    kinds: tuple[str, ...] = ()
 
     @classmethod
     def from_dict(cls, d: Mapping[str, Any]) -> "EtlJobSpec":
         tables = tuple(d["tables"])
+        kinds = d.get("ftype") or "file"
+        kinds = tuple(kinds for _ in tables) if isinstance(kinds, str) else tuple(kinds)
+        if len(kinds) != len(tables) or not set(kinds) <= {"file", "table"}:
+            raise ValueError(f"ftype must be 'file' or 'table' for each of {len(tables)} tables, not {kinds}")
+        selected, names = d.get("selected_columns") or (), d.get("columns_alias") or ()
+        if isinstance(names, Mapping):
+            selected, names = names.keys(), names.values()
         aliases = tuple(d.get("table_aliases") or d.get("table_alias") or tables)
         filters = d.get("filter_conditions") or [{} for _ in tables]
         if isinstance(filters, Mapping):
@@ -196,16 +213,25 @@ class EtlJobSpec:
         if len(types) != len(steps):
             raise ValueError(f"join_type has {len(types)} entries for {len(steps)} join steps")
         return cls(tables, aliases, filters, steps, types,
-                   tuple(d.get("selected_columns") or ()), tuple(d.get("columns_alias") or ()))
+                   tuple(selected), tuple(names), kinds)
+
+
+_OPERATORS = {"==", "=", "!=", "<>", ">", "<", ">=", "<=", "<=>"}
+
+#: the conditions of one join step: SQL texts and [left, op, right] triples
+Step = tuple[str | tuple[str, str, str], ...]
 
 
-def _normalise_steps(raw: Sequence[Any], n_steps: int) -> tuple[tuple[tuple[str, str, str], ...], ...]:
-    """Accept one triple, a list of triples, or one list of triples per step."""
+def _normalise_steps(raw: str | Sequence[Any], n_steps: int) -> tuple[Step, ...]:
+    """Accept a text or triple, a list of them, or one list of them per step."""
     def is_triple(x: Any) -> bool:
-        return isinstance(x, (list, tuple)) and len(x) == 3 and all(isinstance(v, str) for v in x)
+        return (isinstance(x, (list, tuple)) and len(x) == 3 and all(isinstance(v, str) for v in x)
+                and x[1].strip() in _OPERATORS)
 
     if not raw:
         return tuple(() for _ in range(max(n_steps, 0)))
+    if isinstance(raw, str):
+        raw = [raw]
     if is_triple(raw):
         raw = [[raw]]
     elif all(is_triple(x) for x in raw):
@@ -213,7 +239,7 @@ def _normalise_steps(raw: Sequence[Any], n_steps: int) -> tuple[tuple[tuple[str,
         raw = [[t] for t in raw] if len(raw) == n_steps and n_steps > 1 else [list(raw)]
     out = []
     for step in raw:
-        if is_triple(step):
+        if isinstance(step, str) or is_triple(step):
             step = [step]
-        out.append(tuple(tuple(t) for t in step))
+        out.append(tuple(t if isinstance(t, str) else tuple(t) for t in step))
     return tuple(out)

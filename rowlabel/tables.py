@@ -12,3 +12,9 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its stored schema."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def name_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
+    """Let the session's catalog find tables of a data folder by name (as temporary views)."""
+    for name in names:
+        load(spark, data_dir, name).createOrReplaceTempView(name)

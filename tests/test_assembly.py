@@ -123,7 +123,7 @@ def test_left_join_split_equals_plain_left_join(spark):
     assert split.count() == 2 * 50 + 3
 
 
-def test_age_groups_change_at_18_and_65(spark):
+def test_age_groups_change_at_18_and_65(spark, tmp_path):
     ages = {"a": 17, "b": 18, "c": 64, "d": 65, "e": None}
     df = spark.createDataFrame([(k, None, None, v, 0) for k, v in ages.items()],
                                "customer_id string, name string, email string, age long, total_purchases long")
@@ -132,8 +132,9 @@ def test_age_groups_change_at_18_and_65(spark):
     assert out.columns == ["customer_id", "name", "email", "age_group", "total_purchases"]
     groups = {r["customer_id"]: r["age_group"] for r in out.collect()}
     assert groups["a"] != groups["b"] == groups["c"] != groups["d"] and groups["e"] is None
-    job = CustomerAgeGroupJob(spark, "/in/customers.parquet", "/out/groups")
-    assert (job.spark, job.input_path, job.output_path) == (spark, "/in/customers.parquet", "/out/groups")
+    df.write.parquet(str(tmp_path / "people.parquet"))
+    written = CustomerAgeGroupJob(spark, str(tmp_path / "people.parquet"), str(tmp_path / "groups")).run()
+    assert {r["customer_id"]: r["age_group"] for r in written.collect()} == groups
 
 
 def test_one_table_joined_twice_through_the_first_alias(spark):

@@ -3,7 +3,7 @@ sf0.01 tables and on the small tables with nulls, copies and repeated keys."""
 
 import pytest
 
-from rowlabel.plans import assembly, etl, io, labelling, models, orders, scenarios
+from rowlabel.plans import assembly, etl, history, io, labelling, models, orders, rule_sets, scenarios
 
 from .oracle import assert_same, duck
 
@@ -83,6 +83,14 @@ CASES = {
     "ml_accuracy": (models.ml_accuracy, models.ML_ACCURACY_SQL),
     "ml_confusion": (models.ml_confusion, models.ML_CONFUSION_SQL),
     "ml_class_report": (models.ml_class_report, models.ML_CLASS_REPORT_SQL),
+    "rule_threshold_search": (models.rule_threshold_search, models.RULE_THRESHOLD_SEARCH_SQL),
+    "inactive_account_orders": (history.inactive_account_orders, history.INACTIVE_ACCOUNT_ORDERS_SQL),
+    "snapshot_change_log": (history.snapshot_change_log, history.SNAPSHOT_CHANGE_LOG_SQL),
+    "monthly_label_history": (history.monthly_label_history, history.MONTHLY_LABEL_HISTORY_SQL),
+    "scenario_rule_outputs": (rule_sets.scenario_rule_outputs, rule_sets.SCENARIO_RULE_OUTPUTS_SQL),
+    "rule_change_impact": (rule_sets.rule_change_impact, rule_sets.RULE_CHANGE_IMPACT_SQL),
+    "plain_config_scenarios_job": (rule_sets.plain_config_scenarios_job, rule_sets.PLAIN_CONFIG_SCENARIOS_JOB_SQL),
+    "customer_extract_etl": (etl.customer_extract_etl, etl.CUSTOMER_EXTRACT_ETL_SQL),
 }
 
 #: jobs that write one partition per arrival day are slow on the many-day
