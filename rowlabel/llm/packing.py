@@ -9,16 +9,17 @@ left at the end of a task is cut at powers of two, which need no padding.
 
 from __future__ import annotations
 
-import os
+import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from rowlabel.llm.words import slices
@@ -27,7 +28,10 @@ CAPACITY = 2048
 PADDING = 16
 END = 1
 LONGEST = 1 << 18
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BETWEEN_WORDS = re.compile(r"(?<=[!-~])(?= [A-Za-z0-9])")
+_UNCOMMON = re.compile(r"[^\x00-\u0500\u2000-\u206f]").search
+_ENDLESS_SPACE = re.compile(r"\s{50000}").search
 
 PIECES = "doc_id long, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
 
@@ -60,6 +64,43 @@ def text_parts(text: str) -> Iterator[str]:
     yield text[at:]
 
 
+class TextEncoder:
+    """Ids of texts by a byte-level BPE tokenizer, given as its JSON text.
+
+    Its ids must follow the order of its merges; they then rank the merges, which
+    is all that the faster of the two libraries here needs. Texts with special
+    tokens, endless white space or characters whose class differs between
+    versions of Unicode go to the other one, which reads the whole definition.
+    """
+
+    def __init__(self, definition: str):
+        held = json.loads(definition)
+        # a byte is written as the character of that number if it prints, else as one from 256 on
+        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in printed]
+        byte_of = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        self.special = [t["content"] for t in held["added_tokens"]]
+        vocab = held["model"]["vocab"]
+        merged = [vocab[m.replace(" ", "") if isinstance(m, str) else "".join(m)] for m in held["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of this tokenizer do not follow the order of its merges")
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in vocab.items() if t not in self.special}
+        self.fast = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.full = Tokenizer.from_str(definition)
+        self.full.no_truncation()
+        self.full.no_padding()
+
+    def encode(self, text: str) -> bytes:
+        """The ids as 32-bit integers."""
+        out = array("I")
+        for part in text_parts(text):
+            if _UNCOMMON(part) or any(s in part for s in self.special) or len(part) > 50_000 and _ENDLESS_SPACE(part):
+                out.extend(self.full.encode(part, add_special_tokens=False).ids)
+            else:
+                out.extend(self.fast.encode_ordinary(part))
+        return out.tobytes()
+
+
 class Bins:
     """The sequences that one task fills. A piece is (doc_id, start, ids, doc_tokens)."""
 
@@ -68,11 +109,11 @@ class Bins:
         self.open: dict[int, list[tuple]] = {}
         self.done: list[tuple] = []
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        at = 0
-        for size in (*[self.capacity] * (len(ids) // self.capacity), *self.cuts[len(ids) % self.capacity]):
+    def add(self, doc_id: int | None, ids: bytes) -> None:
+        total, at = len(ids) // 4, 0
+        for size in (*[self.capacity] * (total // self.capacity), *self.cuts[total % self.capacity]):
             held = self.open.setdefault(self.capacity // size, [])
-            held.append((doc_id, at, ids[at:at + size], len(ids)))
+            held.append((doc_id, at, ids[4 * at:4 * (at + size)], total))
             at += size
             if len(held) == self.capacity // size:
                 self.close(held)
@@ -82,22 +123,22 @@ class Bins:
         """Make one sequence of these pieces."""
         offset = 0
         for doc_id, start, ids, total in held:
-            self.done.append((doc_id, start, ids.tobytes(), len(ids), total, self.next_id, offset))
-            offset += len(ids)
+            self.done.append((doc_id, start, ids, len(ids) // 4, total, self.next_id, offset))
+            offset += len(ids) // 4
         self.next_id += 1
 
     def finish(self) -> None:
         """Close what each class still holds, in sequences whose lengths are powers of two."""
         for held in self.open.values():
             rest = list(reversed(held))
-            for size in powers_of_two(sum(len(ids) for _, _, ids, _ in held)):
+            for size in powers_of_two(sum(len(ids) for _, _, ids, _ in held) // 4):
                 taken = []
                 while size:
                     doc_id, start, ids, total = rest.pop()
-                    taken.append((doc_id, start, ids[:size], total))
-                    if len(ids) > size:
-                        rest.append((doc_id, start + size, ids[size:], total))
-                    size -= len(taken[-1][2])
+                    taken.append((doc_id, start, ids[:4 * size], total))
+                    if len(ids) > 4 * size:
+                        rest.append((doc_id, start + size, ids[4 * size:], total))
+                    size -= len(taken[-1][2]) // 4
                 self.close(taken)
         self.open = {}
 
@@ -128,17 +169,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder, end = TextEncoder(shared.value), array("I", [END]).tobytes()
         bins = Bins(TaskContext.get().partitionId() << 33, capacity, padding)
-        for batch in slices(batches, "text", 1 << 18):
-            parts = [list(text_parts(text or "")) for text in batch["text"].to_pylist()]
-            found = iter(tokenizer.encode_batch_fast([p for text in parts for p in text], add_special_tokens=False))
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), parts):
-                ids = [i for _ in text for i in next(found).ids]
-                bins.add(doc_id, np.array([*ids, END], "<u4"))
+        for batch in slices(batches, "text", 1 << 20):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                bins.add(doc_id, encoder.encode(text or "") + end)
             yield bins.rows()
         bins.finish()
         yield bins.rows()

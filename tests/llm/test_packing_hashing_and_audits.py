@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from rowlabel.llm.filter_audit import audit_filters, failing_ids, with_labels
 from rowlabel.llm.merkle import address, hash_tree, record_digest, subtree_size
-from rowlabel.llm.packing import END, cuts, pack_documents, powers_of_two, sequences, text_parts
+from rowlabel.llm.packing import END, TextEncoder, cuts, pack_documents, powers_of_two, sequences, text_parts
 
 DOCS = "doc_id long, text string, source string, lang string, ids binary, part string, tree string"
 
@@ -88,6 +88,16 @@ def test_long_texts_are_cut_where_no_token_reaches_across(tokenizer_file):
     assert [i for p in parts for i in tokenizer.encode(p).ids] == tokenizer.encode(text).ids
 
 
+def test_encoding_equals_the_tokenizers_library(tokenizer_file):
+    rng = random.Random(4)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder, tokenizer = TextEncoder(file.read()), Tokenizer.from_file(tokenizer_file)
+    parts = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\u3000", "\x0c", "\x1c", "\x85", "a", "It's", "you'll", "42", "é", "漢字", "!?", "_", "<|endoftext|>", "🙂", "x" * 70]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(3000)]
+    for text in [*texts, " " * 60_000 + "a", "\n" * 60_000 + "a"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_of_an_empty_table(docs, tokenizer_file):
     assert pack_documents(docs.limit(0), tokenizer_file).count() == 0
 
