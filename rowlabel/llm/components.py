@@ -13,23 +13,26 @@ def _to_least(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("u").agg(F.min("v").alias("least")), edges.sparkSession, "components")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node points to one other, which points to none."""
+    more = edges.groupBy("u").agg(F.count("*").alias("n")).where("n > 1").select("u")
+    return more.union(edges.select("u").join(edges.select(F.col("v").alias("u")), "u", "left_semi")).isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Give every node of an edge the smallest node it can reach.
 
     ``edges`` has two long columns, in any direction; loops and repeated edges
     do no harm. Returns node and component for all nodes except those that are
     the smallest of their component. Stars are redrawn around ever smaller
-    nodes, larger neighbours first, then smaller ones, until nothing changes;
+    nodes, larger neighbours first, then smaller ones, until only stars are left;
     the number of passes grows with the logarithm of the longest path.
     """
     spark = edges.sparkSession
     a, b = (F.col(c) for c in edges.columns)
     stars = materialize(edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
                         spark, "components")
-    mark = F.struct(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
-    before = None
-    while (now := stars.agg(mark).first()[0]) != before:
-        before = now
+    while not _are_stars(stars):
         both = stars.union(stars.select("v", "u"))
         large = (both.join(_to_least(both), "u").where("v > u")
                  .select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct())

@@ -36,6 +36,8 @@ _BINS = BANDS * BAND_BINS
 MARKS = 1024
 _ORDER = np.argsort(np.random.default_rng(7).random((_BINS, _BINS)), axis=1).argsort(axis=1).astype(np.uint8)
 _WEIGHTS = mix(np.arange(1, BAND_BINS + 1, dtype=np.uint64)) | np.uint64(1)
+_PAIR = ["doc_id", "other", "group_id", "other_group"]
+_PAIRS = "doc_id long, other long, group_id long, other_group long"
 _BAND = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
 
 
@@ -102,11 +104,14 @@ def _in_shared(members):
     return run
 
 
-def _texts_of(members):
-    """The rows whose id may be in the set."""
+def _sets_of(members, size: int):
+    """Sorted shingle hashes of the documents whose id may be in the set."""
     def run(batches):
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(members.value, mix(batch["doc_id"].to_numpy().view(np.uint64)))))
+            held = batch.filter(pa.array(may_hold(members.value, mix(batch["doc_id"].to_numpy().view(np.uint64)))))
+            for some in slices([held]):
+                sets = [s.tobytes() for s in _shingles(words_of(some["text"], lower=True), size)]
+                yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
     return run
 
 
@@ -115,19 +120,16 @@ def _id_hashes(batches):
         yield pa.RecordBatch.from_arrays([pa.array(mix(batch["doc_id"].to_numpy().view(np.uint64)).view(np.int64))], ["hash"])
 
 
-def _linked(size: int, percent: int):
+def _linked(percent: int):
     """Keep the pairs whose full shingle sets are similar enough."""
     def run(batches):
-        for batch in slices(batches, "text", 1 << 20):
-            left = _shingles(words_of(batch["text"], lower=True), size)
-            right = batch["other_text"].dictionary_encode()
-            right_sets = _shingles(words_of(right.dictionary, lower=True), size)
+        for batch in batches:
             keep = []
-            for s, i in zip(left, right.indices.to_pylist()):
-                t = right_sets[i]
-                both = len(np.intersect1d(s, t, assume_unique=True))
+            for s, t in zip(batch["shingles"], batch["other_shingles"]):
+                s, t = (np.frombuffer(x.as_buffer(), np.uint64) for x in (s, t))
+                both = len(np.intersect1d(s, t, assume_unique=True)) if min(len(s), len(t)) * 100 >= percent * max(len(s), len(t)) else 0
                 keep.append(100 * both >= percent * (len(s) + len(t) - both))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["other"]], ["doc_id", "other"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch[c] for c in _PAIR], _PAIR).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -137,14 +139,12 @@ def marks_of(shingles: np.ndarray) -> np.ndarray:
     return np.where(full, least % np.uint64(255) + np.uint64(1), 0).astype(np.uint8)
 
 
-def _marks(size: int):
-    def run(batches):
-        for batch in slices(batches):
-            sets = _shingles(words_of(batch["text"], lower=True), size)
-            marks = [marks_of(s).tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(marks, pa.binary())],
-                                             ["doc_id", "size", "marks"])
-    return run
+def _marks(batches):
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["shingles"]]
+        marks = [marks_of(s).tobytes() for s in sets]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(marks, pa.binary())],
+                                         ["doc_id", "size", "marks"])
 
 
 def may_be_linked(marks: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -173,13 +173,19 @@ def _across(percent: int):
         for batch in batches:
             for few, many in zip(batch["few"], batch["many"]):
                 docs, groups, sizes, marks = columns(many)
+                out = []
                 for doc, group, size, mark in zip(*columns(few)):
-                    other = docs[(groups != group) & may_be_linked(mark, size, marks, sizes, percent)]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.maximum(other, doc)), pa.array(np.minimum(other, doc))], ["doc_id", "other"])
+                    found = (groups != group) & may_be_linked(mark, size, marks, sizes, percent)
+                    other, other_group = docs[found], groups[found]
+                    later = other < doc
+                    out += [np.where(later, doc, other), np.where(later, other, doc), np.where(later, group, other_group),
+                            np.where(later, other_group, group)],
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], _PAIR)
     return run
 
 
-def _left_apart(members: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _left_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a bucket, are in different groups so far and may be linked.
 
     Buckets are cut into blocks of about BLOCK members by a hash of their ids,
@@ -193,7 +199,7 @@ def _left_apart(members: DataFrame, groups: DataFrame, texts: DataFrame, size: i
              .select("bucket", F.col("most.group_id").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
                      F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("few_blocks")))
     seats = materialize(placed.join(apart, "bucket"), members.sparkSession, "near-seats")
-    marks = texts.join(seats.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_marks(size), "doc_id long, size long, marks binary")
+    marks = sets.join(seats.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_marks, "doc_id long, size long, marks binary")
     seats = seats.join(marks, "doc_id")
     block = F.collect_list(F.struct("doc_id", "group_id", "size", "marks"))
 
@@ -209,7 +215,7 @@ def _left_apart(members: DataFrame, groups: DataFrame, texts: DataFrame, size: i
     many = (seats.withColumn("many_block", numbered("blocks")).withColumn("few_block", every("few_blocks"))
             .groupBy(pair).agg(block.alias("many")))
     return (few.join(many, pair).select("few", "many")
-            .mapInArrow(_across(percent), "doc_id long, other long").distinct())
+            .mapInArrow(_across(percent), _PAIRS).distinct())
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -235,18 +241,20 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                        .agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), spark, "near-sets")
     shared = materialize(sets.select(F.explode("bands").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"),
                          spark, "near-buckets")
-    in_shared = _in_shared(spark.sparkContext.broadcast(member_filter(shared, F.col("bucket"))))
-    members = materialize(sets.select(F.col("first_id").alias("doc_id"), "bands").mapInArrow(in_shared, "doc_id long, bucket long")
+    known = spark.sparkContext.broadcast(member_filter(shared, F.col("bucket")))
+    members = materialize(sets.select(F.col("first_id").alias("doc_id"), "bands").mapInArrow(_in_shared(known), "doc_id long, bucket long")
                           .join(shared, "bucket"), spark, "near-members")
+    known.destroy()
     neighbours = materialize(members.groupBy("doc_id").agg(F.sum("n").alias("neighbours")), spark, "near-neighbours")
     ids = neighbours.mapInArrow(_id_hashes, "hash long")
-    texts = materialize(named.mapInArrow(_texts_of(spark.sparkContext.broadcast(member_filter(ids, F.col("hash")))),
-                                         "doc_id long, text string"), spark, "near-texts")
+    compared = spark.sparkContext.broadcast(member_filter(ids, F.col("hash")))
+    held = materialize(named.mapInArrow(_sets_of(compared, shingle_words), "doc_id long, shingles binary"), spark, "near-shingles")
+    compared.destroy()
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        """Of the pairs (doc_id, other), those that are linked."""
-        found = (pairs.join(texts, "doc_id").join(texts.toDF("other", "other_text"), "other")
-                 .select("doc_id", "other", "text", "other_text").mapInArrow(_linked(shingle_words, percent), "doc_id long, other long"))
+        """Of the pairs of documents, those that are linked."""
+        found = (pairs.join(held, "doc_id").join(held.toDF("other", "other_shingles"), "other")
+                 .select(*_PAIR, "shingles", "other_shingles").mapInArrow(_linked(percent), _PAIRS))
         return materialize(found, spark, "near-links")
 
     turn = F.row_number().over(Window.partitionBy("doc_id", F.col("n") > LARGE).orderBy(F.desc("n"), "bucket"))
@@ -254,20 +262,23 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("neighbours"), "doc_id"))
     centres = materialize(members.select("bucket", "doc_id").join(neighbours, "doc_id").withColumn("rank", rank)
                           .where(F.col("rank") <= CENTRES).select("bucket", "doc_id", "rank"), spark, "near-centres")
-    links = tested = groups = spark.createDataFrame([], "doc_id long, other long")
+    groups, tested = spark.createDataFrame([], "doc_id long, group_id long"), spark.createDataFrame([], "doc_id long, other long")
     entered = members.where("turn <= 1")
     for facing in (centres.where("rank = 1"), centres, None):
         if facing is None:
-            apart = _left_apart(members, groups, texts, shingle_words, percent)
+            apart = _left_apart(members, groups, held, percent)
         else:
             facing = _with_group(facing, groups).toDF("bucket", "other", "other_group")
+            later = F.col("doc_id") > F.col("other")
             apart = (_with_group(entered, groups).join(facing, "bucket").where("group_id != other_group")
-                     .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct())
+                     .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other"),
+                             F.when(later, F.col("group_id")).otherwise(F.col("other_group")).alias("group_id"),
+                             F.when(later, F.col("other_group")).otherwise(F.col("group_id")).alias("other_group")).distinct())
         pairs = materialize(apart.join(tested, ["doc_id", "other"], "left_anti"), spark, "near-pairs")
         new = confirm(pairs)
-        links, tested = links.union(new), tested.union(pairs)
+        tested = tested.union(pairs.select("doc_id", "other"))
         if not new.isEmpty():
-            groups = components(links)
+            groups = _joined_groups(groups, new)
     groups = groups.toDF("node", "component")
     first = sets.select("a", "b", "first_id").join(groups, F.col("first_id") == F.col("node"), "left")
     first = materialize(first.select("a", "b", F.coalesce("component", "first_id").alias("group_id")), spark, "near-groups")
@@ -276,6 +287,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.expr("doc_id = component_id"), F.lit(True)).alias("kept")))
 
 
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The group of each document, once new links join some groups; a group's smallest document is not listed."""
+    merged = materialize(components(links.select("group_id", "other_group")), links.sparkSession, "near-groups").toDF("group_id", "into")
+    moved = groups.join(merged, "group_id", "left").select("doc_id", F.coalesce("into", "group_id").alias("group_id"))
+    return materialize(moved.union(merged), links.sparkSession, "near-groups")
+
+
 def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Adds the group that each document is in so far, at first its own."""
     return (members.select("bucket", "doc_id").join(groups.toDF("node", "component"), F.col("doc_id") == F.col("node"), "left")
