@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowlabel.llm.membership import bitmap
 from rowlabel.llm.words import mix, run_hashes, run_minima, slices, words_of
+from rowlabel.session import materialize
 
 WINDOW = 50
 PHRASE = 8
@@ -51,13 +53,8 @@ def _sketches(width: int):
 
 def _repeated_anchors(docs: DataFrame, width: int) -> np.ndarray:
     """Bitmap of the cells that the merged sketch counts twice or more."""
-    words = (docs.select("text").mapInArrow(_sketches(width), "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
-             .groupBy(F.shiftright("cell", 6).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 AS int))")).alias("bits")).toPandas())
-    out = np.zeros(ROWS << (width - 6), np.uint64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    return out
+    counted = docs.select("text").mapInArrow(_sketches(width), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return bitmap(counted.where("n > 1"), F.col("cell"), ROWS << width)
 
 
 def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -131,9 +128,12 @@ def _repeated_places(docs: DataFrame) -> DataFrame:
     width = _width(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     repeated = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, width))
     windows = docs.mapInArrow(_windows(repeated, width), "a long, b long, doc_id long, places array<int>, known boolean")
+    # a slice gives a window at most once, so even a very common one has few rows here
     least = F.min("doc_id").over(Window.partitionBy("a", "b"))
-    return (windows.withColumn("least", least).where("known OR doc_id > least")
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places")))
+    places = materialize(windows.withColumn("least", least).where("known OR doc_id > least")
+                         .groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places")), docs.sparkSession, "repeated-places")
+    repeated.destroy()
+    return places
 
 
 def _with_cuts(docs: DataFrame) -> DataFrame:
