@@ -17,14 +17,16 @@ comparison whose bins do not already rule a link out.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowlabel.llm.components import components
 from rowlabel.llm.membership import may_hold, member_filter
-from rowlabel.llm.words import Words, mix, run_hashes, slices, words_of
+from rowlabel.llm.words import Words, mix, release_memory, run_hashes, slices, words_of
 from rowlabel.session import materialize
 
 BANDS = 40
@@ -109,7 +111,7 @@ def _sets_of(members, size: int):
     def run(batches):
         for batch in batches:
             held = batch.filter(pa.array(may_hold(members.value, mix(batch["doc_id"].to_numpy().view(np.uint64)))))
-            for some in slices([held]):
+            for some in slices([held], "text", 1 << 20):
                 sets = [s.tobytes() for s in _shingles(words_of(some["text"], lower=True), size)]
                 yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
     return run
@@ -123,6 +125,7 @@ def _id_hashes(batches):
 def _linked(percent: int):
     """Keep the pairs whose full shingle sets are similar enough."""
     def run(batches):
+        release_memory()
         for batch in batches:
             keep = []
             for s, t in zip(batch["shingles"], batch["other_shingles"]):
@@ -218,6 +221,18 @@ def _left_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, percent:
             .mapInArrow(_across(percent), _PAIRS).distinct())
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 500):
+    """Hand rows to Python in small batches: a pair of documents may be large."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets overlap by ``percent`` and group them.
 
@@ -248,14 +263,16 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     neighbours = materialize(members.groupBy("doc_id").agg(F.sum("n").alias("neighbours")), spark, "near-neighbours")
     ids = neighbours.mapInArrow(_id_hashes, "hash long")
     compared = spark.sparkContext.broadcast(member_filter(ids, F.col("hash")))
-    held = materialize(named.mapInArrow(_sets_of(compared, shingle_words), "doc_id long, shingles binary"), spark, "near-shingles")
+    with _small_batches(spark):
+        held = materialize(named.mapInArrow(_sets_of(compared, shingle_words), "doc_id long, shingles binary"), spark, "near-shingles")
     compared.destroy()
 
     def confirm(pairs: DataFrame) -> DataFrame:
         """Of the pairs of documents, those that are linked."""
         found = (pairs.join(held, "doc_id").join(held.toDF("other", "other_shingles"), "other")
                  .select(*_PAIR, "shingles", "other_shingles").mapInArrow(_linked(percent), _PAIRS))
-        return materialize(found, spark, "near-links")
+        with _small_batches(spark):
+            return materialize(found, spark, "near-links")
 
     turn = F.row_number().over(Window.partitionBy("doc_id", F.col("n") > LARGE).orderBy(F.desc("n"), "bucket"))
     members = materialize(members.withColumn("turn", F.when(F.col("n") > LARGE, turn).otherwise(0)), spark, "near-turns")
@@ -274,7 +291,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                      .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other"),
                              F.when(later, F.col("group_id")).otherwise(F.col("other_group")).alias("group_id"),
                              F.when(later, F.col("other_group")).otherwise(F.col("group_id")).alias("other_group")).distinct())
-        pairs = materialize(apart.join(tested, ["doc_id", "other"], "left_anti"), spark, "near-pairs")
+        with _small_batches(spark):
+            pairs = materialize(apart.join(tested, ["doc_id", "other"], "left_anti"), spark, "near-pairs")
         new = confirm(pairs)
         tested = tested.union(pairs.select("doc_id", "other"))
         if not new.isEmpty():

@@ -8,6 +8,7 @@ never loops over single words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -109,9 +110,21 @@ def words_of(texts: pa.Array, lower: bool = False, marks: bool = False) -> Words
     return Words(data, start, end, _hashes(data, start, end), np.searchsorted(start, at))
 
 
+def release_memory() -> None:
+    """Give memory that earlier tasks freed back to the system.
+
+    Spark keeps its Python workers, and their allocators keep what large texts needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(batches, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches into pieces with at most ``most`` text bytes each; a
     single text that is longer makes a piece of its own."""
+    release_memory()
     for batch in batches:
         sizes = batch.column(column).cast(pa.large_binary()).fill_null(b"")
         at = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:sizes.offset + len(sizes) + 1]
