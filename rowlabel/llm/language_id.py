@@ -28,7 +28,9 @@ _OTHER = re.compile(r"[\W\d_]+")
 
 
 def _letters(text: str) -> str:
-    return _OTHER.sub(" ", text.lower()).strip()
+    """The words of a text in lower case; empty if it has no letter, only signs such as fractions."""
+    found = _OTHER.sub(" ", text.lower()).strip()
+    return found if any(map(str.isalpha, found)) else ""
 
 
 def language_samples(labelled: DataFrame) -> dict[str, bytes]:

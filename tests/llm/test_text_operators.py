@@ -296,3 +296,9 @@ def test_empty_tables(spark, empty):
             spark.createDataFrame([], "page_id long, url string"), [UrlRule("block", "net/")]), top_k(
             spark.createDataFrame([], "vec_id long, vector array<long>"), spark.createDataFrame([], "vec_id long, vector array<long>"))):
         assert frame.count() == 0
+
+
+@pytest.mark.parametrize("text", ["\u00bd", "\u00b2\u00b3", "\u2460", "12 !", "", None])
+def test_texts_without_a_letter_have_no_language(spark, text):
+    found = identify_languages(spark.createDataFrame([(1, text)], "doc_id long, text string"), {"en": b"the house and the tree", "de": b"das haus und der baum"})
+    assert found.first()["lang_pred"] == "und"
