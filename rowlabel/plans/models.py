@@ -122,11 +122,11 @@ def ml_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_report(_rule_pairs(spark, data_dir), [0, 1])
 
 
-def fit_all(train: DataFrame, settings: TreeSettings = TreeSettings(), parallelism: int = 3) -> dict:
-    """Fit every model on the same training rows, as concurrent Spark jobs.
+def fit_all(train: DataFrame, settings: TreeSettings = TreeSettings(), parallelism: int = 1) -> dict:
+    """Fit every model on the same training rows; returns ``{name: (model, seconds)}``.
 
-    The fits are independent, so they run side by side (like MLlib's own
-    cross-validation ``parallelism``); returns ``{name: (model, seconds)}``.
+    They are fitted one after another, so that their times can be compared. With a greater
+    ``parallelism`` they run side by side and compete for the cores.
     """
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = {name: pool.submit(fit, name, train, settings) for name in MODEL_NAMES}
@@ -162,7 +162,7 @@ def casa_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances of each compared model, ranked within the model."""
     p = prepared(spark, data_dir)
-    models = {n: m for n, (m, _) in fit_all(_train(p)).items()}
+    models = {n: m for n, (m, _) in fit_all(_train(p), parallelism=3).items()}
     return importances(spark, models, p.features)
 
 

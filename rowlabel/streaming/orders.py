@@ -61,10 +61,10 @@ def start_late_routing(stream: DataFrame, quarantine_path: str, main_path: str,
     """Route late rows (with whole seconds of lateness) to quarantine and the
     others to the main sink; returns both queries."""
     late = is_late(lateness)
-    seconds = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
-               - F.unix_micros(F.col("order_ts").cast("timestamp")))
+    span = F.col("ingested_at") - F.col("order_ts")  # of zone-less times, so no clock change counts
+    seconds = sum(F.date_part(F.lit(unit), span) * size for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
     quarantined = stream.where(late).select("order_id", "order_ts", "ingested_at",
-                                            F.floor(seconds / 1_000_000).cast("bigint").alias("lateness_seconds"))
+                                            F.floor(seconds).cast("bigint").alias("lateness_seconds"))
     normal = stream.where(~late | late.isNull())
     out = []
     for frame, path, name in ((quarantined, quarantine_path, "quarantine"), (normal, main_path, "main")):
