@@ -81,21 +81,28 @@ def importances(spark: SparkSession, models: dict, features: Sequence[str]) -> D
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def tree_nodes(spark: SparkSession, tree_model, features: Sequence[str], max_depth: int = 2) -> DataFrame:
-    """The top of a fitted tree as a table of nodes down to ``max_depth``.
+def node_table(spark: SparkSession, tree_model) -> DataFrame:
+    """The nodes of a fitted tree, or of a forest's first: node_id, prediction, children (-1 in leaves), feature number and threshold.
 
-    The model is saved to the shared folder and its node table read back; node
-    depth and parents come from joins on the child ids, one per level.
+    The model is saved to the shared folder and its nodes are read back.
     """
     path = fresh_path(spark, "tree_model")
     tree_model.write().overwrite().save(path)
     nodes = spark.read.parquet(f"{path}/data")
     if "treeID" in nodes.columns:
         nodes = nodes.where(F.col("treeID") == 0).select("nodeData.*")
-    base = nodes.select(F.col("id").cast("int").alias("node_id"), "prediction",
+    return nodes.select(F.col("id").cast("int").alias("node_id"), "prediction",
                         F.col("leftChild").cast("int").alias("left"), F.col("rightChild").cast("int").alias("right"),
                         F.col("split.featureIndex").alias("fi"),
                         F.col("split.leftCategoriesOrThreshold").alias("thr"))
+
+
+def tree_nodes(spark: SparkSession, tree_model, features: Sequence[str], max_depth: int = 2) -> DataFrame:
+    """The top of a fitted tree as a table of nodes down to ``max_depth``.
+
+    Node depth and parents come from joins on the child ids, one per level.
+    """
+    base = node_table(spark, tree_model)
     level = base.where(F.col("node_id") == 0).withColumn("depth", F.lit(0)).withColumn(
         "parent_id", F.lit(None).cast("int"))
     levels = [level]

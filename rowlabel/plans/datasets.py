@@ -68,6 +68,24 @@ def build_dataset(spec: DatasetSpec, sources: Mapping[str, DataFrame],
     return frame.select(*cols)
 
 
+def build_nested_dataset(spec: DatasetSpec, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Assemble a dataset with one struct column for each table, named like the table.
+
+    Join conditions and rules name columns as ``table.column``, so tables may share column names
+    and a rule can ask whether a table had a match (``table.key IS NULL``). Every join step
+    applies with its own table, conditions and type.
+    """
+    def table(name: str) -> DataFrame:
+        if name not in sources:
+            raise ValueError(f"dataset {spec.name!r}: unknown table {name!r}")
+        return sources[name].select(F.struct(*[F.col(c) for c in sources[name].columns]).alias(name))
+
+    frame = table(spec.base_table)
+    for step in spec.joins:
+        frame = join_on_sql(frame, table(step.table), step.conditions, step.how)
+    return frame
+
+
 def build_dataset_by_date(spec: DatasetSpec, sources: Mapping[str, DataFrame],
                           dates: Sequence[str]) -> tuple[DataFrame, list[dict[str, str]]]:
     """A rollup dataset for several as-of dates as one frame.

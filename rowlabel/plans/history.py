@@ -13,12 +13,13 @@ from ..functions.columns import normalised
 from ..operators.ordering import join_as_of
 from ..operators.rules import rule_sql
 from ..operators.versions import latest_versions
-from ..session import fresh_path
+from ..session import fresh_path, materialize
 from ..sources.writers import save_table
 from ..specs import DatasetSpec
 from ..tables import load
 from .datasets import dataset_sources
 from .engine import label_scenario, load_engine
+from .labelling import CUSTOMER_SCENARIOS, customer_scenarios_sql, label_each_scenario, rollup_sql
 
 #: every month end that has a full month of orders before it
 MONTH_ENDS = tuple((dt.date(2022 + m // 12, m % 12 + 1, 1) - dt.timedelta(days=1)).isoformat() for m in range(1, 35))
@@ -77,29 +78,47 @@ def snapshot_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_changes(load(spark, data_dir, "status_snapshots"), "id", "ds_partition_dt", "ds_record_status", "loaded_at")
 
 
-def dataset_history(spec: DatasetSpec, sources: dict[str, DataFrame], changes: DataFrame, run_dates: Sequence[str]) -> DataFrame:
+def _order_entries(orders: DataFrame, as_known: bool) -> DataFrame:
+    """What orders add to their customer's totals: amount, n and date, from period ``k`` on.
+
+    As known at the time, every delivered version of an order adds what it changed.
+    """
+    if not as_known:
+        return (orders.groupBy("customer_id", "order_id")
+                .agg(F.max_by("amount", "ingested_at").alias("amount"), F.max("date").alias("date"), F.max("k").alias("k"))
+                .withColumn("n", F.lit(1)))
+    versions = orders.groupBy("customer_id", "order_id", "ingested_at").agg(
+        F.any_value(F.coalesce("amount", F.lit(0))).alias("amount"), F.max("date").alias("date"), F.max("k").alias("k"))
+    before = F.lag("amount").over(Window.partitionBy("customer_id", "order_id").orderBy("ingested_at"))
+    return versions.withColumn("_before", before).select(
+        "customer_id", "k", "date", (F.col("amount") - F.coalesce("_before", F.lit(0))).alias("amount"), F.when(F.col("_before").isNull(), 1).otherwise(0).alias("n"))
+
+
+def dataset_history(spec: DatasetSpec, sources: dict[str, DataFrame], changes: DataFrame, run_dates: Sequence[str],
+                    as_known: bool = False) -> DataFrame:
     """A customer rollup dataset as of each of several dates: one row per customer and ``run_date``.
 
     Orders and status changes are read once and reduced to one entry per customer and period
     between two run dates; the measures of each date add up the periods before it. The
-    customer's status is the one valid at the end of the date.
+    customer's status is the one valid at the end of the date. With ``as_known``, each date sees
+    only the order versions and status changes that had arrived by its end.
     """
     entity, step = spec.tables[0], spec.joins[0]
     dates = F.array(*[F.lit(d).cast("date") for d in sorted(run_dates)])
 
-    def period(date: Column) -> Column:
-        """Number of the first run date that is not before a date."""
-        return F.size(F.filter(dates, lambda d: d < date))
+    def period(valid: Column, arrival: str) -> Column:
+        """Number of the first run date that an entry counts for."""
+        first = F.greatest(valid, F.to_date(arrival)) if as_known else valid
+        return F.size(F.filter(dates, lambda d: d < first))
 
     last = F.date_add(F.lit(max(run_dates)).cast("date"), 1).cast("timestamp_ntz")
-    orders = (sources[step.table].where(F.col("customer_id").isNotNull() & (F.col("order_ts") < last)).groupBy("customer_id", "order_id")
-              .agg(F.max_by("amount", "ingested_at").alias("amount"), F.max_by(F.to_date("order_ts"), "ingested_at").alias("date"))
-              .groupBy("customer_id", period(F.col("date")).alias("k"))
-              .agg(F.sum("amount").alias("total"), F.count("*").alias("n"), F.max("date").alias("last"))
+    dated_orders = sources[step.table].where(F.col("customer_id").isNotNull() & (F.col("order_ts") < last)).withColumn("date", F.to_date("order_ts"))
+    orders = (_order_entries(dated_orders.withColumn("k", period(F.col("date"), "ingested_at")), as_known).groupBy("customer_id", "k")
+              .agg(F.sum("amount").alias("total"), F.sum("n").alias("n"), F.max("date").alias("last"))
               .groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("k", "total", "n", "last"))).alias("_orders")))
-    newest = F.struct("changed_at", "recorded_at", "change_id")
-    statuses = (changes.where(F.col("changed_at") < last).groupBy("customer_id", period(F.to_date("changed_at")).alias("k"))
-                .agg(F.max_by("new_status", newest).alias("status"))
+    status_at = F.struct("changed_at", "recorded_at", "change_id", "new_status")
+    statuses = (changes.where(F.col("changed_at") < last).groupBy("customer_id", period(F.to_date("changed_at"), "recorded_at").alias("k"))
+                .agg(F.max(status_at).alias("status"))
                 .groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("k", "status"))).alias("_statuses")))
 
     def until(entries: str) -> Column:
@@ -109,11 +128,11 @@ def dataset_history(spec: DatasetSpec, sources: dict[str, DataFrame], changes: D
     money = "decimal(28,2)"
     dated = (customers.join(orders, "customer_id", "left").join(statuses, "customer_id", "left")
              .select("*", F.posexplode(dates).alias("_k", "run_date")).withColumn("_orders", until("_orders")))
-    status = F.try_element_at(until("_statuses"), F.lit(-1))["status"]
+    status = F.array_max(F.transform(until("_statuses"), lambda e: e["status"]))["new_status"]
     measures = F.struct(
         "customer_id", F.aggregate("_orders", F.lit(0).cast(money), lambda a, m: (a + F.coalesce(m["total"], F.lit(0))).cast(money)).alias("total_order_value"),
         F.aggregate("_orders", F.lit(0).cast("long"), lambda a, m: a + m["n"]).alias("order_count"),
-        F.try_element_at("_orders", F.lit(-1))["last"].alias("last_order_date"))
+        F.array_max(F.transform("_orders", lambda m: m["last"])).alias("last_order_date"))
     # structs named like the tables, so that the join conditions of the spec can be evaluated for every date
     joined = dated.select("run_date", F.struct(*[status.alias(c) if c == "status" else F.col(c) for c in customers.columns]).alias(entity),
                           F.when(F.size("_orders") > 0, measures).alias(step.table))
@@ -134,12 +153,10 @@ def label_periods(labelled: DataFrame, key: str, date: str, label: str) -> DataF
                                                 F.any_value(label).alias(label)).drop("_period")
 
 
-def monthly_label_history(spark: SparkSession, data_dir: str, scenario: str = "high_value_customers",
-                          run_dates: Sequence[str] = MONTH_ENDS, table: str = "rowlabel_label_history") -> DataFrame:
-    """The periods in which each customer held each label, had the scenario run at every past month end.
+def _dated_labels(spark: SparkSession, data_dir: str, scenario: str, run_dates: Sequence[str], as_known: bool = False) -> DataFrame:
+    """A scenario's dataset and labels as of each run date.
 
-    The history is saved as a catalog table and returned. Rules with window functions would mix
-    the dates and are refused.
+    Rules with window functions would mix the dates and are refused.
     """
     engine = load_engine(spark, data_dir)
     definition = engine.scenario(scenario)
@@ -147,13 +164,64 @@ def monthly_label_history(spark: SparkSession, data_dir: str, scenario: str = "h
     for rule in definition.rules:
         if rule.condition and re.search(r"\bover\s*\(", rule_sql(rule), re.IGNORECASE):
             raise ValueError(f"rule {rule.rule_id!r} has a window function, which cannot be dated")
-    dataset = dataset_history(spec, dataset_sources(spark, data_dir, spec), load(spark, data_dir, "status_changes"), run_dates)
-    labelled = label_scenario(dataset, definition, engine.default_label).frame
+    dataset = dataset_history(spec, dataset_sources(spark, data_dir, spec), load(spark, data_dir, "status_changes"), run_dates, as_known)
+    return label_scenario(dataset, definition, engine.default_label).frame
+
+
+def monthly_label_history(spark: SparkSession, data_dir: str, scenario: str = "high_value_customers",
+                          run_dates: Sequence[str] = MONTH_ENDS, table: str = "rowlabel_label_history") -> DataFrame:
+    """The periods in which each customer held each label, had the scenario run at every past month end.
+
+    The history is saved as a catalog table and returned.
+    """
+    labelled = _dated_labels(spark, data_dir, scenario, run_dates)
     periods = label_periods(labelled.select("customer_id", "run_date", "classification"), "customer_id", "run_date", "classification")
     save_table(periods, table, path=fresh_path(spark, "label-history"))
     return spark.table(table)
 
 
+def label_restatement_report(spark: SparkSession, data_dir: str, scenario: str = "high_value_customers",
+                             run_dates: Sequence[str] = MONTH_ENDS) -> DataFrame:
+    """Customers whose total or label of a past month end has changed since, because data arrived late.
+
+    Each month end is labelled from what had arrived by then and from what is known now; only
+    customers for whom the two differ give a row.
+    """
+    def labelled(suffix: str, as_known: bool) -> DataFrame:
+        return _dated_labels(spark, data_dir, scenario, run_dates, as_known).select(
+            "customer_id", "run_date", F.col("total_order_value").alias(f"value_{suffix}"), F.col("classification").alias(f"label_{suffix}"))
+
+    both = labelled("reported", True).join(labelled("restated", False), ["customer_id", "run_date"])
+    return both.where("value_reported <> value_restated OR label_reported <> label_restated").select(
+        "customer_id", "run_date", "value_reported", "value_restated", "label_reported", "label_restated")
+
+
+def label_outcome_report(spark: SparkSession, data_dir: str, scenarios: Sequence[str] = CUSTOMER_SCENARIOS,
+                         labelled_on: str = "2024-05-11", until: str = "2024-11-11") -> DataFrame:
+    """What customers ordered after they got a label, per scenario and label.
+
+    Customers are labelled as of ``labelled_on``, with the status they had then; the outcome is
+    their orders after that day up to ``until``. The scenarios must share one dataset.
+    """
+    engine = load_engine(spark, data_dir)
+    definitions = {name: engine.scenario(name) for name in scenarios}
+    names = {d.dataset for d in definitions.values()}
+    if len(names) != 1:
+        raise ValueError(f"the scenarios use different datasets: {sorted(names)}")
+    spec = engine.dataset_spec(names.pop())
+    sources = dataset_sources(spark, data_dir, spec)
+    # written, as rules that compare with a segment's average read it twice
+    dataset = materialize(dataset_history(spec, sources, load(spark, data_dir, "status_changes"), [labelled_on]), spark, "past-dataset")
+    labels = label_each_scenario(dataset, {n: (d.rules, d.conditions) for n, d in definitions.items()}, default=engine.default_label)
+    day = F.to_date("order_ts")
+    orders = latest_versions(load(spark, data_dir, "purchase_orders").select("order_id", "customer_id", "order_ts", "amount", "ingested_at"))
+    later = (orders.where((day > F.lit(labelled_on).cast("date")) & (day <= F.lit(until).cast("date")) & F.col("customer_id").isNotNull())
+             .groupBy("customer_id").agg(F.sum("amount").alias("value"), F.lit(True).alias("ordered")))
+    return labels.join(later, "customer_id", "left").groupBy("scenario", "classification").agg(
+        F.count("*").alias("customers"), F.count_if("ordered").alias("ordering_customers"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(28,2)").alias("later_value"))
+
+
 # Reference SQL (DuckDB dialect) that states exactly what the jobs return.
 
 INACTIVE_ACCOUNT_ORDERS_SQL = """
@@ -183,27 +251,62 @@ FROM (SELECT *, true AS found FROM here) h FULL JOIN (SELECT *, true AS found FR
 WHERE h.found IS NULL OR w.found IS NULL OR h.status IS DISTINCT FROM w.status
 """
 
-MONTHLY_LABEL_HISTORY_SQL = """
-WITH dates AS (SELECT CAST(last_day(m) AS DATE) AS d FROM range(DATE '2022-01-01', DATE '2024-11-01', INTERVAL 1 MONTH) t(m)),
-current_orders AS (
-  SELECT DISTINCT order_id, customer_id, CAST(order_ts AS DATE) AS day, amount FROM purchase_orders WHERE customer_id IS NOT NULL
-  QUALIFY rank() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1),
-totals AS (SELECT customer_id, d, sum(amount) AS total, count(*) AS n, max(day) AS last
-           FROM current_orders JOIN dates ON day <= d GROUP BY ALL),
-statuses AS (
-  SELECT customer_id, d, new_status FROM status_changes JOIN dates ON CAST(changed_at AS DATE) <= d
-  QUALIFY row_number() OVER (PARTITION BY customer_id, d ORDER BY changed_at DESC, recorded_at DESC, change_id DESC) = 1),
-measured AS (
-  SELECT c.customer_id, d, c.segment, coalesce(total, 0) AS total, coalesce(n, 0) AS n, datediff('day', last, d) AS idle
-  FROM customer_master c CROSS JOIN dates LEFT JOIN statuses s USING (customer_id, d)
-  LEFT JOIN totals t ON t.customer_id = c.customer_id AND t.d = dates.d AND lower(trim(s.new_status)) = 'active'),
-labelled AS (
-  SELECT customer_id, d, CASE WHEN growing THEN 'Growing Customer' WHEN high AND idle > 365 THEN 'Lapsed High Value'
-                              WHEN high THEN 'High Value Customer' ELSE 'Unclassified' END AS classification
-  FROM (SELECT *, total BETWEEN 3000 AND 8000 AND n >= 20 AS growing,
-               (total > 8000 AND n > 40) OR total > 20000 AND n > 0 OR (segment = 'A' AND n > 80) AS high FROM measured)),
-parts AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY d)
-                  - row_number() OVER (PARTITION BY customer_id, classification ORDER BY d) AS part FROM labelled)
+
+
+def _dated_labels_sql(as_known: bool = False) -> str:
+    """Every customer's total and label at every month end."""
+    ordered, changed = (" AND CAST(ingested_at AS DATE) <= d", " AND CAST(recorded_at AS DATE) <= d") if as_known else ("", "")
+    return f"""
+SELECT customer_id, d, total, CASE WHEN growing THEN 'Growing Customer' WHEN high AND idle > 365 THEN 'Lapsed High Value'
+                                   WHEN high THEN 'High Value Customer' ELSE 'Unclassified' END AS classification
+FROM (
+  SELECT *, total BETWEEN 3000 AND 8000 AND n >= 20 AS growing,
+         (total > 8000 AND n > 40) OR total > 20000 AND n > 0 OR (segment = 'A' AND n > 80) AS high
+  FROM (
+    WITH dates AS (SELECT CAST(last_day(m) AS DATE) AS d FROM range(DATE '2022-01-01', DATE '2024-11-01', INTERVAL 1 MONTH) t(m)),
+    dated_orders AS (
+      SELECT DISTINCT d, order_id, customer_id, CAST(order_ts AS DATE) AS day, amount
+      FROM purchase_orders JOIN dates ON CAST(order_ts AS DATE) <= d{ordered} WHERE customer_id IS NOT NULL
+      QUALIFY rank() OVER (PARTITION BY d, order_id ORDER BY ingested_at DESC) = 1),
+    totals AS (SELECT customer_id, d, sum(amount) AS total, count(*) AS n, max(day) AS last FROM dated_orders GROUP BY ALL),
+    statuses AS (
+      SELECT customer_id, d, new_status FROM status_changes JOIN dates ON CAST(changed_at AS DATE) <= d{changed}
+      QUALIFY row_number() OVER (PARTITION BY customer_id, d ORDER BY changed_at DESC, recorded_at DESC, change_id DESC) = 1)
+    SELECT c.customer_id, d, c.segment, coalesce(total, 0) AS total, coalesce(n, 0) AS n, datediff('day', last, d) AS idle
+    FROM customer_master c CROSS JOIN dates LEFT JOIN statuses s USING (customer_id, d)
+    LEFT JOIN totals t ON t.customer_id = c.customer_id AND t.d = dates.d AND lower(trim(s.new_status)) = 'active'))
+"""
+
+
+MONTHLY_LABEL_HISTORY_SQL = f"""
+WITH parts AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY d)
+                         - row_number() OVER (PARTITION BY customer_id, classification ORDER BY d) AS part FROM ({_dated_labels_sql()}))
 SELECT customer_id, min(d) AS valid_from, max(d) AS valid_to, classification
 FROM parts GROUP BY customer_id, classification, part
 """
+
+LABEL_RESTATEMENT_REPORT_SQL = f"""
+SELECT customer_id, d AS run_date, a.total AS value_reported, b.total AS value_restated,
+       a.classification AS label_reported, b.classification AS label_restated
+FROM ({_dated_labels_sql(as_known=True)}) a JOIN ({_dated_labels_sql()}) b USING (customer_id, d)
+WHERE a.total <> b.total OR a.classification <> b.classification
+"""
+
+LABEL_OUTCOME_REPORT_SQL = f"""
+WITH statuses AS (
+  SELECT customer_id, new_status FROM status_changes WHERE CAST(changed_at AS DATE) <= DATE '2024-05-11'
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, recorded_at DESC, change_id DESC) = 1),
+past AS (
+  SELECT r.* REPLACE (s.new_status AS status,
+                      if(lower(trim(s.new_status)) = 'active', total_order_value, 0) AS total_order_value,
+                      if(lower(trim(s.new_status)) = 'active', order_count, 0) AS order_count,
+                      if(lower(trim(s.new_status)) = 'active', days_since_last_order, NULL) AS days_since_last_order)
+  FROM ({rollup_sql("2024-05-11")}) r LEFT JOIN statuses s USING (customer_id)),
+later AS (
+  SELECT customer_id, sum(amount) AS value FROM (
+    SELECT DISTINCT order_id, customer_id, order_ts, amount FROM purchase_orders
+    QUALIFY rank() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1)
+  WHERE CAST(order_ts AS DATE) > DATE '2024-05-11' AND CAST(order_ts AS DATE) <= DATE '2024-11-11' GROUP BY customer_id)
+SELECT scenario, classification, count(*) AS customers, count(l.customer_id) AS ordering_customers, coalesce(sum(l.value), 0) AS later_value
+FROM ({customer_scenarios_sql("past")}) c LEFT JOIN later l USING (customer_id) GROUP BY ALL
+"""

@@ -262,7 +262,7 @@ def select_output_columns_job(spark: SparkSession, data_dir: str, scenario: str
 # Reference SQL (DuckDB dialect, tables as views named like the tables) that
 # states exactly what the jobs above return; the tests compare both.
 
-def _rollup_sql(as_of: str = RUN_DATE, active_only: bool = False, all_columns: bool = False) -> str:
+def rollup_sql(as_of: str = RUN_DATE, active_only: bool = False, all_columns: bool = False) -> str:
     cols = ("c.*" if all_columns else "c.customer_id, c.customer_name, c.segment, c.status, c.email")
     active = " AND lower(trim(c.status)) = 'active'" if active_only else ""
     return f"""
@@ -285,9 +285,9 @@ FROM customer_master c LEFT JOIN per_customer p ON c.customer_id = p.customer_id
 
 
 #: one row per customer with its order measures as of the run date
-ENTITY_ROLLUP_SQL = _rollup_sql()
+ENTITY_ROLLUP_SQL = rollup_sql()
 #: the customer_orders dataset: rollup of active customers, all customer columns
-CUSTOMER_ORDERS_SQL = _rollup_sql(active_only=True, all_columns=True)
+CUSTOMER_ORDERS_SQL = rollup_sql(active_only=True, all_columns=True)
 
 _HV = "((total_order_value > 8000 AND order_count > 40) OR total_order_value > 20000)"
 
@@ -382,15 +382,20 @@ WITH d AS ({CUSTOMER_ORDERS_SQL})
 SELECT customer_id, segment, status, {_churn_case()} AS classification FROM d
 """
 
-UNION_SCENARIOS_SQL = f"""
-WITH r AS ({ENTITY_ROLLUP_SQL})
-SELECT customer_id, 'high_value_customers' AS scenario, classification FROM ({_high_value_case('r')})
+
+def customer_scenarios_sql(relation: str) -> str:
+    """The rows of a relation labelled by each customer scenario, stacked."""
+    return f"""
+SELECT customer_id, 'high_value_customers' AS scenario, classification FROM ({_high_value_case(relation)})
 UNION ALL
-SELECT customer_id, 'inactive_customers', {_INACTIVE_CASE} FROM r
+SELECT customer_id, 'inactive_customers', {_INACTIVE_CASE} FROM {relation}
 UNION ALL
-SELECT customer_id, 'churn_watch', {_churn_case()} FROM r
+SELECT customer_id, 'churn_watch', {_churn_case()} FROM {relation}
 """
 
+
+UNION_SCENARIOS_SQL = f"WITH r AS ({ENTITY_ROLLUP_SQL}) {customer_scenarios_sql('r')}"
+
 EXPR_SCALAR_FUNCTIONS_SQL = """
 SELECT o.order_id, o.ingested_at,
        CASE WHEN lower(trim(o.order_status)) = 'canceled' THEN 'Legacy Status'

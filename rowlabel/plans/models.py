@@ -19,7 +19,10 @@ from ..ml.metrics import accuracy, class_report, confusion, summary_metrics
 from ..ml.models import MODEL_NAMES, TreeSettings, estimator, fit, importances, predictions, tree_nodes
 from ..ml.order_features import ORDER_FEATURES, order_features
 from ..ml.thresholds import best_thresholds
+from ..ml.tree_rules import tree_rules
+from ..operators.rules import WINNER_COLUMN, apply_rules
 from ..session import fresh_path, materialize
+from ..sources.config_table import rules_from_table
 from ..sources.writers import save_table
 from ..tables import load
 
@@ -229,6 +232,35 @@ def ml_forest_tuning(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
     return spark.createDataFrame(out, "num_trees int, max_depth int, mean_accuracy double, chosen boolean")
 
 
+RULE_TABLE_SCHEMA = ("scenario string, rule_id string, name string, priority int, condition string, classification string, "
+                     "output_columns array<string>")
+
+
+def tree_to_rules_job(spark: SparkSession, data_dir: str, scenario: str = "casa_tree", rule_table: str = "rowlabel_tree_rules",
+                      label_table: str = "rowlabel_tree_labels") -> DataFrame:
+    """The decision tree as labelling rules, with how often each is right on accounts kept from training.
+
+    The rules are stored as a rule definition table. All accounts are then labelled with the
+    stored rules, as any other scenario would be, and the labels saved as a table.
+    """
+    p = prepared(spark, data_dir)
+    model, _ = fit("decision_tree", _train(p))
+    names = {1: "High CASA", 0: "Not High CASA"}
+    rules = tree_rules(spark, model, p.features, p.encoder, names, "CASA")
+    rows = [(scenario, r.rule_id, r.rule_id, r.priority, r.condition, r.classification, None) for r in rules]
+    save_table(spark.createDataFrame(rows, RULE_TABLE_SCHEMA).coalesce(1), rule_table, path=fresh_path(spark, "tree-rules"))
+
+    stored = spark.table(rule_table).where(F.col("scenario") == scenario)
+    accounts = with_split(_features(spark, data_dir).dropDuplicates())
+    labelled = apply_rules(accounts, rules_from_table(stored, scenario), strict=True, trace=True).frame
+    is_complete = F.forall(F.array(*NUMERIC_FEATURES), lambda v: v.isNotNull())
+    save_table(labelled.select(KEY, "classification", F.col(WINNER_COLUMN).alias("rule_id"), LABEL, (F.col("is_test") & is_complete).alias("is_test")),
+               label_table, path=fresh_path(spark, "tree-labels"))
+    is_right = F.col("classification") == F.when(F.col(LABEL) == 1, names[1]).otherwise(names[0])
+    tested = spark.table(label_table).where("is_test").groupBy("rule_id").agg(F.count("*").alias("matched"), F.count_if(is_right).alias("correct"))
+    return stored.select("rule_id", "condition", "classification").join(tested, "rule_id", "left").fillna(0, ["matched", "correct"])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the steps with an exact result.
 

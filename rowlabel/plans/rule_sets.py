@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.rules import apply_rules
+from ..operators.versions import latest_versions
 from ..session import fresh_path, materialize
 from ..specs import LABEL_COLUMN, Rule
-from ..tables import name_tables
-from .datasets import load_dataset
-from .engine import Engine, load_engine, read_output, run_all_scenarios, write_rule_outputs
+from ..tables import load, name_tables
+from .datasets import build_nested_dataset, load_dataset
+from .engine import Engine, load_engine, read_output, run_all_scenarios, run_scenario, write_rule_outputs
 
 log = logging.getLogger("rowlabel.rule_sets")
 
@@ -144,8 +145,58 @@ def plain_config_scenarios_job(spark: SparkSession, data_dir: str, config: Mappi
     return stacked([read_output(spark, r, o.format, o.columns).withColumn("scenario", F.lit(name)) for name, o, r in outputs], columns)
 
 
+#: current orders with their customer, account and amount band, and the rules that screen them
+SCREENING_CONFIG: dict[str, Any] = {
+    "datasets": {"order_context": {
+        "base_table": "o",
+        "tables": ["o", "c", "f", "b"],
+        "joins": [
+            {"table": "c", "type": "left", "conditions": ["o.customer_id = c.customer_id"]},
+            {"table": "f", "type": "left", "conditions": ["c.customer_id = f.customer_id"]},
+            {"table": "b", "type": "left", "conditions": ["o.amount >= coalesce(b.lower_bound, o.amount)",
+                                                          "(o.amount < b.upper_bound OR b.upper_bound IS NULL)"]}]}},
+    "scenarios": {"order_screening": {
+        "dataset": "order_context",
+        "output": {"columns": ["o.order_id", "o.customer_id", "c.segment", "b.band_name", "classification"]},
+        "rules": [
+            {"rule_id": "above_balance", "priority": 40, "condition": "o.amount > f.average_balance", "classification": "Above Balance"},
+            {"rule_id": "large_order", "priority": 30, "condition": "b.lower_bound >= 2000", "classification": "Large Order"},
+            {"rule_id": "minor", "priority": 20, "condition": "c.age < 18", "classification": "Minor"},
+            {"rule_id": "unknown_customer", "priority": 10, "condition": "c.customer_id IS NULL", "classification": "Unknown Customer"}]}},
+}
+
+
+def order_screening_job(spark: SparkSession, data_dir: str, config: Mapping[str, Any] = SCREENING_CONFIG,
+                        scenario: str = "order_screening", output_root: str | None = None) -> DataFrame:
+    """Every current order labelled by rules that also look at its customer, account and amount band.
+
+    The scenario's output is written and read back.
+    """
+    engine = Engine(dict(config))
+    sources = {
+        "o": latest_versions(load(spark, data_dir, "purchase_orders").select("order_id", "customer_id", "amount", "ingested_at")),
+        "c": load(spark, data_dir, "customer_master").select("customer_id", "segment", "age"),
+        "f": load(spark, data_dir, "account_features").dropDuplicates().select("customer_id", "average_balance"),
+        "b": load(spark, data_dir, "amount_bands")}
+    dataset = build_nested_dataset(engine.dataset_spec(engine.scenario(scenario).dataset), sources)
+    run = run_scenario(spark, engine, scenario, data_dir, output_root or fresh_path(spark, "screening"), dataset)
+    return read_output(spark, run, engine.scenario(scenario).output.format, None)
+
+
 # Reference SQL (DuckDB dialect) that states exactly what the jobs return.
 
+ORDER_SCREENING_JOB_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, amount FROM purchase_orders
+           QUALIFY rank() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1)
+SELECT o.order_id, o.customer_id, c.segment, b.band_name,
+       CASE WHEN c.customer_id IS NULL THEN 'Unknown Customer' WHEN c.age < 18 THEN 'Minor'
+            WHEN b.lower_bound >= 2000 THEN 'Large Order' WHEN o.amount > f.average_balance THEN 'Above Balance'
+            ELSE 'Unclassified' END AS classification
+FROM o LEFT JOIN customer_master c ON o.customer_id = c.customer_id
+LEFT JOIN (SELECT DISTINCT * FROM account_features) f ON c.customer_id = f.customer_id
+LEFT JOIN amount_bands b ON o.amount >= coalesce(b.lower_bound, o.amount) AND (b.upper_bound IS NULL OR o.amount < b.upper_bound)
+"""
+
 _ROLLUP = """
 per_order AS (
   SELECT customer_id, order_id, amount, CAST(order_ts AS DATE) AS day FROM purchase_orders

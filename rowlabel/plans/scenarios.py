@@ -291,8 +291,8 @@ def run_report(runs: Sequence[ScenarioRun]) -> list[tuple[str, bool, int | None]
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 def _customer_orders_sql(as_of: str = "2024-11-11") -> str:
-    from .labelling import _rollup_sql
-    return _rollup_sql(as_of, active_only=True, all_columns=True)
+    from .labelling import rollup_sql
+    return rollup_sql(as_of, active_only=True, all_columns=True)
 
 
 def _high_value_sql(as_of: str = "2024-11-11") -> str:

@@ -3,7 +3,7 @@ sf0.01 tables and on the small tables with nulls, copies and repeated keys."""
 
 import pytest
 
-from rowlabel.plans import assembly, etl, history, io, labelling, models, orders, rule_sets, scenarios
+from rowlabel.plans import assembly, behaviour, etl, history, io, labelling, models, orders, rule_sets, scenarios
 
 from .oracle import assert_same, duck
 
@@ -91,6 +91,12 @@ CASES = {
     "rule_change_impact": (rule_sets.rule_change_impact, rule_sets.RULE_CHANGE_IMPACT_SQL),
     "plain_config_scenarios_job": (rule_sets.plain_config_scenarios_job, rule_sets.PLAIN_CONFIG_SCENARIOS_JOB_SQL),
     "customer_extract_etl": (etl.customer_extract_etl, etl.CUSTOMER_EXTRACT_ETL_SQL),
+    "customer_rank_scores": (behaviour.customer_rank_scores, behaviour.CUSTOMER_RANK_SCORES_SQL),
+    "idle_time_curve": (behaviour.idle_time_curve, behaviour.IDLE_TIME_CURVE_SQL),
+    "unusual_order_report": (behaviour.unusual_order_report, behaviour.UNUSUAL_ORDER_REPORT_SQL),
+    "label_outcome_report": (history.label_outcome_report, history.LABEL_OUTCOME_REPORT_SQL),
+    "label_restatement_report": (history.label_restatement_report, history.LABEL_RESTATEMENT_REPORT_SQL),
+    "order_screening_job": (rule_sets.order_screening_job, rule_sets.ORDER_SCREENING_JOB_SQL),
 }
 
 #: jobs that write one partition per arrival day are slow on the many-day
