@@ -5,8 +5,11 @@ that of the token in its class. The class comes from a softmax over hashed
 features: the word before, the one before that (a skip) and both together. In a
 class the only feature is the word itself, whose best weight is its count.
 
-Every partition takes gradient steps from shared weights, and the weights are
-averaged: one such update for each pass over all training texts.
+Training compares how often features and classes occur together with how often
+the model expects them to; the difference is the gradient of the likelihood. Both
+are summed over all texts before the weights move, so the result does not depend
+on how the table is partitioned. The number of feature buckets grows with the
+vocabulary.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +27,12 @@ from rowlabel.session import materialize
 
 CLASSES = 32
 FEATURES = 3
-BUCKETS = 1 << 12
+BUCKET_BITS = (12, 17)  # at most 50 MB of weights
+WORDS_PER_BUCKET = 64
 STEP_TOKENS = 8192
 PASSES = 2
-RATE = 0.5
+RATE = 0.7
+PRIOR_TOKENS = 200
 FREQUENT = 1 << 17
 PARTS = 32
 
@@ -34,7 +40,7 @@ _END = np.uint64(0x656E64)
 _START = np.uint64(0x7374617274)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array, buckets: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, classes and features of all tokens, and where each text begins.
 
     A word's class comes from its last two bytes; the end token has its own.
@@ -54,7 +60,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     two = np.concatenate(([_START], one[:-1]))[:len(tokens)]
     two[first[:-1]] = _START
     parts = (mix(one), mix(two + np.uint64(1)), mix(one * np.uint64(31) + two))
-    features = np.stack([(p % np.uint64(BUCKETS)).astype(np.int64) + i * BUCKETS for i, p in enumerate(parts)], axis=1)
+    features = np.stack([(p % np.uint64(buckets)).astype(np.int64) + i * buckets for i, p in enumerate(parts)], axis=1)
     return tokens, classes, features, first
 
 
@@ -67,55 +73,77 @@ def _class_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def _step(weights: np.ndarray, seen: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step on a batch; often seen features move in smaller steps."""
-    slope = np.exp(_class_odds(weights, features))
-    slope[np.arange(len(classes)), classes] -= 1
+def _add_expected(total: np.ndarray, weights: np.ndarray, features: np.ndarray) -> None:
+    """Add each token's class probabilities to the rows of its features."""
+    odds = np.exp(_class_odds(weights, features))
     for i in range(FEATURES):
         order = np.argsort(features[:, i], kind="stable")
-        held, cuts, counts = np.unique(features[order, i], return_index=True, return_counts=True)
-        seen[held] += counts
-        weights[held] -= RATE * np.add.reduceat(slope[order], cuts) / np.sqrt(seen[held] * counts + 1)[:, None]
+        held, cuts = np.unique(features[order, i], return_index=True)
+        total[held] += np.add.reduceat(odds[order], cuts)
 
 
-def _trained(shared):
-    """A partition's weights after its steps, cut into parts, with its token count."""
+def _partition_sums(buckets: int, shared):
+    """A partition's tokens by feature and class, cut into parts.
+
+    Without ``shared`` weights they are counted, else they are as the model expects them.
+    """
     def run(batches):
-        weights, seen, total = shared.value.copy(), np.zeros(len(shared.value), np.float32), 0
+        total = np.zeros((FEATURES * buckets, CLASSES))
         for batch in slices(batches):
-            _, classes, features, _ = _tokens(batch["text"])
-            total += len(classes)
-            for i in range(0, len(classes), STEP_TOKENS):
-                _step(weights, seen, features[i:i + STEP_TOKENS], classes[i:i + STEP_TOKENS])
-        if total:
-            salt = uuid.uuid4().int % 64
-            for i, part in enumerate(np.split(weights * np.float32(total), PARTS)):
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([salt], pa.int32()),
-                                                  pa.array([float(total)]), pa.array([part.tobytes()], pa.binary())],
-                                                 ["part", "salt", "tokens", "weights"])
+            _, classes, features, _ = _tokens(batch["text"], buckets)
+            for i in range(0, len(classes), STEP_TOKENS) if shared else ():
+                _add_expected(total, shared.value, features[i:i + STEP_TOKENS])
+            for i in range(FEATURES) if not shared else ():
+                here = np.bincount((features[:, i] - i * buckets) * CLASSES + classes, minlength=buckets * CLASSES)
+                total[i * buckets:(i + 1) * buckets] += here.reshape(buckets, CLASSES)
+        # salted by partition, so that a repeated task gives the same rows
+        salt = TaskContext.get().partitionId() % 64
+        for i, part in enumerate(np.split(total.astype(np.float32), PARTS)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([salt], pa.int32()), pa.array([part.tobytes()], pa.binary())],
+                                                 ["part", "salt", "sums"])
     return run
 
 
 def _summed(key, table):
-    total = np.zeros(BUCKETS * FEATURES * CLASSES // PARTS, np.float32)
-    for held in table["weights"]:
-        total += np.frombuffer(held.as_buffer(), np.float32)
+    total = None
+    for held in table["sums"]:
+        part = np.frombuffer(held.as_buffer(), np.float32)
+        total = part.astype(float) if total is None else total + part
     return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "salt": pa.array([0], pa.int32()),
-                     "tokens": [sum(table["tokens"].to_pylist())], "weights": pa.array([total.tobytes()], pa.binary())})
-
-
-def train(texts: DataFrame) -> np.ndarray:
-    """Class weights learned from all texts, a table of fixed size."""
-    weights = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
-    kind = "part int, salt int, tokens double, weights binary"
-    for _ in range(PASSES):
-        shared = texts.sparkSession.sparkContext.broadcast(weights)
-        found = texts.select("text").mapInArrow(_trained(shared), kind)
-        for keys in (("part", "salt"), ("part",)):
-            found = found.groupBy(*keys).applyInArrow(_summed, kind)
-        parts = sorted(found.select("part", "tokens", "weights").collect())
-        if parts:
-            weights = np.concatenate([np.frombuffer(p["weights"], np.float32) / np.float32(p["tokens"]) for p in parts]).reshape(weights.shape)
+                     "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+
+def _sums(texts: DataFrame, buckets: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """Tokens of all texts by feature and class: counted, or as expected with ``weights``."""
+    shared = None if weights is None else texts.sparkSession.sparkContext.broadcast(weights)
+    kind = "part int, salt int, sums binary"
+    found = texts.select("text").mapInArrow(_partition_sums(buckets, shared), kind)
+    for keys in (("part", "salt"), ("part",)):
+        found = found.groupBy(*keys).applyInArrow(_summed, kind)
+    total = np.zeros((PARTS, FEATURES * buckets * CLASSES // PARTS), np.float32)
+    for row in found.select("part", "sums").collect():
+        total[row["part"]] = np.frombuffer(row["sums"], np.float32)
+    if shared:
+        shared.destroy()
+    return total.reshape(-1, CLASSES)
+
+
+def train(texts: DataFrame, class_tokens: np.ndarray, words: int) -> np.ndarray:
+    """Class weights learned from all texts, given the tokens of each class and the number of distinct ones.
+
+    A weight moves by the log ratio of counted to expected tokens. PRIOR_TOKENS
+    tokens of average text are added to both, which keeps rare features near 0.
+    """
+    low, high = BUCKET_BITS
+    buckets = 1 << min(max(int(words // WORDS_PER_BUCKET).bit_length(), low), high)
+    usual = ((class_tokens + 1) / (class_tokens + 1).sum()).astype(np.float32)
+    weights = np.tile(np.log(usual) / np.float32(FEATURES), (FEATURES * buckets, 1))
+    counted = _sums(texts, buckets)
+    for step in range(PASSES):
+        # the first weights tell classes by their frequency alone, so no pass is needed for them
+        expected = _sums(texts, buckets, weights) if step else counted.sum(axis=1, keepdims=True) * usual
+        weights += np.float32(RATE) * np.log((counted + PRIOR_TOKENS * usual) / (expected + PRIOR_TOKENS * usual))
     return weights
 
 
@@ -133,7 +161,7 @@ def _scored(shared):
     def run(batches):
         weights, known, logs, norms = shared.value
         for batch in slices(batches):
-            tokens, classes, features, first = _tokens(batch["text"])
+            tokens, classes, features, first = _tokens(batch["text"], len(weights) // FEATURES)
             odds = np.concatenate([_class_odds(weights, features[i:i + STEP_TOKENS])[np.arange(len(c)), c] for i in range(0, len(tokens), STEP_TOKENS)
                                    for c in [classes[i:i + STEP_TOKENS]]]).astype(float) / np.log(10)
             place = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
@@ -149,6 +177,18 @@ def _scored(shared):
     return run
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent tokens, FREQUENT at most; tokens of similar frequency stay together."""
+    grade = F.floor(F.log2("n") * 8)
+    cut, held = None, 0
+    for row in counts.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect():  # a few hundred grades
+        held += row["count"]
+        if held > FREQUENT:
+            break
+        cut = row["grade"]
+    return counts.where(grade >= cut if cut is not None else F.lit(False)).select("token", "n")
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Log10 probability of every whole text, learned from the texts of ``training``.
 
@@ -167,10 +207,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     sizes = {r["class"]: (r["n"], r["words"]) for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
     total, words = (sum(x) for x in zip(*sizes.values())) if sizes else (0, 0)
     norms = np.array([np.log10(n + 0.5 * (v + 1)) for n, v in (sizes.get(c, (0, 0)) for c in range(CLASSES))])
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).select("token", "n").toPandas()
+    class_tokens = np.array([sizes.get(c, (0, 0))[0] for c in range(CLASSES)], float)
+    top = _frequent(counts).toPandas()
     known, number = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(float)
     order = np.argsort(known)
-    shared = spark.sparkContext.broadcast((train(training), known[order], np.log10(number[order] + 0.5), norms))
+    shared = spark.sparkContext.broadcast((train(training, class_tokens, words), known[order], np.log10(number[order] + 0.5), norms))
     scored = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _scored(shared), "doc_id long, row long, n_tokens long, class_score double, common_score double, n_common long, rest array<bigint>"),
         spark, "lm-scores")

@@ -225,6 +225,16 @@ def test_language_model_sums(spark, docs, texts, empty):
     assert score_texts(empty, empty).count() == 0
 
 
+def test_language_model_beats_word_counts_however_the_table_is_partitioned(spark, sf001):
+    held = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    is_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    means = [score_texts(held.where(is_out), held.where(~is_out).repartition(n)).agg(
+        F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first() for n in (1, 24)]
+    for score, base in means:
+        assert score > base + 0.08
+        assert score == pytest.approx(means[0][0], abs=1e-4)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
