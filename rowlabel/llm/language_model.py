@@ -28,7 +28,7 @@ from rowlabel.session import materialize
 CLASSES = 32
 FEATURES = 3
 BUCKET_BITS = (12, 17)  # at most 50 MB of weights
-WORDS_PER_BUCKET = 64
+WORDS_PER_BUCKET = 256
 STEP_TOKENS = 8192
 PASSES = 2
 RATE = 0.7
