@@ -9,6 +9,8 @@ split statistics reach the Spark driver. Continuous features are binned
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -56,6 +58,20 @@ def estimator(name: str, settings: TreeSettings = TreeSettings(), weight_col: st
     raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")
 
 
+@contextmanager
+def spread_over_cores(train: DataFrame) -> Iterator[DataFrame]:
+    """The training rows dealt evenly over all cores and kept there for the time of a block.
+
+    Growing trees passes over the rows many times. They take little space, so their files
+    are read as a few partitions, and each pass would keep only as many cores busy.
+    """
+    rows = train.repartition(train.sparkSession.sparkContext.defaultParallelism).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def fit(name: str, train: DataFrame, settings: TreeSettings = TreeSettings()):
     """Fit one model; returns ``(model, seconds)``."""
     start = time.perf_counter()

@@ -16,7 +16,7 @@ from ..functions.columns import hash_bucket, is_held_out
 from ..ml.features import (KEY, NUMERIC_FEATURES, LABEL, Prepared, class_weights, fit_one_hot, prepare,
                            score_frame, training_set, with_class_weights, with_split)
 from ..ml.metrics import accuracy, class_report, confusion, summary_metrics
-from ..ml.models import MODEL_NAMES, TreeSettings, estimator, fit, importances, predictions, tree_nodes
+from ..ml.models import MODEL_NAMES, TreeSettings, estimator, fit, importances, predictions, spread_over_cores, tree_nodes
 from ..ml.order_features import ORDER_FEATURES, order_features
 from ..ml.thresholds import best_thresholds
 from ..ml.tree_rules import tree_rules
@@ -225,7 +225,8 @@ def ml_forest_tuning(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
     grid = (ParamGridBuilder().addGrid(rf.numTrees, [50, 100]).addGrid(rf.maxDepth, [5, 10]).build())
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", parallelism=4,
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
-    fitted = cv.fit(train)
+    with spread_over_cores(train.select("features", "label", "weight", "fold")) as rows:
+        fitted = cv.fit(rows)
     rows = [(int(pm[rf.numTrees]), int(pm[rf.maxDepth]), float(m)) for pm, m in zip(grid, fitted.avgMetrics)]
     best = sorted(rows, key=lambda r: (-r[2], r[0], r[1]))[0]
     out = [(t, d, m, (t, d) == best[:2]) for t, d, m in rows]

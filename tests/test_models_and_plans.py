@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from rowlabel.ml.metrics import class_report, confusion
-from rowlabel.ml.models import MODEL_NAMES, fit, importances, predictions, tree_nodes
+from rowlabel.ml.models import MODEL_NAMES, fit, importances, predictions, spread_over_cores, tree_nodes
 from rowlabel.operators.rules import apply_rules
 from rowlabel.plans import assembly, labelling, models
 from rowlabel.specs import Rule
@@ -128,3 +128,9 @@ def test_band_lookup_is_an_equi_join(spark):
     plan = plan_text(found)
     assert "NestedLoopJoin" not in plan and "__bucket" in plan
     assert found.count() == 1000
+
+
+def test_training_rows_in_one_file_keep_all_cores_busy(spark):
+    with spread_over_cores(spark.range(1000).coalesce(1)) as rows:
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == spark.sparkContext.defaultParallelism
