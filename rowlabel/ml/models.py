@@ -75,7 +75,9 @@ def spread_over_cores(train: DataFrame) -> Iterator[DataFrame]:
 def fit(name: str, train: DataFrame, settings: TreeSettings = TreeSettings()):
     """Fit one model; returns ``(model, seconds)``."""
     start = time.perf_counter()
-    model = estimator(name, settings, "weight" if "weight" in train.columns else None).fit(train)
+    weight = ["weight"] if "weight" in train.columns else []
+    with spread_over_cores(train.select("features", "label", *weight)) as rows:
+        model = estimator(name, settings, *weight or [None]).fit(rows)
     # the copy drops the training summary, which holds the session and would be
     # shipped (and fail to serialise) with every scoring task
     return model.copy(), time.perf_counter() - start

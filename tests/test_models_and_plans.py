@@ -134,3 +134,19 @@ def test_training_rows_in_one_file_keep_all_cores_busy(spark):
     with spread_over_cores(spark.range(1000).coalesce(1)) as rows:
         sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and len(sizes) == spark.sparkContext.defaultParallelism
+
+
+def test_a_model_fits_on_rows_dealt_over_all_cores(spark, prepared, monkeypatch):
+    seen = []
+
+    class Recorder:
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+            return self
+
+        def copy(self):
+            return self
+
+    monkeypatch.setattr("rowlabel.ml.models.estimator", lambda *_: Recorder())
+    fit("random_forest", models._train(prepared).coalesce(1))
+    assert seen == [spark.sparkContext.defaultParallelism]
