label_restatement_report: join the two views per customer, before dates are spread out

Symptom: The report shuffled a row for every customer and month end twice, and read and shuffled the orders once for each view of them.
Evidence: On 2.36 million order rows (0.07 GB) it wrote 430 MB of shuffle data and read 5.20 million rows; two exchanges carried 3.4 million dated rows each.
Fix: Order versions are brought together once for both views, and the views are joined per customer; each date is then labelled twice in the same row.
Effect: at 1 GB of input CPU 1268 -> 1159 s, shuffle 4.79 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.74 GB, longest task 30 -> 43 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 6192 -> 5246 s, shuffle 29.43 -> 15.53 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 4.42 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 1335 -> 1155 s, shuffle 4.53 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.73 GB, longest task 35 -> 51 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -83,15 +83,17 @@ def _order_entries(orders: DataFrame, as_known: bool) -> DataFrame:
 
     As known at the time, every delivered version of an order adds what it changed.
     """
+    versions = Window.partitionBy("customer_id", "order_id").orderBy("ingested_at")
     if not as_known:
-        return (orders.groupBy("customer_id", "order_id")
-                .agg(F.max_by("amount", "ingested_at").alias("amount"), F.max("date").alias("date"), F.max("k").alias("k"))
-                .withColumn("n", F.lit(1)))
-    versions = orders.groupBy("customer_id", "order_id", "ingested_at").agg(
-        F.any_value(F.coalesce("amount", F.lit(0))).alias("amount"), F.max("date").alias("date"), F.max("k").alias("k"))
-    before = F.lag("amount").over(Window.partitionBy("customer_id", "order_id").orderBy("ingested_at"))
-    return versions.withColumn("_before", before).select(
-        "customer_id", "k", "date", (F.col("amount") - F.coalesce("_before", F.lit(0))).alias("amount"), F.when(F.col("_before").isNull(), 1).otherwise(0).alias("n"))
+        so_far = versions.rowsBetween(Window.unboundedPreceding, 0)
+        latest = orders.select("customer_id", F.max("k").over(so_far).alias("k"), F.max("date").over(so_far).alias("date"), "amount",
+                               F.lit(1).alias("n"), F.lead("ingested_at").over(versions).alias("_next"))
+        return latest.where("_next IS NULL").drop("_next")
+    amount = F.coalesce("amount", F.lit(0))
+    changes = orders.select("customer_id", "k", "date", (amount - F.coalesce(F.lag(amount).over(versions), F.lit(0))).alias("amount"),
+                            F.when(F.lag("ingested_at").over(versions).isNull(), 1).otherwise(0).alias("n"),
+                            F.lag("ingested_at").over(versions).eqNullSafe(F.col("ingested_at")).alias("_repeated"))
+    return changes.where("NOT _repeated").drop("_repeated")
 
 
 def dataset_history(spec: DatasetSpec, sources: dict[str, DataFrame], changes: DataFrame, run_dates: Sequence[str],
@@ -101,47 +103,67 @@ def dataset_history(spec: DatasetSpec, sources: dict[str, DataFrame], changes: D
     Orders and status changes are read once and reduced to one entry per customer and period
     between two run dates; the measures of each date add up the periods before it. The
     customer's status is the one valid at the end of the date. With ``as_known``, each date sees
-    only the order versions and status changes that had arrived by its end.
+    only the order versions and status changes that had arrived by its end, and a struct
+    ``restated`` holds the same row from all that is known now. The two are brought together
+    once per customer, before there is a row for every date.
     """
     entity, step = spec.tables[0], spec.joins[0]
+    customers = sources[entity]
     dates = F.array(*[F.lit(d).cast("date") for d in sorted(run_dates)])
-
-    def period(valid: Column, arrival: str) -> Column:
-        """Number of the first run date that an entry counts for."""
-        first = F.greatest(valid, F.to_date(arrival)) if as_known else valid
-        return F.size(F.filter(dates, lambda d: d < first))
-
     last = F.date_add(F.lit(max(run_dates)).cast("date"), 1).cast("timestamp_ntz")
-    dated_orders = sources[step.table].where(F.col("customer_id").isNotNull() & (F.col("order_ts") < last)).withColumn("date", F.to_date("order_ts"))
-    orders = (_order_entries(dated_orders.withColumn("k", period(F.col("date"), "ingested_at")), as_known).groupBy("customer_id", "k")
-              .agg(F.sum("amount").alias("total"), F.sum("n").alias("n"), F.max("date").alias("last"))
-              .groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("k", "total", "n", "last"))).alias("_orders")))
-    status_at = F.struct("changed_at", "recorded_at", "change_id", "new_status")
-    statuses = (changes.where(F.col("changed_at") < last).groupBy("customer_id", period(F.to_date("changed_at"), "recorded_at").alias("k"))
-                .agg(F.max(status_at).alias("status"))
-                .groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("k", "status"))).alias("_statuses")))
+    # the versions of an order meet before anything depends on what was known, so both views share this shuffle
+    dated_orders = (sources[step.table].where(F.col("customer_id").isNotNull() & (F.col("order_ts") < last))
+                    .select("customer_id", "order_id", "ingested_at", "amount", F.to_date("order_ts").alias("date"))
+                    .repartition("customer_id", "order_id"))
+
+    def entries(as_known: bool) -> DataFrame:
+        """Customers with what their orders and status changes add in each period."""
+        def period(valid: Column, arrival: str) -> Column:
+            """Number of the first run date that an entry counts for."""
+            first = F.greatest(valid, F.to_date(arrival)) if as_known else valid
+            return F.size(F.filter(dates, lambda d: d < first))
+
+        orders = (_order_entries(dated_orders.withColumn("k", period(F.col("date"), "ingested_at")), as_known).groupBy("customer_id", "k")
+                  .agg(F.sum("amount").alias("total"), F.sum("n").alias("n"), F.max("date").alias("last"))
+                  .groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("k", "total", "n", "last"))).alias("_orders")))
+        status_at = F.struct("changed_at", "recorded_at", "change_id", "new_status")
+        statuses = (changes.where(F.col("changed_at") < last).groupBy("customer_id", period(F.to_date("changed_at"), "recorded_at").alias("k"))
+                    .agg(F.max(status_at).alias("status"))
+                    .groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("k", "status"))).alias("_statuses")))
+        return customers.join(orders, "customer_id", "left").join(statuses, "customer_id", "left")
 
     def until(entries: str) -> Column:
         return F.filter(entries, lambda e: e["k"] <= F.col("_k"))
 
-    customers = sources[entity]
     money = "decimal(28,2)"
-    dated = (customers.join(orders, "customer_id", "left").join(statuses, "customer_id", "left")
-             .select("*", F.posexplode(dates).alias("_k", "run_date")).withColumn("_orders", until("_orders")))
-    status = F.array_max(F.transform(until("_statuses"), lambda e: e["status"]))["new_status"]
-    measures = F.struct(
-        "customer_id", F.aggregate("_orders", F.lit(0).cast(money), lambda a, m: (a + F.coalesce(m["total"], F.lit(0))).cast(money)).alias("total_order_value"),
-        F.aggregate("_orders", F.lit(0).cast("long"), lambda a, m: a + m["n"]).alias("order_count"),
-        F.array_max(F.transform("_orders", lambda m: m["last"])).alias("last_order_date"))
-    # structs named like the tables, so that the join conditions of the spec can be evaluated for every date
-    joined = dated.select("run_date", F.struct(*[status.alias(c) if c == "status" else F.col(c) for c in customers.columns]).alias(entity),
-                          F.when(F.size("_orders") > 0, measures).alias(step.table))
-    joined = joined.withColumn("_match", F.expr(" AND ".join(f"({c})" for c in step.conditions)))
-    child = {c: F.when(F.col("_match"), F.col(f"{step.table}.{c}")) for c in ("total_order_value", "order_count", "last_order_date")}
-    return joined.select(f"{entity}.*", "run_date", F.coalesce(child["total_order_value"], F.lit(0).cast(money)).alias("total_order_value"),
-                         F.coalesce(child["order_count"], F.lit(0).cast("long")).alias("order_count"),
-                         child["last_order_date"].alias("last_order_date"),
-                         F.datediff("run_date", child["last_order_date"]).alias("days_since_last_order"))
+
+    def measured(dated: DataFrame, *kept: str) -> DataFrame:
+        """The dataset's columns, and those ``kept``, from entries beside a run date and its number ``_k``."""
+        status = F.array_max(F.transform(until("_statuses"), lambda e: e["status"]))["new_status"]
+        measures = F.struct(
+            "customer_id", F.aggregate("_orders", F.lit(0).cast(money), lambda a, m: (a + F.coalesce(m["total"], F.lit(0))).cast(money)).alias("total_order_value"),
+            F.aggregate("_orders", F.lit(0).cast("long"), lambda a, m: a + m["n"]).alias("order_count"),
+            F.array_max(F.transform("_orders", lambda m: m["last"])).alias("last_order_date"))
+        # structs named like the tables, so that the join conditions of the spec can be evaluated for every date
+        joined = dated.withColumn("_orders", until("_orders")).select(
+            "run_date", F.struct(*[status.alias(c) if c == "status" else F.col(c) for c in customers.columns]).alias(entity),
+            F.when(F.size("_orders") > 0, measures).alias(step.table), *kept)
+        joined = joined.withColumn("_match", F.expr(" AND ".join(f"({c})" for c in step.conditions)))
+        child = {c: F.when(F.col("_match"), F.col(f"{step.table}.{c}")) for c in ("total_order_value", "order_count", "last_order_date")}
+        return joined.select(f"{entity}.*", "run_date", F.coalesce(child["total_order_value"], F.lit(0).cast(money)).alias("total_order_value"),
+                             F.coalesce(child["order_count"], F.lit(0).cast("long")).alias("order_count"),
+                             child["last_order_date"].alias("last_order_date"),
+                             F.datediff("run_date", child["last_order_date"]).alias("days_since_last_order"), *kept)
+
+    each_date = F.posexplode(dates).alias("_k", "run_date")
+    if not as_known:
+        return measured(entries(False).select("*", each_date))
+    # merged, since the entries may be far larger than the customer table, by which Spark would judge them
+    now = entries(False).select("customer_id", F.struct("*").alias("_now")).hint("merge")
+    known = measured(entries(True).join(now, "customer_id").select("*", each_date), "_k", "_now")
+    row = [c for c in known.columns if c not in ("_k", "_now")]
+    restated = measured(known.select(F.struct(*row).alias("_known"), "run_date", "_k", "_now.*"), "_known")
+    return restated.select("_known.*", F.struct(*row).alias("restated"))
 
 
 def label_periods(labelled: DataFrame, key: str, date: str, label: str) -> DataFrame:
@@ -156,7 +178,8 @@ def label_periods(labelled: DataFrame, key: str, date: str, label: str) -> DataF
 def _dated_labels(spark: SparkSession, data_dir: str, scenario: str, run_dates: Sequence[str], as_known: bool = False) -> DataFrame:
     """A scenario's dataset and labels as of each run date.
 
-    Rules with window functions would mix the dates and are refused.
+    With ``as_known``, value_reported and label_reported are the customer's total and label from
+    what had arrived by the run date. Rules with window functions would mix the dates and are refused.
     """
     engine = load_engine(spark, data_dir)
     definition = engine.scenario(scenario)
@@ -165,6 +188,9 @@ def _dated_labels(spark: SparkSession, data_dir: str, scenario: str, run_dates:
         if rule.condition and re.search(r"\bover\s*\(", rule_sql(rule), re.IGNORECASE):
             raise ValueError(f"rule {rule.rule_id!r} has a window function, which cannot be dated")
     dataset = dataset_history(spec, dataset_sources(spark, data_dir, spec), load(spark, data_dir, "status_changes"), run_dates, as_known)
+    if as_known:
+        reported = label_scenario(dataset, definition, engine.default_label).frame
+        dataset = reported.select("restated.*", F.col("total_order_value").alias("value_reported"), F.col("classification").alias("label_reported"))
     return label_scenario(dataset, definition, engine.default_label).frame
 
 
@@ -187,13 +213,11 @@ def label_restatement_report(spark: SparkSession, data_dir: str, scenario: str =
     Each month end is labelled from what had arrived by then and from what is known now; only
     customers for whom the two differ give a row.
     """
-    def labelled(suffix: str, as_known: bool) -> DataFrame:
-        return _dated_labels(spark, data_dir, scenario, run_dates, as_known).select(
-            "customer_id", "run_date", F.col("total_order_value").alias(f"value_{suffix}"), F.col("classification").alias(f"label_{suffix}"))
-
-    both = labelled("reported", True).join(labelled("restated", False), ["customer_id", "run_date"])
-    return both.where("value_reported <> value_restated OR label_reported <> label_restated").select(
-        "customer_id", "run_date", "value_reported", "value_restated", "label_reported", "label_restated")
+    labelled = _dated_labels(spark, data_dir, scenario, run_dates, as_known=True)
+    changed = (F.col("value_reported") != F.col("total_order_value")) | (F.col("label_reported") != F.col("classification"))
+    values = F.struct("value_reported", F.col("total_order_value").alias("value_restated"), "label_reported", F.col("classification").alias("label_restated"))
+    # Spark would move a filter below the steps that work out totals and labels, and so work them out twice
+    return labelled.select("customer_id", "run_date", F.inline(F.when(changed, F.array(values))))
 
 
 def label_outcome_report(spark: SparkSession, data_dir: str, scenarios: Sequence[str] = CUSTOMER_SCENARIOS,
