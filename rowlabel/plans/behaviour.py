@@ -84,26 +84,21 @@ def unusual_orders(orders: DataFrame, times: int = 5, least_orders: int = 5, day
     ``least_orders`` orders tells nothing. Adds earlier_orders and usual_amount.
 
     A history is the difference of two running totals, so no order is paired with its history and
-    a customer with very many orders is spread over many tasks.
+    a customer with very many orders is spread over many tasks. Orders keep their place beside the
+    totals, so nothing is read again to find them.
     """
+    dated = orders.where("customer_id IS NOT NULL AND order_ts IS NOT NULL")
     cents = (F.col("amount") * 100).cast("long")
-    instants = orders.groupBy("customer_id", "order_ts").agg(
-        F.sum(cents).alias("cents"), F.count("*").alias("n"), F.max("amount").alias("largest"))
-    totals = materialize(running_totals(instants, ["order_ts"], {"cents_so_far": F.col("cents"), "n_so_far": F.col("n")}, ["customer_id"]),
-                         orders.sparkSession, "order-totals")
+    totals = running_totals(dated, ["order_ts"], {"cents": cents, "n": F.lit(1)}, ["customer_id"], before=True)
     too_old = F.expr(f"order_ts - INTERVAL '{int(days)} 00:00:00.000001' DAY TO SECOND")
-    dated = join_as_of(totals.withColumn("_too_old", too_old), totals.select("customer_id", "order_ts", "cents_so_far", "n_so_far"),
-                       "customer_id", "_too_old", "order_ts", name="_left_out")
+    found = join_as_of(totals, ["cents", "n"], "customer_id", too_old, "order_ts", ["n"], "_left_out")
 
-    def within(total: str, own: str) -> Column:
-        return F.col(total) - F.col(own) - F.coalesce(F.col(f"_left_out.{total}"), F.lit(0))
+    def within(total: str) -> Column:
+        return F.col(f"before_{total}") - F.coalesce(F.col(f"_left_out.{total}"), F.lit(0))
 
-    def is_unusual(amount: str) -> Column:
-        return (F.col(amount) * F.col("earlier_orders") * 100).cast("decimal(38,0)") > F.col("_cents").cast("decimal(38,0)") * times
-
-    history = dated.select("customer_id", "order_ts", "largest", within("n_so_far", "n").alias("earlier_orders"), within("cents_so_far", "cents").alias("_cents"))
-    history = history.where((F.col("earlier_orders") >= least_orders) & is_unusual("largest")).drop("largest")
-    return orders.join(history, ["customer_id", "order_ts"]).where(is_unusual("amount")).select(
+    history = found.select(*orders.columns, within("n").alias("earlier_orders"), within("cents").alias("_cents"))
+    is_unusual = (F.col("amount") * F.col("earlier_orders") * 100).cast("decimal(38,0)") > F.col("_cents").cast("decimal(38,0)") * times
+    return history.where((F.col("earlier_orders") >= least_orders) & is_unusual).select(
         *orders.columns, "earlier_orders", (F.col("_cents") / F.col("earlier_orders") / 100).alias("usual_amount"))
 
 

@@ -38,6 +38,16 @@ def test_unusual_orders_count_a_year_to_the_microsecond(spark):
     assert found(start + dt.timedelta(days=4), "900.00") == []  # an order at the same instant is no history
 
 
+def test_unusual_orders_need_a_customer_and_are_read_once(spark, tmp_path):
+    at = [dt.datetime(2023, 1, i + 1) for i in range(7)]
+    rows = [(10 * (c or 9) + i, c, at[i], Decimal("900.00" if i > 4 else "10.00")) for c in (1, None) for i in range(6)]
+    rows += [(16, 1, at[5], Decimal("40.00")), (17, 1, at[6], None)]
+    spark.createDataFrame(rows, "order_id long, customer_id long, order_ts timestamp_ntz, amount decimal(18,2)").write.parquet(f"{tmp_path}/given")
+    found = unusual_orders(spark.read.parquet(f"{tmp_path}/given"))
+    assert [tuple(r) for r in found.collect()] == [(15, 1, at[5], Decimal("900.00"), 5, 10.0)]
+    assert not [f for f in found.inputFiles() if "/given/" in f]  # orders aren't looked up again to report them
+
+
 def test_tree_rules_part_all_accounts(spark, odd):
     rules = models.tree_to_rules_job(spark, odd).collect()
     con = duck(odd)

@@ -46,3 +46,34 @@ def test_join_as_of_equals_a_plain_loop(spark):
         fits = [c for c in changes if c[0] is not None and c[0] == k and c[1] is not None and c[1] <= at]
         expected[i] = max(fits, key=lambda c: (c[1], c[2], c[3] is not None, c[3] or ""), default=None)
     assert {r["id"]: r["latest"] and tuple(r["latest"]) for r in found.collect()} == expected
+
+
+def test_totals_before_a_row_leave_out_those_that_tie_with_it(spark):
+    """Groups that span partitions, ties, null groups, null times and null values."""
+    rng = random.Random(5)
+    rows = [(i, rng.choice(["a", "a", "a", "b", None]), rng.choice([None, *range(60)]), rng.choice([None, -2, 1, 3])) for i in range(600)]
+    frame = spark.createDataFrame(rows, "id long, g string, at long, x long").repartition(5)
+    found = running_totals(frame, ["at"], {"total": F.col("x"), "place": F.lit(1)}, ["g"], before=True)
+    assert found.columns == ["id", "g", "at", "x", "total", "place", "before_total", "before_place"]
+    earlier = {i: [r for r in rows if r[1] == g and (-1 if r[2] is None else r[2]) < (-1 if at is None else at)] for i, g, at, _ in rows}
+    expected = {i: (sum(r[3] or 0 for r in before), len(before)) for i, before in earlier.items()}
+    assert {r["id"]: (r["before_total"], r["before_place"]) for r in found.collect()} == expected
+
+
+def test_join_as_of_with_the_table_itself_equals_a_join_with_its_copy(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice([1, 1, 1, 2, 3, None]), rng.choice([None, *range(50)])) for i in range(400)]
+    frame = spark.createDataFrame(rows, "id long, k long, at long").repartition(6)
+    earlier = F.col("at") - 7
+    itself = join_as_of(frame, ["at", "id"], "k", earlier, "at", ["id"])
+    copy = join_as_of(frame, frame.select("k", "at", "id"), "k", earlier, "at", ["id"])
+    assert itself.columns == ["id", "k", "at", "latest"]
+    found = {r["id"]: r["latest"] and (r["latest"]["at"], r["latest"]["id"]) for r in itself.collect()}
+    assert len(found) == 400 and any(found.values())
+    assert found == {r["id"]: r["latest"] and (r["latest"]["at"], r["latest"]["id"]) for r in copy.collect()}
+
+
+def test_a_row_needs_no_join_to_get_its_totals_or_latest_row(spark):
+    frame = spark.createDataFrame([(i % 3, i) for i in range(50)], "k long, at long")
+    for found in (running_totals(frame, ["at"], {"n": F.lit(1)}, ["k"]), join_as_of(frame, frame, "k", "at", "at")):
+        assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
